@@ -50,6 +50,9 @@ def bin_index(column: Column, edges: Sequence[float]) -> Column:
 
 
 def bin_label(column: Column, edges: Sequence[float]) -> Column:
-    labels = bin_labels(edges)
-    idx = bin_index(column, edges)
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), idx + 1)
+    """Interval text ``(lo, hi]`` of the value's bin; outside is NULL."""
+    expr = None
+    for label, lo, hi in zip(bin_labels(edges), edges[:-1], edges[1:]):
+        cond = (column > F.lit(lo)) & (column <= F.lit(hi))
+        expr = (F.when if expr is None else expr.when)(cond, F.lit(label))
+    return expr

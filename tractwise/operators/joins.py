@@ -28,3 +28,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     rest_left = [left[c] for c in left.columns if c not in keys]
     rest_right = [renamed[c] for c in renamed.columns if not c.startswith("__r_")]
     return joined.select(*out, *rest_left, *rest_right)
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` as a broadcastable local table when it has at most ``max_rows`` rows.
+
+    The size is proven by collecting at most ``max_rows + 1`` rows; a larger
+    table is returned unchanged, to be joined with a shuffle instead.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -9,8 +9,10 @@ in two passes over the data:
 
 1. One aggregate per group gives the count and ``percentile_approx`` brackets
    just below and above each wanted fraction. The sketch's rank error is at most
-   n / accuracy, and the brackets sit four times that far apart, so the wanted
-   ranks always fall between them.
+   n / accuracy and the brackets sit four times that far from the fraction, so
+   in a group of more than ``accuracy`` values they are at least three ranks
+   clear of the wanted positions. A smaller group simply uses its minimum and
+   maximum as brackets; it has at most ``accuracy`` values to count.
 2. Values inside a bracket are counted per distinct value, and values below it
    in a single count. A running sum over those few rows gives exact ranks, from
    which the two neighbours of each position are read and interpolated.
@@ -27,7 +29,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.operators.joins import join_null_safe
+from tractwise.operators.joins import broadcast_if_bounded, join_null_safe
 
 DEFAULT_ACCURACY = 10_000
 
@@ -41,11 +43,14 @@ def exact_quantiles(
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     count_name: str = "n",
+    extra_aggs: Sequence = (),
 ) -> DataFrame:
     """One row per group of ``by``: the group keys, the non-null count and one column per fraction.
 
     NULL values are skipped; a group with no values has count 0 and NULL quantiles.
-    NULL group keys form their own group.
+    NULL group keys form their own group. ``extra_aggs`` are further aggregate
+    columns over the same rows (the value column is ``__x``), computed in the
+    same pass and returned after the count.
     """
     by = list(by)
     names = list(probs)
@@ -69,13 +74,16 @@ def exact_quantiles(
         F.min("__x").alias("__min"),
         F.max("__x").alias("__max"),
         F.percentile_approx("__x", lows + highs, accuracy).alias("__br"),
+        *extra_aggs,
     )
+    extra_names = [c for c in stats.columns if c not in (*by, "__n", "__min", "__max", "__br")]
 
     entries = []
     k = len(fractions)
     for i, p in enumerate(fractions):
-        lo = F.col("__min") if lows[i] <= 0.0 else F.col("__br")[i]
-        hi = F.col("__max") if highs[i] >= 1.0 else F.col("__br")[k + i]
+        small = F.col("__n") <= F.lit(accuracy)
+        lo = F.col("__min") if lows[i] <= 0.0 else F.when(small, F.col("__min")).otherwise(F.col("__br")[i])
+        hi = F.col("__max") if highs[i] >= 1.0 else F.when(small, F.col("__max")).otherwise(F.col("__br")[k + i])
         pos = (F.col("__n") - 1).cast("double") * F.lit(p)
         entries.append(
             F.struct(
@@ -87,6 +95,7 @@ def exact_quantiles(
                 (pos - F.floor(pos)).alias("__frac"),
             )
         )
+    stats = broadcast_if_bounded(stats)
     brackets = stats.filter(F.col("__n") > 0).select(
         *by, "__n", F.explode(F.array(*entries)).alias("__e")
     ).select(*by, "__n", "__e.*")
@@ -119,16 +128,12 @@ def exact_quantiles(
     wide = picked.groupBy(*by).agg(
         *[F.max(F.when(F.col("__qi") == i, F.col("__q"))).alias(name) for i, name in enumerate(names)]
     )
-    result = join_null_safe(stats.select(*by, F.col("__n").alias(count_name)), wide, by, "left")
+    result = join_null_safe(stats.select(*by, F.col("__n").alias(count_name), *extra_names), wide, by, "left")
     if keyed:
         result = result.drop("__all")
     return result
 
 
-def median_expr_name(column: str) -> str:
-    return f"{column}__median"
-
-
 def column_quantiles(
     df: DataFrame,
     columns: Sequence[str],
