@@ -235,7 +235,8 @@ def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     for i, (a, b) in enumerate(pairs):
         n, c, sx, sy = (F.col(f"__{p}{i}") for p in ("n", "c", "sx", "sy"))
         r = F.when((n >= 2) & (sx > 0) & (sy > 0), c / (sx * sy))
-        r = F.when(F.lit(a == b) & r.isNotNull(), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        r = F.when(F.lit(a == b) & r.isNotNull(), F.lit(1.0)).otherwise(clamped)
         entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.cast("long").alias("n"), r.alias("r")))
     return _one_row_report(row, entries)
 
