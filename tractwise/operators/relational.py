@@ -56,8 +56,15 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """For every group of m identical rows (NULL equal to NULL), m - 1 of them."""
-    return df.exceptAll(df.distinct())
+    """For every group of m identical rows (NULL equal to NULL), m - 1 of them.
+
+    Rows are counted per distinct value (a partial aggregate over all
+    columns) and each repeated row is emitted m - 1 times.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m")).filter(F.col("__m") > 1)
+    repeated = counts.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), (F.col("__m") - 1).cast("int"))))
+    return repeated.select(*cols)
 
 
 def semi_join(df: DataFrame, keys_df: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
