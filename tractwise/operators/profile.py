@@ -124,16 +124,27 @@ def top_values(df: DataFrame, columns: Sequence[str] | None = None, k: int = 10)
     """The ``k`` commonest values of every column, NULL counted as a value.
 
     ``column_name, value, n, rank``: values are rendered as text (see
-    :func:`value_text`); ties in count go to the smaller text, NULL first. The
-    rank filter is planned as a partial per-partition limit before the shuffle,
-    so a column with millions of distinct values moves only ``k`` rows per
-    partition.
+    :func:`value_text`); ties in count go to the smaller text, NULL first.
+    Columns of one type are stacked and counted per (column, value) with
+    partial aggregation; only the counted distinct values are rendered as
+    text. The rank filter is planned as a per-partition limit before the
+    shuffle, so a column with millions of distinct values moves only ``k``
+    rows per partition.
     """
     columns = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
-    as_text = df.select(*[value_text(quoted(c), types[c]).alias(c) for c in columns])
-    long = as_text.unpivot([], columns, "column_name", "value")
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    by_type: dict[str, list[str]] = {}
+    for c in columns:
+        by_type.setdefault(types[c].simpleString(), []).append(c)
+    parts = []
+    for cols in by_type.values():
+        dtype = types[cols[0]]
+        long = df.select(*[quoted(c) for c in cols]).unpivot([], cols, "column_name", "__v")
+        counts = long.groupBy("column_name", "__v").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counts.select("column_name", value_text(F.col("__v"), dtype).alias("value"), "n"))
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
     w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc_nulls_first())
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("column_name", "value", F.col("n").cast("long"), F.col("rank").cast("int"))
@@ -217,28 +228,35 @@ def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     """``a, b, n, r``: Pearson r for each pair over rows where both are non-NULL.
 
     r is NULL when fewer than two rows qualify or either side is constant over
-    them. All pairs come from one aggregate of conditional moments.
+    them. The pairs are stacked into ``(a, b, x, y)`` rows and aggregated per
+    pair, so the work grows with rows times pairs, spread over all tasks.
     """
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = quoted(a).isNotNull() & quoted(b).isNotNull()
-        x = F.when(both, quoted(a).cast("double"))
-        y = F.when(both, quoted(b).cast("double"))
-        aggs += [
-            F.count(x).alias(f"__n{i}"),
-            F.covar_samp(x, y).alias(f"__c{i}"),
-            F.stddev_samp(x).alias(f"__sx{i}"),
-            F.stddev_samp(y).alias(f"__sy{i}"),
-        ]
-    row = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        n, c, sx, sy = (F.col(f"__{p}{i}") for p in ("n", "c", "sx", "sy"))
-        r = F.when((n >= 2) & (sx > 0) & (sy > 0), c / (sx * sy))
-        clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        r = F.when(F.lit(a == b) & r.isNotNull(), F.lit(1.0)).otherwise(clamped)
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.cast("long").alias("n"), r.alias("r")))
-    return _one_row_report(row, entries)
+    cells = F.array(*[
+        F.struct(
+            F.lit(i).alias("__i"),
+            quoted(a).cast("double").alias("__x"),
+            quoted(b).cast("double").alias("__y"),
+        )
+        for i, (a, b) in enumerate(pairs)
+    ])
+    long = df.select(F.explode(cells).alias("__c")).select("__c.*").filter(
+        F.col("__x").isNotNull() & F.col("__y").isNotNull()
+    )
+    stats = long.groupBy("__i").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.covar_samp("__x", "__y").alias("__cov"),
+        F.stddev_samp("__x").alias("__sx"),
+        F.stddev_samp("__y").alias("__sy"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "__i int, a string, b string"
+    )
+    joined = F.broadcast(names).join(stats, "__i", "left")
+    n = F.coalesce(F.col("__n"), F.lit(0))
+    r = F.when((n >= 2) & (F.col("__sx") > 0) & (F.col("__sy") > 0), F.col("__cov") / (F.col("__sx") * F.col("__sy")))
+    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = F.when((F.col("a") == F.col("b")) & r.isNotNull(), F.lit(1.0)).otherwise(clamped)
+    return joined.select("a", "b", n.cast("long").alias("n"), r.alias("r"))
 
 
 def crosstab_counts(df: DataFrame, row_col: str, col_col: str, name: str = "n") -> DataFrame:

@@ -111,7 +111,7 @@ RAW_FEATURES = ["age", "annual_income", "spending_score", "gender_female", "gend
 PROFILE_COLUMNS = ["age", "annual_income", "spending_score", "gender_female", "gender_male"]
 
 
-def _segmented(points: DataFrame, features, k: int, order_feature: str, seed: int = 42, restarts: int = 3):
+def _segmented(points: DataFrame, features, k: int, order_feature: str, seed: int = 42, restarts: int = 10):
     cached = points.withColumns({f: F.col(f).cast("double") for f in features}).persist(StorageLevel.MEMORY_AND_DISK)
     fit = segment.relabel_by(segment.fit_kmeans(cached, features, k, seed, restarts=restarts), order_feature)
     return cached.withColumn("cluster", fit.assign()), fit
@@ -145,7 +145,7 @@ def scaling_comparison(spark: SparkSession, base_dir: str, k: int = 4) -> DataFr
     return both.select("variant", "cluster", "size", *PROFILE_COLUMNS)
 
 
-def customer_elbow_curve(spark: SparkSession, base_dir: str, restarts: int = 3) -> DataFrame:
+def customer_elbow_curve(spark: SparkSession, base_dir: str, restarts: int = 10) -> DataFrame:
     """Within-cluster sum of squares for k = 1..11 over all complete customers."""
     df = with_gender_indicators(clean_customers(_raw(spark, base_dir)))
     fitted = scale.fit_standard(df, SCORE_COLUMNS)

@@ -166,5 +166,5 @@ def parcel_location_clusters(spark: SparkSession, base_dir: str, k: int = 3) ->
     if not z:
         return df.withColumn("cluster", F.lit(None).cast("int"))
     distinct = points.select("z_latitude", "z_longitude").distinct().limit(k).count()
-    fit = segment.relabel_by(segment.fit_kmeans(points, ["z_latitude", "z_longitude"], min(k, max(distinct, 1)), restarts=3), "z_longitude")
+    fit = segment.relabel_by(segment.fit_kmeans(points, ["z_latitude", "z_longitude"], min(k, max(distinct, 1)), restarts=10), "z_longitude")
     return points.select("id", "latitude", "longitude", fit.assign().alias("cluster"))
