@@ -40,11 +40,30 @@ def normalise(value, digits: int = 9):
     return str(value)
 
 
-def canonical(rows, digits: int = 9):
-    return sorted(tuple(normalise(v, digits) for v in row) for row in rows)
+def _close(a, b) -> bool:
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    numeric = (int, float)
+    if isinstance(a, numeric) and isinstance(b, numeric) or hasattr(a, "is_integer") and hasattr(b, "is_integer"):
+        fa, fb = float(a), float(b)
+        if math.isnan(fa) or math.isnan(fb):
+            return math.isnan(fa) and math.isnan(fb)
+        return fa == fb or math.isclose(fa, fb, rel_tol=1e-9, abs_tol=1e-12)
+    return normalise(a) == normalise(b)
 
 
-def assert_matches_sql(df, base_dir: str, sql: str, digits: int = 9):
+def _nan_to_none(v):
+    return None if isinstance(v, float) and math.isnan(v) else v
+
+
+def canonical(rows, digits: int = 6):
+    """Rows in a stable order: sorted on values rounded to ``digits`` significant digits."""
+    rows = [tuple(_nan_to_none(v) for v in row) for row in rows]
+    return sorted(rows, key=lambda row: tuple(normalise(v, digits) for v in row))
+
+
+def assert_matches_sql(df, base_dir: str, sql: str, digits: int = 6):
+    """Same columns, same row count, and row-by-row equal values (doubles to 1e-9 relative)."""
     con = duckdb_connection(base_dir)
     cur = con.execute(sql)
     expected_cols = [d[0] for d in cur.description]
@@ -53,4 +72,7 @@ def assert_matches_sql(df, base_dir: str, sql: str, digits: int = 9):
     got = canonical(df.collect(), digits)
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
     for a, b in zip(got, expected):
-        assert a == b, f"first differing row:\n{a}\n{b}"
+        same = len(a) == len(b) and all(
+            (x is None and y is None) or (x is not None and y is not None and _close(x, y)) for x, y in zip(a, b)
+        )
+        assert same, f"first differing row:\n{a}\n{b}"

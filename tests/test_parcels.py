@@ -56,3 +56,20 @@ def test_matches_sql(spark, sf001, query, sql):
 def test_matches_sql_on_odd_rows(spark, query, sql):
     odd = data_dir("odd")
     assert_matches_sql(query(spark, odd), odd, sql)
+
+
+def test_added_queries(spark, sf001):
+    from tractwise.plans import exploration
+
+    assert_matches_sql(parcels.land_use_code_counts(spark, sf001), sf001, parcels.LAND_USE_CODE_COUNTS_SQL)
+    assert_matches_sql(
+        exploration.county_bedroom_logerror_means(spark, sf001), sf001, exploration.COUNTY_BEDROOM_LOGERROR_MEANS_SQL
+    )
+    hist = parcels.parcel_value_histograms(spark, sf001).collect()
+    from tests.oracle import duckdb_connection
+
+    con = duckdb_connection(sf001)
+    for c in parcels.HISTOGRAM_COLUMNS:
+        rows = [r for r in hist if r["column_name"] == c]
+        assert [r["bin"] for r in sorted(rows, key=lambda r: r["bin"])] == list(range(20))
+        assert sum(r["n"] for r in rows) == con.execute(f"SELECT count({c}) FROM properties").fetchone()[0]

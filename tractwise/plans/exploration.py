@@ -182,3 +182,18 @@ LOGERROR_CORRELATIONS_SQL = "WITH s AS (" + _SNAP + ")\n" + "\nUNION ALL\n".join
     f"THEN corr({c}, logerror) END AS r FROM s"
     for c in SNAPSHOT_NUMERIC_PROPERTY_COLUMNS
 )
+
+
+def county_bedroom_logerror_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales and mean log error per county code and bedroom bin ((0, 3] or (3, 9]) of the snapshot."""
+    from tractwise.functions.labels import bin_label
+
+    snap = snapshot(spark, base_dir).withColumn("bedroom_bin", bin_label(F.col("bedroomcnt"), [0, 3, 9]))
+    return snap.groupBy("fips", "bedroom_bin").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean_logerror")
+    )
+
+
+COUNTY_BEDROOM_LOGERROR_MEANS_SQL = f"""SELECT fips,
+  CASE WHEN bedroomcnt > 0 AND bedroomcnt <= 3 THEN '(0, 3]' WHEN bedroomcnt > 3 AND bedroomcnt <= 9 THEN '(3, 9]' END AS bedroom_bin,
+  count(*) AS n, avg(logerror) AS mean_logerror FROM ({_SNAP}) GROUP BY ALL"""

@@ -275,3 +275,24 @@ _PRESENT_KEPT = " + ".join(f"CAST(p.{c} IS NOT NULL AND k.k_{c} AS INTEGER)" for
 _K = " + ".join(f"CAST(k.k_{c} AS INTEGER)" for c in PROPERTY_COLUMNS)
 DROP_SPARSE_ROWS_SQL = f"""WITH k AS (SELECT {_KEPT} FROM properties)
 SELECT p.* FROM properties p, k WHERE ({_PRESENT_KEPT}) >= round_even(0.75 * ({_K}), 0)"""
+
+
+# Value, size and lot columns whose distributions are charted.
+HISTOGRAM_COLUMNS = ["taxvaluedollarcnt", "calculatedfinishedsquarefeet", "lotsizesquarefeet", "yearbuilt"]
+
+
+def parcel_value_histograms(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
+    """Equal-width bins of assessed value, living area, lot size and build year, empty bins included."""
+    from tractwise.operators.distributions import histogram
+
+    return histogram(_props(spark, base_dir), HISTOGRAM_COLUMNS, bins=bins)
+
+
+def land_use_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per county land-use code text, commonest first (ties by code)."""
+    counts = profile.value_counts(_props(spark, base_dir), "propertycountylandusecode", "n")
+    return counts.orderBy(F.col("n").desc(), F.col("propertycountylandusecode"))
+
+
+LAND_USE_CODE_COUNTS_SQL = """SELECT propertycountylandusecode, count(*) AS n FROM properties
+WHERE propertycountylandusecode IS NOT NULL GROUP BY 1"""
