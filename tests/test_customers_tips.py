@@ -18,6 +18,7 @@ CASES = [
     (tips.tips_correlation, tips.TIPS_CORRELATION_SQL),
     (tips.recode_meal_time, tips.RECODE_MEAL_TIME_SQL),
     (tips.tips_outlier_columns, tips.TIPS_OUTLIER_COLUMNS_SQL),
+    (tips.tips_pair_grid, tips.TIPS_PAIR_GRID_SQL),
 ]
 
 
@@ -100,3 +101,24 @@ def test_known_elbow_answer(spark):
     pts = spark.createDataFrame([(0.0, 0.0), (0.0, 2.0), (10.0, 0.0), (10.0, 2.0)], "x double, y double")
     assert fit_kmeans(pts, ["x", "y"], 1).inertia == pytest.approx(104.0)
     assert fit_kmeans(pts, ["x", "y"], 2, restarts=2).inertia == pytest.approx(4.0)
+
+
+def test_parcel_location_clusters_laws(spark, sf001):
+    import numpy as np
+
+    from tractwise.plans.pipelines import parcel_location_clusters
+
+    rows = parcel_location_clusters(spark, sf001).collect()
+    x = np.array([[r["latitude"], r["longitude"]] for r in rows], dtype=float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    labels = [r["cluster"] for r in rows]
+    assert set(labels) == {0, 1, 2}
+    means = _check_fixed_point(z, None, labels)
+    assert list(means[:, 1]) == sorted(means[:, 1])
+
+
+def test_modes_pick_smallest_on_ties(spark):
+    from tractwise.operators.clean import train_modes
+
+    df = spark.createDataFrame([(3, "train"), (3, "train"), (1, "train"), (1, "train"), (2, "train"), (9, "test")], "x int, split string")
+    assert train_modes(df, ["x"])["x"] == 1

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tractwise.operators.columns import drop_columns, quoted
 from tractwise.operators.profile import row_present_count
@@ -131,16 +132,27 @@ def impute_median(
 def train_modes(df: DataFrame, columns: Sequence[str], split_col: str = "split") -> dict[str, object]:
     """Most frequent train value of each column, the smallest value winning a tie.
 
-    Counted per (column, value) with partial aggregation; only the winning row
-    of each column reaches the driver.
+    Numeric columns are stacked and counted per (column, value) in one pass
+    with partial aggregation; a rank filter keeps each column's winner, so
+    only one row per column reaches the driver.
     """
     train = df.filter(F.col(split_col) == "train")
-    out = {}
+    types = {f.name: f.dataType for f in df.schema.fields}
+    numeric = [c for c in columns if isinstance(types[c], NumericType)]
+    out: dict[str, object] = {}
+    if numeric:
+        long = train.select(*[quoted(c).cast("double").alias(c) for c in numeric]).unpivot([], numeric, "__c", "__v")
+        counts = long.filter(F.col("__v").isNotNull()).groupBy("__c", "__v").agg(F.count(F.lit(1)).alias("__n"))
+        w = Window.partitionBy("__c").orderBy(F.col("__n").desc(), F.col("__v").asc())
+        best = counts.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1)
+        out.update({r["__c"]: r["__v"] for r in best.collect()})
     for c in columns:
+        if c in numeric:
+            continue
         counts = train.filter(quoted(c).isNotNull()).groupBy(quoted(c).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-        best = counts.orderBy(F.col("__n").desc(), F.col("__v").asc()).limit(1).collect()
-        out[c] = best[0]["__v"] if best else None
-    return out
+        top = counts.orderBy(F.col("__n").desc(), F.col("__v").asc()).limit(1).collect()
+        out[c] = top[0]["__v"] if top else None
+    return {c: out.get(c) for c in columns}
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str], split_col: str = "split") -> DataFrame:

@@ -174,8 +174,11 @@ def location_density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return cells.groupBy("fips", "lon_cell", "lat_cell").agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_distinct_parcels_per_zip(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Row count and a HyperLogLog++ estimate of distinct parcels per zip (never above the rows)."""
+def approx_distinct_parcels_per_zip(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Row count and a HyperLogLog++ estimate of distinct parcels per zip (never above the rows).
+
+    A 1% relative standard deviation puts a 5% error five deviations out.
+    """
     agg = _props(spark, base_dir).groupBy("regionidzip").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("parcelid", rsd).alias("__approx")
     )

@@ -1,6 +1,7 @@
 """Each parcel's latest sales kept current while sale rows arrive as a stream.
 
-Sale rows are read with their declared schema and grouped by parcel into
+Sale rows are read with their declared schema; each partition first keeps only
+its rows on each parcel's latest date, and the rest are grouped by parcel into
 Structured Streaming state (``applyInPandasWithState``): per parcel only the
 greatest sale date seen so far and the distinct sale ids on that date. A late
 row with an older date changes nothing; one with a newer date replaces the
@@ -78,10 +79,33 @@ def _update_parcel(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     })
 
 
+def _latest_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep, per parcel, only this partition's rows on its latest date (one copy per sale id).
+
+    A row dated before its parcel's latest date in the same partition can never
+    be on the parcel's overall latest date, so it is dropped before the rows
+    are shuffled by parcel: a parcel with a large share of all sales sends
+    only its few latest rows to its state.
+    """
+    kept = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.groupby("parcelid")["transactiondate"].transform("max")
+        kept.append(pdf[pdf["transactiondate"] == top])
+    if not kept:
+        return
+    rows = pd.concat(kept, ignore_index=True)
+    top = rows.groupby("parcelid")["transactiondate"].transform("max")
+    yield rows[rows["transactiondate"] == top].drop_duplicates(subset=["id"])
+
+
 def latest_sale_updates(sales: DataFrame) -> DataFrame:
     """Streaming frame of (parcel, current latest sales) for every parcel a batch changed."""
     rows = sales.filter(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull() & F.col("id").isNotNull())
-    return rows.select("id", "parcelid", "logerror", "transactiondate").groupBy("parcelid").applyInPandasWithState(
+    rows = rows.select("id", "parcelid", "logerror", "transactiondate")
+    reduced = rows.mapInPandas(_latest_within_partition, rows.schema)
+    return reduced.groupBy("parcelid").applyInPandasWithState(
         _update_parcel,
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
