@@ -104,11 +104,11 @@ def one_way_anova(df: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def median_deviations(df: DataFrame, value: str, group: str) -> DataFrame:
-    """``group, __z`` with ``__z = |x - median of its group|`` (exact, interpolated medians)."""
+    """``group, __x, __z`` with ``__z = |x - median of its group|`` (exact, interpolated medians)."""
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("__x"))
     medians = exact_quantiles(rows, "__x", {"__med": 0.5}, by=[group]).select(group, "__med")
     joined = join_null_safe(rows, broadcast_if_bounded(medians), [group])
-    return joined.select(group, F.abs(F.col("__x") - F.col("__med")).alias("__z"))
+    return joined.select(group, "__x", F.abs(F.col("__x") - F.col("__med")).alias("__z"))
 
 
 def levene_test(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -116,33 +116,53 @@ def levene_test(df: DataFrame, value: str, group: str) -> DataFrame:
     return one_way_anova(median_deviations(df, value, group), "__z", group)
 
 
-def two_group_levene(df: DataFrame, value: str, group: str, level1, level2) -> DataFrame:
-    """``n1, n2, w, df1, df2, p_value`` for two levels of ``group``."""
+def _two_group_table(df: DataFrame, value: str, group: str, level1, level2) -> DataFrame:
+    """Per level: counts, means and variances of the values and of their median deviations."""
     two = df.filter(F.col(group).isin(level1, level2))
     z = median_deviations(two, value, group)
-    groups = z.groupBy(group).agg(F.count("__z").alias("__n"), F.avg("__z").alias("__m"), F.var_samp("__z").alias("__v"))
-    counts = two.agg(
-        F.count(F.when(F.col(group) == F.lit(level1), F.col(value))).alias("n1"),
-        F.count(F.when(F.col(group) == F.lit(level2), F.col(value))).alias("n2"),
+    return z.groupBy(group).agg(
+        F.count("__x").alias("__n"),
+        F.avg("__x").alias("__mx"),
+        F.var_samp("__x").alias("__vx"),
+        F.avg("__z").alias("__m"),
+        F.var_samp("__z").alias("__v"),
+    )
+
+
+def _levene_row(groups: DataFrame, group: str, level1, level2) -> DataFrame:
+    """One row: both groups' value moments and the Levene statistic, from the two-row group table."""
+    total = Window.partitionBy()
+    g = groups.withColumn("__gm", F.sum(F.col("__n") * F.col("__m")).over(total) / F.sum("__n").over(total))
+    is1 = F.col(group) == F.lit(level1)
+    is2 = F.col(group) == F.lit(level2)
+    row = g.agg(
+        F.coalesce(F.max(F.when(is1, F.col("__n"))), F.lit(0)).alias("n1"),
+        F.coalesce(F.max(F.when(is2, F.col("__n"))), F.lit(0)).alias("n2"),
+        F.max(F.when(is1, F.col("__mx"))).alias("mean1"),
+        F.max(F.when(is2, F.col("__mx"))).alias("mean2"),
+        F.max(F.when(is1, F.col("__vx"))).alias("var1"),
+        F.max(F.when(is2, F.col("__vx"))).alias("var2"),
+        F.sum(F.col("__n") * (F.col("__m") - F.col("__gm")) * (F.col("__m") - F.col("__gm"))).alias("__between"),
+        F.sum((F.col("__n") - 1) * F.coalesce(F.col("__v"), F.lit(0.0))).alias("__within"),
     )
-    anova = _anova_from_groups(groups)
-    both = _attach_one_row(counts, anova)
-    ok = (F.col("n1") >= 2) & (F.col("n2") >= 2)
-    return both.select(
-        F.col("n1").cast("long"),
-        F.col("n2").cast("long"),
-        F.when(ok, F.col("f")).alias("w"),
-        F.when(ok & F.col("f").isNotNull(), F.lit(1.0)).alias("df1"),
-        F.when(ok & F.col("f").isNotNull(), (F.col("n1") + F.col("n2") - 2).cast("double")).alias("df2"),
-        F.when(ok, F.col("p_value")).alias("p_value"),
+    ok = (F.col("n1") >= 2) & (F.col("n2") >= 2) & (F.col("__within") > 0)
+    dof2 = (F.col("n1") + F.col("n2") - 2).cast("double")
+    w = F.when(ok, F.col("__between") / (F.col("__within") / dof2))
+    return row.select(
+        "*",
+        w.alias("w"),
+        F.when(ok, F.lit(1.0)).alias("df1"),
+        F.when(ok, dof2).alias("df2"),
+        f_upper_p(w, F.when(ok, F.lit(1.0)), F.when(ok, dof2)).alias("levene_p"),
     )
 
 
-def _attach_one_row(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row results side by side (joined on a constant key)."""
-    a = left.withColumn("__one", F.lit(1))
-    b = right.withColumn("__one", F.lit(1))
-    return a.join(F.broadcast(b), "__one").drop("__one")
+def two_group_levene(df: DataFrame, value: str, group: str, level1, level2) -> DataFrame:
+    """``n1, n2, w, df1, df2, p_value`` for two levels of ``group``."""
+    row = _levene_row(_two_group_table(df, value, group, level1, level2), group, level1, level2)
+    return row.select(
+        F.col("n1").cast("long"), F.col("n2").cast("long"), "w", "df1", "df2", F.col("levene_p").alias("p_value")
+    )
 
 
 def compare_means(
@@ -150,12 +170,11 @@ def compare_means(
 ) -> DataFrame:
     """Levene first, then Student when the variances look equal and Welch otherwise.
 
-    ``n1, n2, levene_p, equal_var, t, df, p_value, reject``.
+    ``n1, n2, levene_p, equal_var, t, df, p_value, reject``. The value moments
+    and the Levene statistic come from the same two-row group table.
     """
     labelled = df.select(F.col(value), group.alias("__grp"))
-    lev = two_group_levene(labelled, value, "__grp", level1, level2).select(F.col("p_value").alias("levene_p"))
-    m = _moments(labelled, F.col(value), F.col("__grp"), [level1, level2])
-    both = _attach_one_row(m, lev)
+    row = _levene_row(_two_group_table(labelled, value, "__grp", level1, level2), "__grp", level1, level2)
     c = F.col
     args = (c("n1"), c("n2"), c("mean1"), c("mean2"), c("var1"), c("var2"))
     st = student_columns(*args)
@@ -165,7 +184,7 @@ def compare_means(
     def pick(name: str) -> Column:
         return F.when(equal, st[name]).otherwise(we[name])
 
-    return both.select(
+    return row.select(
         c("n1").cast("long"),
         c("n2").cast("long"),
         "levene_p",
