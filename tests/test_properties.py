@@ -194,3 +194,24 @@ def test_two_group_anova_f_is_student_t_squared(spark, a, b):
     if t is None or f is None:
         return
     assert f == pytest.approx(t * t, rel=1e-6, abs=1e-9)
+
+
+def test_customer_profile_sections(spark, sf001):
+    rows = customers.customer_profile(spark, sf001).collect()
+    sections = {r["section"] for r in rows}
+    assert sections == {"shape", "info", "describe", "missing", "row_missing", "top_values", "completeness"}
+    shape = {r["metric"]: r["value"] for r in rows if r["section"] == "shape"}
+    n = duckdb_connection(sf001).execute("SELECT count(*) FROM mall_customers").fetchone()[0]
+    assert shape == {"rows": n, "columns": 5}
+    assert sum(r["value"] for r in rows if r["section"] == "row_missing") == n
+
+
+def test_parcel_profile_report_agrees_with_parts(spark, sf001):
+    rows = parcels.profile_table(spark, sf001).collect()
+    info = {r["column_name"]: (r["value"], r["text"]) for r in rows if r["section"] == "info"}
+    assert len(info) == 59 and info["id"][1] == "long"
+    ranks = [r for r in rows if r["section"] == "top_values" and r["column_name"] == "fips"]
+    assert ranks and all(r["metric"].startswith("rank_") for r in ranks)
+    means = {r["column_name"]: r["value"] for r in rows if r["section"] == "describe" and r["metric"] == "mean"}
+    expected = duckdb_connection(sf001).execute("SELECT avg(taxamount) FROM properties").fetchone()[0]
+    assert means["taxamount"] == pytest.approx(expected, rel=1e-9)

@@ -282,12 +282,13 @@ def crosstab_counts(df: DataFrame, row_col: str, col_col: str, name: str = "n")
     return wide.select(row_col, F.explode(F.array(*entries)).alias("__e")).select(row_col, "__e.*")
 
 
-def profile_report(df: DataFrame, numeric: Sequence[str], k: int = 10) -> DataFrame:
+def profile_report(df: DataFrame, numeric: Sequence[str], k: int = 10, completeness: bool = False) -> DataFrame:
     """Shape, types, non-null counts, summary statistics, missing counts, per-row missing
     counts and top values of one table as a single long report.
 
     ``section, column_name, metric, value, text``: numbers go in ``value`` and
-    type names or rendered values in ``text``.
+    type names or rendered values in ``text``. With ``completeness`` the report
+    also carries missing percentages and per-column present counts and percents.
     """
     def rows(frame, section, column, metric, value, text=F.lit(None).cast("string")):
         return frame.select(
@@ -318,6 +319,11 @@ def profile_report(df: DataFrame, numeric: Sequence[str], k: int = 10) -> DataFr
     parts.append(
         rows(top, "top_values", F.col("column_name"), F.concat(F.lit("rank_"), F.col("rank")), F.col("n"), F.col("value"))
     )
+    if completeness:
+        parts.append(rows(missing, "missing", F.col("column_name"), F.lit("percent_missing"), F.col("fraction_missing") * 100.0))
+        comp = column_completeness(df)
+        for metric in ("num_present", "pct_present"):
+            parts.append(rows(comp, "completeness", F.col("column_name"), F.lit(metric), F.col(metric)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

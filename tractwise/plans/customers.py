@@ -46,6 +46,11 @@ def _split(df: DataFrame, params: dict) -> DataFrame:
     return df.withColumn("split", split_column(["customer_id"], params["seed"], params["test_share"], params["validate_share"]))
 
 
+def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile report of the customer table, with missing percentages and completeness."""
+    return profile.profile_report(_raw(spark, base_dir), SCORE_COLUMNS, completeness=True)
+
+
 def complete_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.drop_incomplete_rows(_raw(spark, base_dir))
 

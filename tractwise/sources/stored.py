@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.sources.storage import latest_complete_version, new_version_path, storage_root
+from tractwise.sources.storage import latest_complete_version, new_version_path
 
 
 def write_table(df: DataFrame, table: str, root: str | None = None) -> str:
@@ -49,7 +49,3 @@ def cached_build(
         if path is not None:
             return spark.read.parquet(path)
     return stored_table(build(), table, root)
-
-
-def default_root(spark: SparkSession) -> str:
-    return storage_root(spark)
