@@ -215,3 +215,25 @@ def test_parcel_profile_report_agrees_with_parts(spark, sf001):
     means = {r["column_name"]: r["value"] for r in rows if r["section"] == "describe" and r["metric"] == "mean"}
     expected = duckdb_connection(sf001).execute("SELECT avg(taxamount) FROM properties").fetchone()[0]
     assert means["taxamount"] == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("column", ["taxvaluedollarcnt", "roomcnt", "latitude", "yearbuilt"])
+def test_exact_quantiles_with_narrowed_brackets(spark, sf001, column):
+    from tractwise.operators.quantiles import exact_quantiles
+    from tractwise.sources.tables import Tables
+
+    probs = {"q1": 0.25, "m": 0.5, "q3": 0.75, "p90": 0.9}
+    df = Tables(spark, sf001).properties
+    got = {
+        r["fips"]: (r["n"], r["q1"], r["m"], r["q3"], r["p90"])
+        for r in exact_quantiles(df, column, probs, by=["fips"], accuracy=50, candidate_limit=60).collect()
+    }
+    sql = (
+        f"SELECT fips, count({column}), quantile_cont({column}, 0.25), quantile_cont({column}, 0.5), "
+        f"quantile_cont({column}, 0.75), quantile_cont({column}, 0.9) FROM properties GROUP BY 1"
+    )
+    expected = {r[0]: r[1:] for r in duckdb_connection(sf001).execute(sql).fetchall()}
+    assert got.keys() == expected.keys()
+    for k in got:
+        assert got[k][0] == expected[k][0]
+        assert got[k][1:] == pytest.approx(expected[k][1:], rel=1e-12)

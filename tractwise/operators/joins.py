@@ -30,6 +30,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*out, *rest_left, *rest_right)
 
 
+def collect_if_bounded(df: DataFrame, max_rows: int = 100_000) -> list | None:
+    """The rows of ``df`` when it has at most ``max_rows`` of them, else None."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """``df`` as a broadcastable local table when it has at most ``max_rows`` rows.
 

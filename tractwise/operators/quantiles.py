@@ -18,21 +18,31 @@ in two passes over the data:
    which the two neighbours of each position are read and interpolated.
 
 Ties are counted, never listed, so a value repeated across most of a group
-costs one row. Should a bracket ever miss its rank the job fails rather than
-return a wrong number.
+costs one row. A bracket expected to hold more than ``candidate_limit``
+values is first narrowed by further passes (see :func:`_narrow_brackets`), so
+the ranked set stays bounded however large a group grows. Should a bracket
+ever miss its rank the job fails rather than return a wrong number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tractwise.operators.joins import broadcast_if_bounded, join_null_safe
+from tractwise.operators.joins import collect_if_bounded, join_null_safe
 
 DEFAULT_ACCURACY = 10_000
 
+# Largest number of values a bracket may hold before it is narrowed by another pass.
+CANDIDATE_LIMIT = 1_000_000
+
+# Fractions sketched when a bracket is narrowed: its values are cut into this many slices.
+REFINE_GRID = 1000
+
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
@@ -44,6 +54,7 @@ def exact_quantiles(
     accuracy: int = DEFAULT_ACCURACY,
     count_name: str = "n",
     extra_aggs: Sequence = (),
+    candidate_limit: int = CANDIDATE_LIMIT,
 ) -> DataFrame:
     """One row per group of ``by``: the group keys, the non-null count and one column per fraction.
 
@@ -95,12 +106,19 @@ def exact_quantiles(
                 (pos - F.floor(pos)).alias("__frac"),
             )
         )
-    stats = broadcast_if_bounded(stats)
+    spark = df.sparkSession
+    stats_rows = collect_if_bounded(stats)
+    if stats_rows is not None:
+        stats = F.broadcast(spark.createDataFrame(stats_rows, stats.schema))
     brackets = stats.filter(F.col("__n") > 0).select(
         *by, "__n", F.explode(F.array(*entries)).alias("__e")
     ).select(*by, "__n", "__e.*")
 
     values = base.filter(F.col("__x").isNotNull())
+    if stats_rows is not None:
+        rows = [r.asDict() for r in brackets.collect()]
+        rows = _narrow_brackets(values, by, rows, accuracy, max(candidate_limit, accuracy))
+        brackets = F.broadcast(spark.createDataFrame(rows, brackets.schema)) if rows else brackets
     near = join_null_safe(values, brackets, by).filter(F.col("__x") <= F.col("__b"))
     near = near.withColumn("__k", F.when(F.col("__x") >= F.col("__a"), F.col("__x")))
     group_keys = [*by, "__qi", "__n", "__rlo", "__rhi", "__frac"]
@@ -134,6 +152,60 @@ def exact_quantiles(
     return result
 
 
+def _narrow_brackets(values: DataFrame, by: Sequence[str], rows: list[dict], accuracy: int, limit: int) -> list[dict]:
+    """Narrow every bracket expected to hold more than ``limit`` values.
+
+    One pass per level: for each such bracket, count the values below it and
+    inside it, and sketch the inside values at ``REFINE_GRID`` evenly spaced
+    fractions. The wanted positions, known relative to the bracket once the
+    values below are counted, then fall between two sketch points a few slices
+    apart, which become the new bracket. Each level shrinks a bracket by about
+    two orders of magnitude, so one level serves any realistic group.
+    """
+    grid = REFINE_GRID
+    margin = 2 + math.ceil(2 * grid / accuracy)
+
+    def estimate(r: dict) -> float:
+        if "__est" in r:
+            return r["__est"]
+        return r["__n"] if r["__n"] <= accuracy else 8.0 * r["__n"] / accuracy
+
+    for _ in range(6):
+        big = [r for r in rows if estimate(r) > limit]
+        if not big:
+            break
+        spark = values.sparkSession
+        key_types = {f.name: f.dataType for f in values.schema.fields}
+        schema = StructType(
+            [StructField(b, key_types[b]) for b in by]
+            + [StructField("__qi", IntegerType()), StructField("__a", DoubleType()), StructField("__b", DoubleType())]
+        )
+        wanted = spark.createDataFrame([tuple(r[b] for b in by) + (r["__qi"], r["__a"], r["__b"]) for r in big], schema)
+        joined = join_null_safe(values, F.broadcast(wanted), by)
+        x = F.col("__x")
+        inside = (x >= F.col("__a")) & (x <= F.col("__b"))
+        found = joined.groupBy(*by, "__qi").agg(
+            F.count_if(x < F.col("__a")).alias("__below"),
+            F.count_if(inside).alias("__m"),
+            F.percentile_approx(F.when(inside, x), [i / grid for i in range(grid + 1)], accuracy).alias("__sk"),
+        ).collect()
+        index = {tuple(r[b] for b in by) + (r["__qi"],): r for r in big}
+        for f in found:
+            r = index[tuple(f[b] for b in by) + (f["__qi"],)]
+            m, below, sketch = f["__m"], f["__below"], f["__sk"]
+            if m <= limit or sketch is None:
+                r["__est"] = float(m)
+                continue
+            lo = math.floor((r["__rlo"] - below) * grid / m) - margin
+            hi = math.ceil((r["__rhi"] - below + 1) * grid / m) + margin
+            if lo > 0:
+                r["__a"] = float(sketch[lo])
+            if hi < grid:
+                r["__b"] = float(sketch[hi])
+            r["__est"] = m * (min(hi, grid) - max(lo, 0)) / grid
+    return [{k: v for k, v in r.items() if k != "__est"} for r in rows]
+
+
 def column_quantiles(
     df: DataFrame,
     columns: Sequence[str],
