@@ -1,37 +1,32 @@
 """Each parcel's latest sales kept current while sale rows arrive as a stream.
 
-Sale rows are read with their declared schema; each partition first keeps only
-its rows on each parcel's latest date, and the rest are grouped by parcel into
-Structured Streaming state (``applyInPandasWithState``): per parcel only the
-greatest sale date seen so far and the distinct sale ids on that date. A late
-row with an older date changes nothing; one with a newer date replaces the
-parcel's sales; a tie adds its sale; a re-sent copy is recognised by its id.
-Each micro-batch emits the current sales of the parcels it changed, and the
-sink appends them, tagged with the batch id, to a Parquet table; the current
-table is the rows of each parcel's newest batch. Spark's checkpoint makes a
-restarted query resume exactly where it stopped, and a replayed batch only
-appends rows identical to ones already stored, which the reader removes.
+Sale rows are read as a file stream with their declared schema. Every
+micro-batch is merged into the current table of latest sales: for the parcels
+the batch touches, the latest date is taken over their current latest sales
+and the new rows (a partial aggregate per parcel, then rows matched on
+(parcel, date), so a parcel with a large share of all sales is spread over
+tasks); other parcels keep their rows. A late row with an older date changes
+nothing, a newer date replaces the parcel's sales, a tie adds its sale, and a
+re-sent copy is recognised by its id.
+
+The merged table is written as a new version folder named after the batch id,
+read back for the next batch. Spark's checkpoint records which files each
+batch read, so a restarted query resumes with the next batch; a batch replayed
+after a stop finds its version already complete and skips it, so no row is
+lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    DateType,
-    DoubleType,
-    LongType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from tractwise.operators.relational import latest_per_key
 from tractwise.sources.schemas import PREDICTIONS
+from tractwise.sources.storage import is_complete, list_subfolders
 
 OUTPUT_SCHEMA = StructType([
     StructField("parcelid", LongType()),
@@ -39,79 +34,24 @@ OUTPUT_SCHEMA = StructType([
     StructField("transactiondate", DateType()),
     StructField("logerror", DoubleType()),
 ])
+OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
 
-STATE_SCHEMA = StructType([
-    StructField("latest", DateType()),
-    StructField("ids", ArrayType(LongType())),
-    StructField("errors", ArrayType(DoubleType())),
-])
 
+def latest_of(sales: DataFrame) -> DataFrame:
+    """Each parcel's sales on its latest date, one row per sale id, in the output columns."""
+    rows = sales.filter(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull() & F.col("prediction_id").isNotNull())
+    return latest_per_key(rows, "parcelid", "transactiondate").dropDuplicates(["prediction_id"]).select(*OUTPUT_COLUMNS)
 
-def _update_parcel(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one parcel's new rows into its state; emit its current sales when they changed."""
-    if state.exists:
-        latest, ids, errors = state.get
-        sales = dict(zip(ids, errors))
-    else:
-        latest, sales = None, {}
-    changed = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        dates = pdf["transactiondate"]
-        top = dates.max()
-        if latest is None or top > latest:
-            latest, sales, changed = top, {}, True
-        if top == latest:
-            on_top = pdf[dates == latest]
-            for sale_id, err in zip(on_top["id"], on_top["logerror"]):
-                if int(sale_id) not in sales:
-                    sales[int(sale_id)] = float(err)
-                    changed = True
-    if not changed:
-        return
-    state.update((latest, list(sales), list(sales.values())))
-    yield pd.DataFrame({
-        "parcelid": [key[0]] * len(sales),
-        "prediction_id": list(sales),
-        "transactiondate": [latest] * len(sales),
-        "logerror": list(sales.values()),
-    })
-
-
-def _latest_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep, per parcel, only this partition's rows on its latest date (one copy per sale id).
-
-    A row dated before its parcel's latest date in the same partition can never
-    be on the parcel's overall latest date, so it is dropped before the rows
-    are shuffled by parcel: a parcel with a large share of all sales sends
-    only its few latest rows to its state.
-    """
-    kept = []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.groupby("parcelid")["transactiondate"].transform("max")
-        kept.append(pdf[pdf["transactiondate"] == top])
-    if not kept:
-        return
-    rows = pd.concat(kept, ignore_index=True)
-    top = rows.groupby("parcelid")["transactiondate"].transform("max")
-    yield rows[rows["transactiondate"] == top].drop_duplicates(subset=["id"])
-
-
-def latest_sale_updates(sales: DataFrame) -> DataFrame:
-    """Streaming frame of (parcel, current latest sales) for every parcel a batch changed."""
-    rows = sales.filter(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull() & F.col("id").isNotNull())
-    rows = rows.select("id", "parcelid", "logerror", "transactiondate")
-    reduced = rows.mapInPandas(_latest_within_partition, rows.schema)
-    return reduced.groupBy("parcelid").applyInPandasWithState(
-        _update_parcel,
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+
+def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The latest-sales table after ``batch`` (sale rows) arrives on top of ``current``."""
+    new = batch.select("parcelid", F.col("id").alias("prediction_id"), "transactiondate", "logerror")
+    if current is None:
+        return latest_of(new)
+    touched = new.select(F.col("parcelid").alias("__touched")).distinct()
+    prior = current.join(touched, F.col("parcelid") == F.col("__touched"), "left_semi")
+    kept = current.join(touched, F.col("parcelid") == F.col("__touched"), "left_anti")
+    return kept.select(*OUTPUT_COLUMNS).unionByName(latest_of(prior.unionByName(new)))
 
 
 def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -121,6 +61,15 @@ def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
+def _versions(spark: SparkSession, output: str) -> list[tuple[int, str]]:
+    out = []
+    for path in list_subfolders(spark, output):
+        name = path.rsplit("/", 1)[-1]
+        if name.startswith("v-") and is_complete(spark, path):
+            out.append((int(name.split("-")[1]), path))
+    return sorted(out)
+
+
 def start_latest_sale_stream(
     spark: SparkSession,
     source: str,
@@ -134,21 +83,28 @@ def start_latest_sale_stream(
     ``available_now`` processes what has arrived (in as many batches as the
     file limit gives) and stops; otherwise the query keeps running.
     """
-    updates = latest_sale_updates(read_sales_stream(spark, source, max_files_per_trigger))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
+    sales = read_sales_stream(spark, source, max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        versions = _versions(spark, output)
+        if any(v == batch_id for v, _ in versions):
+            return
+        earlier = [p for v, p in versions if v < batch_id]
+        current = spark.read.schema(OUTPUT_SCHEMA).parquet(earlier[-1]) if earlier else None
+        path = f"{output.rstrip('/')}/v-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+        merge_latest(current, batch).write.mode("errorifexists").parquet(path)
+
+    writer = sales.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_latest_sales(spark: SparkSession, output: str) -> DataFrame:
-    """The current table: each parcel's rows from the newest batch that changed it."""
-    log = spark.read.schema(StructType([*OUTPUT_SCHEMA.fields, StructField("batch_id", LongType())])).parquet(output)
-    newest = latest_per_key(log, "parcelid", "batch_id")
-    return newest.dropDuplicates(["prediction_id"]).select(*[f.name for f in OUTPUT_SCHEMA.fields])
+    """The current table: the newest complete version written by the stream."""
+    versions = _versions(spark, output)
+    if not versions:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(versions[-1][1])
 
 
 def run_latest_sale_stream(
