@@ -46,21 +46,32 @@ def bin_of(column: Column, lo: float, width: float, bins: int) -> Column:
     return F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))).cast("int")
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """``column_name, bin, lower, upper, n`` for every column and bin, empty bins included."""
+def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., column_name, bin, lower, upper, n`` for every column and bin, empty bins included.
+
+    Bin edges come from the whole table, so groups share bins and can be
+    compared; with ``by`` every group gets every bin.
+    """
     bounds = equal_width_bounds(df, columns, bins)
     spark = df.sparkSession
-    grid = spark.createDataFrame(
-        [(c, b, lo + b * w, lo + b * w + w) for c, (lo, w) in bounds.items() for b in range(bins)],
-        "column_name string, bin int, lower double, upper double",
-    )
+    cells = [(c, b, lo + b * w, lo + b * w + w) for c, (lo, w) in bounds.items() for b in range(bins)]
+    grid = spark.createDataFrame(cells, "column_name string, bin int, lower double, upper double")
     if not bounds:
         return grid.withColumn("n", F.lit(0).cast("long"))
-    binned = df.select(*[bin_of(quoted(c), lo, w, bins).alias(c) for c, (lo, w) in bounds.items()])
-    long = binned.unpivot([], list(bounds), "column_name", "bin").filter(F.col("bin").isNotNull())
-    counts = long.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
-    return F.broadcast(grid).join(counts, ["column_name", "bin"], "left").select(
-        "column_name", "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
+    binned = df.select(*by, *[bin_of(quoted(c), lo, w, bins).alias(c) for c, (lo, w) in bounds.items()])
+    long = binned.unpivot(list(by), list(bounds), "column_name", "bin").filter(F.col("bin").isNotNull())
+    counts = long.groupBy(*by, "column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
+    if by:
+        every_cell = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(b).alias("bin"), F.lit(lo).alias("lower"), F.lit(hi).alias("upper"))
+            for c, b, lo, hi in cells
+        ]))
+        frame = df.select(*by).distinct().select(*by, every_cell.alias("__cell")).select(*by, "__cell.*")
+        joined = join_null_safe(frame, counts, [*by, "column_name", "bin"], "left")
+    else:
+        joined = F.broadcast(grid).join(counts, ["column_name", "bin"], "left")
+    return joined.select(
+        *by, "column_name", "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )
 
 

@@ -51,3 +51,11 @@ def encode_column(df: DataFrame, column: str, codes: DataFrame, name: str | None
         cols = [coded.alias(column) if c == column else F.col(c) for c in df.columns]
         return joined.select(*cols)
     return joined.select(*[F.col(c) for c in df.columns], coded.alias(name))
+
+
+def declared_codes(column: Column, order: Sequence) -> Column:
+    """0-based position of the value in a declared level order; NULL or unlisted values get -1."""
+    expr = None
+    for i, level in enumerate(order):
+        expr = (F.when if expr is None else expr.when)(column == F.lit(level), F.lit(i))
+    return (expr.otherwise(F.lit(-1)) if expr is not None else F.lit(-1)).cast("int")

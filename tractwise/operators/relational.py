@@ -110,3 +110,21 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def sort_rows(df: DataFrame, column: str, key: Sequence[str] = (), ascending: bool = True) -> DataFrame:
+    """Rows ordered by ``column`` with missing values last, ties broken by ``key``."""
+    c = F.col(column)
+    first = c.asc_nulls_last() if ascending else c.desc_nulls_last()
+    return df.orderBy(first, *[F.col(k).asc() for k in key])
+
+
+def head_rows(df: DataFrame, key: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in key order (a top-k, not a full sort)."""
+    return df.orderBy(*[F.col(k).asc() for k in key]).limit(n)
+
+
+def filter_date_range(df: DataFrame, column: str, start: str, end: str) -> DataFrame:
+    """Rows whose date (or timestamp, as a date) lies in ``[start, end]``, both ends inclusive."""
+    d = F.to_date(F.col(column))
+    return df.filter(d.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
