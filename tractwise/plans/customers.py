@@ -231,7 +231,7 @@ CUSTOMER_DATASET_SQL = _minmax_sql(
 
 
 def _hist_sql(c: str) -> str:
-    return f"""SELECT '{c}' AS column_name, b.bin, lo + b.bin * w AS lower, lo + b.bin * w + w AS upper,
+    return f"""SELECT '{c}' AS column_name, CAST(b.bin AS INTEGER) AS bin, lo + b.bin * w AS lower, lo + b.bin * w + w AS upper,
   (SELECT count(*) FROM mall_customers WHERE {c} IS NOT NULL AND least(floor(({c} - lo) / w), 9) = b.bin) AS n
 FROM (SELECT CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END AS lo,
   (CASE WHEN min({c}) = max({c}) THEN 1.0 ELSE max({c}) - min({c}) END) / 10.0 AS w FROM mall_customers) r,
