@@ -15,6 +15,7 @@ INF = float("inf")
 
 
 def ieee_divide(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` with NULL for a missing operand or 0 / 0 and signed infinity for x / 0."""
     num = numerator.cast("double")
     den = denominator.cast("double")
     return (

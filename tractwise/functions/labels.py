@@ -37,6 +37,7 @@ def _edge_text(edge: float) -> str:
 
 
 def bin_labels(edges: Sequence[float]) -> list[str]:
+    """Interval texts ``(lo, hi]`` of the bins between consecutive edges."""
     return [f"({_edge_text(lo)}, {_edge_text(hi)}]" for lo, hi in zip(edges[:-1], edges[1:])]
 
 

@@ -17,6 +17,7 @@ TWO_POW_60 = float(2**60)
 
 
 def key_hash(seed: int, keys: Sequence[Column | str]) -> Column:
+    """First 15 hex digits of ``md5('seed:key1:key2...')`` as a 60-bit integer."""
     parts = [F.lit(str(seed))] + [F.col(k).cast("string") if isinstance(k, str) else k.cast("string") for k in keys]
     digest = F.md5(F.concat_ws(":", *parts))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")

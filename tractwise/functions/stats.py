@@ -17,12 +17,14 @@ _GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
+    """Regularised incomplete beta function I_x(a, b); NULL for a missing or invalid argument."""
     ok = x.isNotNull() & a.isNotNull() & b.isNotNull() & (a > 0) & (b > 0)
     call = F.reflect(F.lit(_BETA), F.lit("regularizedBeta"), x.cast("double"), a.cast("double"), b.cast("double"))
     return F.when(ok, call.cast("double"))
 
 
 def regularized_gamma_q(a: Column, x: Column) -> Column:
+    """Regularised upper incomplete gamma function Q(a, x); NULL for a missing or invalid argument."""
     ok = x.isNotNull() & a.isNotNull() & (a > 0) & (x >= 0)
     call = F.reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), a.cast("double"), x.cast("double"))
     return F.when(ok, call.cast("double"))

@@ -61,6 +61,7 @@ def filter_dense_rows(df: DataFrame, columns: Sequence[str], share: float) -> Da
 
 
 def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no NULL in ``columns`` (all columns by default)."""
     return df.na.drop("any", subset=list(columns) if columns else None)
 
 
@@ -104,6 +105,7 @@ def prune_splits(
 
 
 def fill_constant(column: Column, value) -> Column:
+    """``column`` with NULL replaced by a literal."""
     return F.coalesce(column, F.lit(value))
 
 

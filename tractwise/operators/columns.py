@@ -15,6 +15,7 @@ def quoted(name: str):
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the integer and floating columns, in source order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
@@ -24,6 +25,7 @@ def select_numeric(df: DataFrame) -> DataFrame:
 
 
 def select_suffix(df: DataFrame, suffix: str) -> DataFrame:
+    """Only the columns whose name ends with ``suffix``."""
     return df.select(*[quoted(c) for c in df.columns if c.endswith(suffix)])
 
 
@@ -40,6 +42,7 @@ def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def drop_suffix(df: DataFrame, suffix: str) -> DataFrame:
+    """All columns but those whose name ends with ``suffix``."""
     return drop_columns(df, [c for c in df.columns if c.endswith(suffix)])
 
 

@@ -16,6 +16,7 @@ ASSESSMENT_YEAR = 2017
 
 
 def county_label(fips: Column | None = None) -> Column:
+    """County name of a FIPS code; other codes and NULL give NULL."""
     return map_labels(F.col("fips") if fips is None else fips, COUNTY_NAMES)
 
 
@@ -37,6 +38,7 @@ def derived_features(assessment_year: int = ASSESSMENT_YEAR) -> dict[str, Column
 
 
 def micro_to_degrees(column: Column) -> Column:
+    """Coordinates in micro-degrees as degrees."""
     return column / F.lit(1e6)
 
 
@@ -51,6 +53,7 @@ def indicators(column: Column, levels: Mapping[object, str]) -> dict[str, Column
 
 
 def county_indicators(fips: Column | None = None) -> dict[str, Column]:
+    """``LA``, ``Orange`` and ``Ventura`` 0/1 indicator columns of a FIPS code."""
     return indicators(F.col("fips") if fips is None else fips, COUNTY_INDICATORS)
 
 

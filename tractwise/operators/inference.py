@@ -28,6 +28,7 @@ def _moments(df: DataFrame, value: Column, group: Column, levels: Sequence) -> D
 
 
 def student_columns(n1: Column, n2: Column, m1: Column, m2: Column, v1: Column, v2: Column) -> dict[str, Column]:
+    """Pooled-variance t, degrees of freedom and two-sided p from two groups' moments."""
     dof = (n1 + n2 - 2).cast("double")
     pooled = ((n1 - 1) * v1 + (n2 - 1) * v2) / dof
     denom = F.sqrt(pooled * (F.lit(1.0) / n1 + F.lit(1.0) / n2))
@@ -38,6 +39,7 @@ def student_columns(n1: Column, n2: Column, m1: Column, m2: Column, v1: Column,
 
 
 def welch_columns(n1: Column, n2: Column, m1: Column, m2: Column, v1: Column, v2: Column) -> dict[str, Column]:
+    """Welch's t, Satterthwaite degrees of freedom and two-sided p from two groups' moments."""
     a1 = v1 / n1
     a2 = v2 / n2
     denom = F.sqrt(a1 + a2)

@@ -60,6 +60,7 @@ def outlier_summary(df: DataFrame, columns: Sequence[str], k: float = 1.5, accur
 
 
 def outside_any(columns: Sequence[str], bounds: dict[str, tuple]) -> F.Column:
+    """True when any column holds a non-NULL value outside its (lower, upper) fences."""
     cond = F.lit(False)
     for c in columns:
         lower, upper = bounds.get(c, (None, None))

@@ -37,6 +37,7 @@ _TYPE_NAMES = {
 
 
 def type_name(dtype) -> str:
+    """Short type name of a column: long, int, double, string and so on."""
     return _TYPE_NAMES.get(type(dtype), dtype.simpleString())
 
 
@@ -207,6 +208,7 @@ def row_null_count(df: DataFrame, columns: Sequence[str] | None = None):
 
 
 def row_present_count(columns: Sequence[str]):
+    """Column expression: how many of ``columns`` are non-NULL in the row."""
     total = F.lit(0)
     for c in columns:
         total = total + quoted(c).isNotNull().cast("int")

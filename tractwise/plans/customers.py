@@ -39,6 +39,7 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 
 def with_gender_indicators(df: DataFrame) -> DataFrame:
+    """Add 1/0 ``gender_female`` and ``gender_male`` columns."""
     return df.withColumns({name: (F.col("gender") == F.lit(level)).cast("int") for level, name in GENDER_INDICATORS.items()})
 
 
@@ -52,10 +53,12 @@ def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def complete_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer rows with no missing value; exact copies stay."""
     return clean.drop_incomplete_rows(_raw(spark, base_dir))
 
 
 def missing_percent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing count and percentage (0 to 100) of every customer column."""
     return profile.nulls_by_column(_raw(spark, base_dir), scale=100.0, share_name="percent_missing")
 
 
@@ -86,20 +89,24 @@ def customer_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def min_max_scale_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age, income and score scaled to train ranges after a 56/24/20 split of distinct complete rows."""
     df = _split(complete_rows(_raw(spark, base_dir)), SPLIT_56_24_20)
     return scale.min_max_scale(df, SCORE_COLUMNS).select("customer_id", "split", *SCORE_COLUMNS)
 
 
 def standard_scale_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age, income and score standardised with train statistics after an 81/9/10 split."""
     df = _split(complete_rows(_raw(spark, base_dir)), SPLIT_81_9_10)
     return scale.standard_scale(df, SCORE_COLUMNS).select("customer_id", "split", *SCORE_COLUMNS)
 
 
 def customer_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten equal-width bins of age, income and score with counts, empty bins included."""
     return histogram(_raw(spark, base_dir), SCORE_COLUMNS, bins=10)
 
 
 def customer_outlier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary statistics of the positive upper-fence distances of age, income and score."""
     return outliers.outlier_summary(_raw(spark, base_dir), SCORE_COLUMNS, 1.5)
 
 

@@ -30,19 +30,23 @@ SNAPSHOT_NUMERIC_PROPERTY_COLUMNS = [
 
 
 def county_welch_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch's t-test of log error: Los Angeles against Ventura parcels."""
     return inference.two_sample_t_test(snapshot(spark, base_dir), "logerror", F.col("fips"), LOS_ANGELES, VENTURA, equal_var=False)
 
 
 def county_levene_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median-centred Levene test of log error variance: Los Angeles against Ventura."""
     return inference.two_group_levene(snapshot(spark, base_dir), "logerror", "fips", LOS_ANGELES, VENTURA)
 
 
 def county_anova(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-way ANOVA of log error across the three counties."""
     df = snapshot(spark, base_dir).filter(F.col("fips").isin(LOS_ANGELES, ORANGE, VENTURA))
     return inference.one_way_anova(df, "logerror", "fips")
 
 
 def year_band(year: F.Column) -> F.Column:
+    """Build-year band label: up to 1940, then twenty-year bands to 2020; later years NULL."""
     expr = None
     lower = None
     for upper, label in YEAR_BANDS:
@@ -53,6 +57,7 @@ def year_band(year: F.Column) -> F.Column:
 
 
 def year_built_anova(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-way ANOVA of log error across build-year bands of Orange County parcels."""
     df = snapshot(spark, base_dir).filter((F.col("fips") == ORANGE) & F.col("yearbuilt").isNotNull())
     return inference.one_way_anova(df.withColumn("__band", year_band(F.col("yearbuilt"))), "logerror", "__band")
 
@@ -74,12 +79,14 @@ def bedroom_compare_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def logerror_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson r of log error with every numeric parcel column the snapshot keeps."""
     pairs = [(c, "logerror") for c in SNAPSHOT_NUMERIC_PROPERTY_COLUMNS]
     r = correlation_pairs(snapshot(spark, base_dir), pairs)
     return r.select(F.col("a").alias("column_name"), "n", "r")
 
 
 def county_logerror_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot figures (quartiles, whiskers, outlier count) of log error per county code."""
     return box_summary(snapshot(spark, base_dir), "logerror", ["fips"])
 
 
@@ -137,6 +144,7 @@ def monthly_sales_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def target_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log error target of every snapshot row with its reproducible 56/24/20 split."""
     p = SPLIT_56_24_20
     split = split_column(["id", "prediction_id"], p["seed"], p["test_share"], p["validate_share"])
     return snapshot(spark, base_dir).select("id", "prediction_id", split.alias("split"), "logerror")

@@ -42,10 +42,12 @@ def latest_sales(predictions: DataFrame) -> DataFrame:
 
 
 def located(properties: DataFrame) -> DataFrame:
+    """Records with both coordinates."""
     return properties.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def lookup_tables(tables: Tables) -> list[tuple[DataFrame, str, str]]:
+    """The seven type lookups as ``(table, code, description)`` triples."""
     return [(getattr(tables, table), code, desc) for table, code, desc in LOOKUPS]
 
 
@@ -86,6 +88,7 @@ def build_snapshot(
 
 
 def snapshot(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The latest-sale snapshot of the tables in ``base_dir`` (optionally for a latest-sale date range)."""
     t = Tables(spark, base_dir)
     return build_snapshot(t.properties, t.predictions, lookup_tables(t), start, end)
 
@@ -132,6 +135,7 @@ def parcel_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_sale_per_parcel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each parcel's distinct sales on its latest sale date, ties kept."""
     t = Tables(spark, base_dir)
     return latest_sales(t.predictions).select(
         "parcelid", F.col("id").alias("prediction_id"), "transactiondate", "logerror", "recorded_at"
@@ -164,17 +168,20 @@ def known_parcel_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_sale_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest sale date of every parcel with sales."""
     t = Tables(spark, base_dir)
     return group_max(t.predictions, "parcelid", "transactiondate", "last_sale_date")
 
 
 def sales_in_2017(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale rows dated in calendar 2017, copies kept."""
     t = Tables(spark, base_dir)
     d = F.col("transactiondate")
     return t.predictions.filter(d.between(F.to_date(F.lit("2017-01-01")), F.to_date(F.lit("2017-12-31"))))
 
 
 def located_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parcel records that have both coordinates."""
     return located(Tables(spark, base_dir).properties)
 
 

@@ -73,31 +73,37 @@ def _props(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def with_split(df: DataFrame, keys, name: str = "split", **split) -> DataFrame:
+    """Add a reproducible train/validate/test ``split`` column hashed from ``keys``."""
     params = {**SPLIT_56_24_20, **split}
     return df.withColumn(name, split_column(keys, params["seed"], params["test_share"], params["validate_share"]))
 
 
 def county_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County name of every parcel record from its FIPS code."""
     return _props(spark, base_dir).select("id", "fips", county_label().alias("county"))
 
 
 def one_hot_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three 0/1 county indicator columns per parcel record."""
     ind = county_indicators()
     return _props(spark, base_dir).select("id", "fips", *[col.alias(name) for name, col in ind.items()])
 
 
 def derive_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age, tax rate, acreage, value densities and bed-bath ratio per parcel record."""
     feats = derived_features()
     return _props(spark, base_dir).select("id", *[col.alias(name) for name, col in feats.items()])
 
 
 def rescale_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parcel coordinates in degrees."""
     return _props(spark, base_dir).select(
         "id", micro_to_degrees(F.col("latitude")).alias("latitude"), micro_to_degrees(F.col("longitude")).alias("longitude")
     )
 
 
 def cast_integers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten count, area, code and year columns truncated to 64-bit integers."""
     return _props(spark, base_dir).select("id", *[truncate_to_long(F.col(c)).alias(c) for c in INTEGER_COLUMNS])
 
 
@@ -107,10 +113,12 @@ def _binned(df: DataFrame, column: str, edges) -> DataFrame:
 
 
 def bin_bedrooms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bedroom count in the right-closed bins (0, 3] and (3, 9]."""
     return _binned(_props(spark, base_dir), "bedroomcnt", BEDROOM_EDGES)
 
 
 def bin_year_built(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build year in right-closed twenty-year bins from 1940 to 2020."""
     return _binned(_props(spark, base_dir), "yearbuilt", YEAR_EDGES)
 
 
@@ -122,6 +130,7 @@ def land_use_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fill_heating_none(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heating description of every record, 'None' when the code is missing or unknown."""
     t = Tables(spark, base_dir)
     joined = t.properties.select("id", "heatingorsystemtypeid").join(t.heatingorsystemtype, "heatingorsystemtypeid", "left")
     return joined.select(
@@ -130,36 +139,43 @@ def fill_heating_none(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cap_bed_bath_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bed-bath ratio with +Infinity capped at the largest finite ratio."""
     ratio = derived_features()["bed_bath_ratio"]
     df = _props(spark, base_dir).select("id", ratio.alias("bed_bath_ratio"))
     return clean.cap_infinite(df, ["bed_bath_ratio"])
 
 
 def three_way_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reproducible 56/24/20 split of the parcel records by id."""
     return with_split(_props(spark, base_dir).select("id"), ["id"])
 
 
 def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fourteen numeric columns with gaps filled by train medians."""
     df = with_split(_props(spark, base_dir), ["id"]).select("id", "split", *MEDIAN_COLUMNS)
     return clean.impute_median(df, MEDIAN_COLUMNS)
 
 
 def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five coded columns with gaps filled by train modes (smallest value on ties)."""
     df = with_split(_props(spark, base_dir), ["id"]).select("id", "split", *MODE_COLUMNS)
     return clean.impute_mode(df, MODE_COLUMNS)
 
 
 def upper_outlier_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each assessed value lies above the 1.5-IQR upper fence."""
     df = _props(spark, base_dir).select("id", "taxvaluedollarcnt")
     out = outliers.upper_outlier_columns(df, ["taxvaluedollarcnt"], 1.5, suffix="__d")
     return out.select("id", "taxvaluedollarcnt", F.col("taxvaluedollarcnt__d").alias("outlier_distance"))
 
 
 def iqr_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records with no size or value column outside six-IQR fences."""
     return outliers.iqr_filter(_props(spark, base_dir), FENCED_COLUMNS, 6.0)
 
 
 def county_iqr_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records with no size or value column outside their county's six-IQR fences."""
     return outliers.grouped_iqr_filter(_props(spark, base_dir), FENCED_COLUMNS, ["fips"], 6.0)
 
 

@@ -39,10 +39,12 @@ def _props(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def numeric_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parcel records without their text columns."""
     return select_numeric(_props(spark, base_dir))
 
 
 def without_feature_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parcel records without the eight columns the derived features replace."""
     return drop_columns(_props(spark, base_dir), FEATURE_SOURCES)
 
 
@@ -57,6 +59,7 @@ def resent_sale_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def single_unit_rule():
+    """True for records that look like single dwellings; NULL meets no rule."""
     c = F.col
     return (
         c("propertylandusetypeid").isin(SINGLE_UNIT_LAND_USES)
@@ -74,6 +77,7 @@ def single_unit_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plausible_rule():
+    """True for records passing every plausibility rule; NULL fails."""
     c = F.col
     rules = [
         (c("bedroomcnt") > 0) & (c("bedroomcnt") <= 7),
@@ -90,10 +94,12 @@ def plausible_rule():
 
 
 def plausible_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records with plausible beds, baths, zip, lot, living area and tax rate."""
     return _props(spark, base_dir).filter(plausible_rule())
 
 
 def la_midcentury_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Los Angeles County records built after 1940 up to 1960."""
     c = F.col
     return _props(spark, base_dir).filter((c("fips") == 6037) & (c("yearbuilt") > 1940) & (c("yearbuilt") <= 1960))
 
@@ -106,27 +112,33 @@ def parcels_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_parcels(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` records in id order."""
     return _props(spark, base_dir).orderBy("id").limit(n)
 
 
 def top_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten commonest values of every parcel column, missing included."""
     return profile.top_values(_props(spark, base_dir))
 
 
 def table_info(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and the type and non-null count of every parcel column."""
     return profile.table_info(_props(spark, base_dir))
 
 
 def describe_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every numeric parcel column."""
     return profile.describe(_props(spark, base_dir), DESCRIBED_COLUMNS)
 
 
 def describe_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same summary per county code."""
     cols = [c for c in DESCRIBED_COLUMNS if c != "fips"]
     return profile.describe(_props(spark, base_dir), cols, by=["fips"])
 
 
 def value_quartiles_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles and IQR of assessed value per county code."""
     q = exact_quantiles(
         _props(spark, base_dir), "taxvaluedollarcnt", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["fips"]
     )
@@ -147,32 +159,39 @@ def land_use_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_zips_per_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct zip codes per county code, a missing zip counting once."""
     return profile.distinct_count(_props(spark, base_dir), ["fips"], "regionidzip", "n_zips")
 
 
 def county_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of every numeric parcel column per county code."""
     cols = [c for c in DESCRIBED_COLUMNS if c != "fips"]
     return profile.group_means(_props(spark, base_dir), ["fips"], cols)
 
 
 def nulls_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing count and fraction of every parcel column."""
     return profile.nulls_by_column(_props(spark, base_dir))
 
 
 def column_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Present count and percent (for columns with gaps) and missing count of every column."""
     return profile.column_completeness(_props(spark, base_dir))
 
 
 def row_null_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing cells of each parcel record."""
     df = _props(spark, base_dir)
     return df.select("id", profile.row_null_count(df).alias("n_missing"))
 
 
 def nulls_by_row(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many records miss exactly k columns, for each k."""
     return profile.nulls_by_row(_props(spark, base_dir))
 
 
 def sparse_column_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which parcel columns are at least half filled."""
     from tractwise.operators.clean import sparse_column_report
 
     return sparse_column_report(_props(spark, base_dir), 0.5)

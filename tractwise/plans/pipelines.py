@@ -106,6 +106,7 @@ def _with_split(df: DataFrame) -> DataFrame:
 
 
 def normalized_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot labelled, filled, in degrees and with derived features."""
     return normalize_records(snapshot(spark, base_dir))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
+    """The shared folder for stored tables: ``spark.checkpoint.dir``, else the warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
@@ -41,6 +42,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -51,6 +53,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Sorted full paths of the folders directly under ``path``."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []

@@ -8,6 +8,7 @@ from tractwise.sources.schemas import SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a table's Parquet file under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

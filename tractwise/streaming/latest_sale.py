@@ -55,6 +55,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sale files under ``source`` as a stream with the declared schema."""
     reader = spark.readStream.schema(PREDICTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -37,6 +37,7 @@ def start_monthly_sales_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
+    """Start the monthly totals stream; returns the ``StreamingQuery``."""
     totals = monthly_totals(read_sales_stream(spark, source, max_files_per_trigger))
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -66,6 +67,7 @@ def current_monthly_sales(spark: SparkSession, output: str) -> DataFrame:
 def run_monthly_sales_stream(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Process every sale file that has arrived, then return the current month table."""
     query = start_monthly_sales_stream(spark, source, output, checkpoint, max_files_per_trigger, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
