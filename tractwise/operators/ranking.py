@@ -24,13 +24,14 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id())
     ordered = ordered.checkpoint(eager=True)
-    counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
-    offsets = counts.select(
-        "__pid",
-        (F.sum("__cnt").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).fillna(0, subset=["__off"])
+    counts = sorted((r["__pid"], r["__cnt"]) for r in ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt")).collect())
+    offsets, running = [], 0
+    for pid, cnt in counts:
+        offsets.append((pid, running))
+        running += cnt
+    offset_table = spark.createDataFrame(offsets, "__pid int, __off long")
     local = ordered.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    joined = local.join(F.broadcast(offsets), "__pid")
+    joined = local.join(F.broadcast(offset_table), "__pid")
     position = (F.col("__off") + F.col("__local") - 1 + F.lit(start)).cast("long")
     return joined.withColumn(name, position).drop("__pid", "__local", "__off")
 
