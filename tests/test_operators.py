@@ -87,3 +87,12 @@ def test_grouped_histogram_zero_fills_every_group(spark):
     assert len(rows) == 4 * 3
     assert sum(r.n for r in rows) == 4
     assert {r.g for r in rows} == {"g1", "g2", "g3", None}
+
+
+def test_best_fit_prefers_no_empty_cluster():
+    from tractwise.operators.kmeans_batch import Fit, best_per_k
+
+    empty = Fit(3, 1, inertia=1.0, sizes=[5, 0, 5], converged=True)
+    full = Fit(3, 2, inertia=2.0, sizes=[4, 3, 3], converged=True)
+    better = Fit(3, 3, inertia=1.5, sizes=[4, 4, 2], converged=True)
+    assert best_per_k([empty, full, better])[3] is better
