@@ -96,3 +96,18 @@ def test_best_fit_prefers_no_empty_cluster():
     full = Fit(3, 2, inertia=2.0, sizes=[4, 3, 3], converged=True)
     better = Fit(3, 3, inertia=1.5, sizes=[4, 4, 2], converged=True)
     assert best_per_k([empty, full, better])[3] is better
+
+
+def test_per_split_caps_and_codes(spark):
+    from tractwise.operators.ranking import codes_per_group
+
+    inf = float("inf")
+    df = spark.createDataFrame(
+        [("train", 1.0, "b"), ("train", inf, "a"), ("test", 5.0, "c"), ("test", inf, "b"), ("test", None, None)],
+        "split string, r double, cat string",
+    )
+    capped = {(row.split, row.cat): row.r for row in cap_infinite(df, ["r"], by=["split"]).collect()}
+    assert capped[("train", "a")] == 1.0 and capped[("test", "b")] == 5.0 and capped[("test", None)] is None
+    coded = {(row.split, row.r): row.cat for row in codes_per_group(df, "cat", ["split"]).collect()}
+    assert coded[("train", 1.0)] == 1 and coded[("train", inf)] == 0
+    assert coded[("test", 5.0)] == 1 and coded[("test", inf)] == 0 and coded[("test", None)] == -1

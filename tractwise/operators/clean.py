@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tractwise.operators.columns import drop_columns, quoted
+from tractwise.operators.joins import broadcast_if_bounded, join_null_safe
 from tractwise.operators.profile import row_present_count
 from tractwise.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles, unpivot_numeric
 
@@ -168,13 +169,24 @@ def _finite(c: str) -> Column:
     return F.when((quoted(c) != F.lit(INF)) & (quoted(c) != F.lit(-INF)), quoted(c))
 
 
-def cap_infinite(df: DataFrame, columns: Sequence[str], fit_rows: DataFrame | None = None) -> DataFrame:
+def cap_infinite(
+    df: DataFrame, columns: Sequence[str], fit_rows: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Replace +Infinity by the largest finite value (over ``fit_rows``, default all rows).
 
     NULLs, finite values and -Infinity stay; with no finite value +Infinity stays.
-    The caps are one aggregate row, bounded by the number of columns.
+    With ``by`` each group (a split, say) gets its own cap. The caps are one
+    aggregate row (or one row per group, a bounded table joined back).
     """
     source = fit_rows if fit_rows is not None else df
+    if by:
+        caps = source.groupBy(*by).agg(*[F.max(_finite(c)).alias(f"__cap{i}") for i, c in enumerate(columns)])
+        joined = join_null_safe(df, broadcast_if_bounded(caps), list(by), "left")
+        capped = {
+            c: F.when((quoted(c) == F.lit(INF)) & F.col(f"__cap{i}").isNotNull(), F.col(f"__cap{i}")).otherwise(quoted(c))
+            for i, c in enumerate(columns)
+        }
+        return joined.withColumns(capped).select(*[quoted(c) for c in df.columns])
     row = source.agg(*[F.max(_finite(c)).alias(f"__cap{i}") for i, c in enumerate(columns)]).first()
     capped = {
         c: F.when(quoted(c) == F.lit(INF), F.lit(float(row[f"__cap{i}"]))).otherwise(quoted(c))

@@ -60,3 +60,24 @@ def declared_codes(column: Column, order: Sequence) -> Column:
     for i, level in enumerate(order):
         expr = (F.when if expr is None else expr.when)(column == F.lit(level), F.lit(i))
     return (expr.otherwise(F.lit(-1)) if expr is not None else F.lit(-1)).cast("int")
+
+
+def codes_per_group(df: DataFrame, column: str, by: Sequence[str], name: str | None = None) -> DataFrame:
+    """Replace ``column`` (or add ``name``) by its 0-based rank among the distinct values of its own group.
+
+    Meant for categorical columns: the ranking runs over the distinct
+    (group, value) pairs only. NULL gets -1.
+    """
+    name = name or column
+    levels = df.select(*by, column).filter(F.col(column).isNotNull()).distinct()
+    ranked = levels.withColumn("__code", (F.dense_rank().over(Window.partitionBy(*by).orderBy(column)) - 1).cast("int"))
+    ranked = ranked.withColumnRenamed(column, "__val")
+    cond = F.col(column) == F.col("__val")
+    for b in by:
+        ranked = ranked.withColumnRenamed(b, f"__by_{b}")
+        cond = cond & df[b].eqNullSafe(F.col(f"__by_{b}"))
+    joined = df.join(F.broadcast(ranked), cond, "left")
+    coded = F.coalesce(F.col("__code"), F.lit(-1)).cast("int")
+    if name == column:
+        return joined.select(*[coded.alias(c) if c == column else df[c] for c in df.columns])
+    return joined.select(*[df[c] for c in df.columns], coded.alias(name))

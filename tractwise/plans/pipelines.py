@@ -19,7 +19,7 @@ from tractwise.operators import clean, scale, segment
 from tractwise.operators.columns import drop_columns
 from tractwise.operators.features import county_indicators, county_label, derived_features, micro_to_degrees
 from tractwise.operators.joins import broadcast_if_bounded
-from tractwise.operators.ranking import dense_codes, encode_column
+from tractwise.operators.ranking import codes_per_group, dense_codes, encode_column
 from tractwise.plans.extract import snapshot
 from tractwise.plans.features import MEDIAN_COLUMNS, MODE_COLUMNS
 from tractwise.plans.parcels import FEATURE_SOURCES
@@ -144,14 +144,25 @@ def modeling_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(*KEYS, "split", *features, TARGET)
 
 
-def model_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All-numeric features: categories coded from train, infinite ratios capped, min-max scaled from train."""
+def model_matrix(spark: SparkSession, base_dir: str, per_split: bool = False) -> DataFrame:
+    """All-numeric features: categories coded from train, infinite ratios capped, min-max scaled from train.
+
+    With ``per_split`` the category codes and the infinity cap are worked out
+    within each split instead (so splits can disagree); scaling stays fitted
+    on train.
+    """
     df = _checkpointed(modeling_dataset(spark, base_dir))
     train = df.filter(F.col("split") == "train")
     for c in _present(df, CATEGORY_COLUMNS):
-        df = encode_column(df, c, broadcast_if_bounded(dense_codes(train, c)))
+        if per_split:
+            df = codes_per_group(df, c, ["split"])
+        else:
+            df = encode_column(df, c, broadcast_if_bounded(dense_codes(train, c)))
     if "bed_bath_ratio" in df.columns:
-        df = clean.cap_infinite(df, ["bed_bath_ratio"], fit_rows=df.filter(F.col("split") == "train"))
+        if per_split:
+            df = clean.cap_infinite(df, ["bed_bath_ratio"], by=["split"])
+        else:
+            df = clean.cap_infinite(df, ["bed_bath_ratio"], fit_rows=df.filter(F.col("split") == "train"))
     features = [c for c in df.columns if c not in (*KEYS, "split", TARGET)]
     scaled = scale.min_max_scale(df, features)
     return scaled.select(*KEYS, "split", *[F.col(c).cast("double").alias(c) for c in features])
