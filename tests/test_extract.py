@@ -72,6 +72,7 @@ def test_drop_unknown_column_is_error(spark, sf0001):
 def test_latest_per_key_keeps_ties_and_skips_nulls(spark):
     from tractwise.operators.relational import latest_per_key
 
+    # Sale rows made up for the test: a tie on the latest date, a NULL date and a NULL key.
     df = spark.createDataFrame(
         [(1, 1, "2017-01-01"), (2, 1, "2017-01-01"), (3, 1, "2016-01-01"), (4, 2, None), (5, None, "2017-05-05")],
         "id long, k long, d string",
