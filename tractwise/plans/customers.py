@@ -144,15 +144,26 @@ def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment.cluster_profile(customer_segments(spark, base_dir), "cluster", PROFILE_COLUMNS)
 
 
-def scaling_comparison(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
-    """Profiles of the clusters found on standardised and on raw features, side by side."""
+def scaling_comparison(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42, restarts: int = 10) -> DataFrame:
+    """Profiles of the clusters found on standardised and on raw features, side by side.
+
+    Both variants' restarts are fitted together, sharing every pass over the rows.
+    """
+    from tractwise.operators.kmeans_batch import fit_many
+
     points = _train_points(spark, base_dir)
-    scaled, _ = _segmented(points, SEGMENT_FEATURES, k, "z_age")
-    raw, _ = _segmented(points, RAW_FEATURES, k, "age")
-    parts = [
-        segment.cluster_profile(frame, "cluster", PROFILE_COLUMNS).withColumn("variant", F.lit(name))
-        for name, frame in (("scaled", scaled), ("raw", raw))
-    ]
+    columns = list(dict.fromkeys(SEGMENT_FEATURES + RAW_FEATURES))
+    cached = points.withColumns({f: F.col(f).cast("double") for f in columns}).persist(StorageLevel.MEMORY_AND_DISK)
+    variants = {"scaled": (SEGMENT_FEATURES, "z_age"), "raw": (RAW_FEATURES, "age")}
+    configs = [(k, seed + r, feats) for feats, _ in variants.values() for r in range(restarts)]
+    fits = fit_many(cached, columns, configs)
+    parts = []
+    for v, (name, (feats, order_feature)) in enumerate(variants.items()):
+        own = fits[v * restarts:(v + 1) * restarts]
+        best = segment.best_per_k(own)[k]
+        clustering = segment.relabel_by(segment.Clustering(k, list(feats), best.centers, best.inertia, best.sizes), order_feature)
+        labelled = cached.withColumn("cluster", clustering.assign())
+        parts.append(segment.cluster_profile(labelled, "cluster", PROFILE_COLUMNS).withColumn("variant", F.lit(name)))
     both = parts[0].unionByName(parts[1])
     return both.select("variant", "cluster", "size", *PROFILE_COLUMNS)
 
