@@ -80,3 +80,21 @@ def test_monthly_stream_counts_late_rows_and_copies_once(spark):
         return sorted((r[0], r[1], round(r[2], 12)) for r in rs)
 
     assert norm(got.collect()) == norm(expected.collect())
+
+
+def test_monthly_stream_with_bounded_dedup_state(spark):
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _write_batches(spark, f"{run}/source", BATCHES)
+    got = run_monthly_sales_stream(
+        spark, f"{run}/source/*", f"{run}/out", f"{run}/ck", max_files_per_trigger=1, dedup_horizon="1 day"
+    )
+    rows = {r[0]: r for b in BATCHES for r in b}.values()
+    df = spark.createDataFrame(list(rows), PREDICTIONS)
+    expected = df.groupBy(F.trunc("transactiondate", "month").cast("date").alias("month")).agg(
+        F.count("*").alias("n_sales"), F.avg("logerror").alias("mean_logerror")
+    )
+
+    def norm(rs):
+        return sorted((r[0], r[1], round(r[2], 12)) for r in rs)
+
+    assert norm(got.collect()) == norm(expected.collect())
