@@ -64,15 +64,20 @@ def two_sample_t_test(df: DataFrame, value: str, group: Column, level1, level2,
     )
 
 
+def _between_groups() -> Column:
+    """Aggregate over a per-group table: sum of n (m - grand mean)^2, as sum n m^2 - (sum n m)^2 / N."""
+    n = F.col("__n").cast("double")
+    nm = n * F.col("__m")
+    return F.sum(nm * F.col("__m")) - F.sum(nm) * F.sum(nm) / F.sum(n)
+
+
 def _anova_from_groups(groups: DataFrame) -> DataFrame:
     """``k, n, f, df1, df2, p_value`` from a small table of per-group ``__n, __m, __v``."""
     g = groups.filter(F.col("__n") > 0)
-    total = Window.partitionBy()
-    with_grand = g.withColumn("__gm", F.sum(F.col("__n") * F.col("__m")).over(total) / F.sum("__n").over(total))
-    row = with_grand.agg(
+    row = g.agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("__n").alias("n"),
-        F.sum(F.col("__n") * (F.col("__m") - F.col("__gm")) * (F.col("__m") - F.col("__gm"))).alias("__between"),
+        _between_groups().alias("__between"),
         F.sum((F.col("__n") - 1) * F.coalesce(F.col("__v"), F.lit(0.0))).alias("__within"),
     )
     k = F.col("k")
@@ -133,18 +138,16 @@ def _two_group_table(df: DataFrame, value: str, group: str, level1, level2) -> D
 
 def _levene_row(groups: DataFrame, group: str, level1, level2) -> DataFrame:
     """One row: both groups' value moments and the Levene statistic, from the two-row group table."""
-    total = Window.partitionBy()
-    g = groups.withColumn("__gm", F.sum(F.col("__n") * F.col("__m")).over(total) / F.sum("__n").over(total))
     is1 = F.col(group) == F.lit(level1)
     is2 = F.col(group) == F.lit(level2)
-    row = g.agg(
+    row = groups.agg(
         F.coalesce(F.max(F.when(is1, F.col("__n"))), F.lit(0)).alias("n1"),
         F.coalesce(F.max(F.when(is2, F.col("__n"))), F.lit(0)).alias("n2"),
         F.max(F.when(is1, F.col("__mx"))).alias("mean1"),
         F.max(F.when(is2, F.col("__mx"))).alias("mean2"),
         F.max(F.when(is1, F.col("__vx"))).alias("var1"),
         F.max(F.when(is2, F.col("__vx"))).alias("var2"),
-        F.sum(F.col("__n") * (F.col("__m") - F.col("__gm")) * (F.col("__m") - F.col("__gm"))).alias("__between"),
+        _between_groups().alias("__between"),
         F.sum((F.col("__n") - 1) * F.coalesce(F.col("__v"), F.lit(0.0))).alias("__within"),
     )
     ok = (F.col("n1") >= 2) & (F.col("n2") >= 2) & (F.col("__within") > 0)
