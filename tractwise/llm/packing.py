@@ -8,41 +8,46 @@ among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tractwise.llm.byte_bpe import SpecialStrings, chunks, read_tokenizer_file
+from tractwise.llm.byte_bpe import PIECE_PATTERN, ChunkMemory, SpecialStrings, byte_letters, chunks, read_tokenizer_file
 from tractwise.sources.stored import stored_table
 from tractwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-MEMORY = 400_000
+MEMORY = 300_000
 
 
-class ChunkEncoder(dict):
-    """Token ids of chunks of text as little-endian 32-bit numbers; remembers up to ``MEMORY`` chunks."""
+class ChunkEncoder:
+    """Token ids of texts as little-endian 32-bit numbers, equal to those of the tokenizer file's own library.
+
+    The file's vocabulary must list merged tokens in the order of their merges, as byte-level
+    vocabularies do: an id is then a merge rank too.
+    """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        model = json.loads(tokenizer_json)["model"]
+        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        merged = [model["vocab"][m.replace(" ", "", 1) if isinstance(m, str) else "".join(m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary is not in merge order")
         self._special = SpecialStrings(tokenizer_json)
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in model["vocab"].items() if t not in self._special.ids}
+        self._encoding = tiktoken.Encoding("corpus", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._known = ChunkMemory(lambda chunk: self._encoded(" " + chunk), MEMORY)
 
     def _encoded(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
-        self[chunk] = ids = self._encoded(" " + chunk)
-        return ids
+        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
@@ -53,7 +58,7 @@ class ChunkEncoder(dict):
             elif part:
                 first, *rest = chunks(part)
                 found.append(self._encoded(first))
-                found.extend(map(self.__getitem__, rest))
+                found.extend(map(self._known.__getitem__, rest))
         return b"".join(found)
 
 

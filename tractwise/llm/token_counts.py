@@ -3,7 +3,7 @@
 Each word starts as one symbol per byte. A heap holds the ranks of all adjacent pairs that the
 tokenizer may merge, a doubly linked list holds the symbols; the lowest-ranked pair merges first.
 A word's count is its number of bytes less its merges. Words repeat, so each worker remembers
-the counts of up to ``MEMORY`` chunks and forgets them all when it has more.
+the counts of the chunks it met last (see ``ChunkMemory``).
 """
 
 from __future__ import annotations
@@ -18,34 +18,24 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.llm.byte_bpe import SpecialStrings, chunks, read_tokenizer_file
+from tractwise.llm.byte_bpe import PIECE_PATTERN, ChunkMemory, SpecialStrings, byte_letters, chunks, read_tokenizer_file
 from tractwise.sources.tables import read_table
 
 MEMORY = 400_000
 TOKEN_LIMIT = 1024
 
-_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
+_PIECES = regex.compile(PIECE_PATTERN)
 
 
-def _byte_letters() -> list[str]:
-    """The letter that stands for each byte in tokenizer files: itself if printable, else one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
-class MergeCounter(dict):
+class MergeCounter:
     """Number of tokens per chunk of text; chunks not seen before are merged on first use."""
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         merges = json.loads(tokenizer_json)["model"]["merges"]
         self._ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(merges)}
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._special = SpecialStrings(tokenizer_json)
+        self._known = ChunkMemory(lambda chunk: self._pieces(" " + chunk), MEMORY)
 
     def merged(self, piece: str) -> int:
         """Tokens of one piece of the split pattern."""
@@ -75,12 +65,6 @@ class MergeCounter(dict):
     def _pieces(self, text: str) -> int:
         return sum(map(self.merged, _PIECES.findall(text)))
 
-    def __missing__(self, chunk: str) -> int:
-        if len(self) >= MEMORY:
-            self.clear()
-        self[chunk] = count = self._pieces(" " + chunk)
-        return count
-
     def count(self, text: str | None) -> int:
         """Tokens of a whole text; 0 for a null or empty one."""
         total = 0
@@ -89,7 +73,7 @@ class MergeCounter(dict):
                 total += 1
             elif part:
                 first, *rest = chunks(part)
-                total += self._pieces(first) + sum(map(self.__getitem__, rest))
+                total += self._pieces(first) + sum(map(self._known.__getitem__, rest))
         return total
 
 
