@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tractwise.llm.packing import ChunkEncoder, assign_sequences, plan_slots, token_pieces
+from tractwise.llm.packing import assign_sequences, plan_slots, text_encoder, token_ids, token_pieces
 from tractwise.llm.token_counts import MergeCounter, token_counts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -38,11 +38,11 @@ def random_texts(n=400, seed=1):
 def test_counts_and_ids_equal_the_tokenizer_library(tokenizer):
     with open(PATH, encoding="utf-8") as f:
         model = f.read()
-    counter, encoder = MergeCounter(model), ChunkEncoder(model)
+    counter, encoder = MergeCounter(model), text_encoder(model)
     for text in [*TEXTS, *random_texts()]:
         ids = expected(tokenizer, text)
         assert counter.count(text) == len(ids), repr(text)
-        assert np.frombuffer(encoder.encode(text or ""), dtype="<u4").tolist() == ids, repr(text)
+        assert token_ids(encoder, text or "").tolist() == ids, repr(text)
 
 
 def test_token_counts_of_odd_rows(spark, tokenizer):

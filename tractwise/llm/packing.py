@@ -19,52 +19,34 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractwise.llm.byte_bpe import PIECE_PATTERN, ChunkMemory, SpecialStrings, byte_letters, chunks, read_tokenizer_file
+from tractwise.llm.byte_bpe import PIECE_PATTERN, SpecialStrings, byte_letters, read_tokenizer_file
 from tractwise.sources.stored import stored_table
 from tractwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-MEMORY = 300_000
 
 
-class ChunkEncoder:
-    """Token ids of texts as little-endian 32-bit numbers, equal to those of the tokenizer file's own library.
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """An encoder that gives the ids of the tokenizer file, special strings inside texts included.
 
     The file's vocabulary must list merged tokens in the order of their merges, as byte-level
-    vocabularies do: an id is then a merge rank too.
+    vocabularies do: an id is then a merge rank too. Each worker process builds one.
     """
-
-    def __init__(self, tokenizer_json: str):
-        model = json.loads(tokenizer_json)["model"]
-        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
-        merged = [model["vocab"][m.replace(" ", "", 1) if isinstance(m, str) else "".join(m)] for m in model["merges"]]
-        if merged != sorted(merged):
-            raise ValueError("the vocabulary is not in merge order")
-        self._special = SpecialStrings(tokenizer_json)
-        ranks = {bytes(byte_of[c] for c in t): i for t, i in model["vocab"].items() if t not in self._special.ids}
-        self._encoding = tiktoken.Encoding("corpus", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._known = ChunkMemory(lambda chunk: self._encoded(" " + chunk), MEMORY)
-
-    def _encoded(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        found = []
-        for i, part in enumerate(self._special.parts(text)):
-            if i % 2:
-                found.append(np.array([self._special.ids[part]], dtype="<u4").tobytes())
-            elif part:
-                first, *rest = chunks(part)
-                found.append(self._encoded(first))
-                found.extend(map(self._known.__getitem__, rest))
-        return b"".join(found)
+    model = json.loads(tokenizer_json)["model"]
+    merged = [model["vocab"][m.replace(" ", "", 1) if isinstance(m, str) else "".join(m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary is not in merge order")
+    byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+    special = SpecialStrings(tokenizer_json).ids
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("corpus", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(tokenizer_json: str) -> ChunkEncoder:
-    return ChunkEncoder(tokenizer_json)
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The unsigned 32-bit token ids of a whole text."""
+    return encoder.encode_to_numpy(text, allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -78,11 +60,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches):
-        encoder = _worker_encoder(model.value)
+        encoder = text_encoder(model.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = token_ids(encoder, text.as_py() or "").astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 first = (n - 1) % size + 1
                 for piece, stop in enumerate(range(first, n + 1, size)):
