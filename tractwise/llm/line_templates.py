@@ -20,37 +20,44 @@ FIXED_WORDS = 5
 FIXED_SHARE = 0.7
 MIN_DOCUMENTS = 2
 
-_VARIABLE = "<*>"
-
-
-def _lines(docs: DataFrame, *more: str) -> DataFrame:
-    """Each line with its place, leaf and variant: the hash of its words, those with digits masked."""
-    line = F.trim(F.regexp_replace("line", r"\s+", " "))
-    masked = F.regexp_replace(line, r"\S*\d\S*", _VARIABLE)
-    count = lambda part: (F.length("masked") - F.length(F.replace("masked", F.lit(part), F.lit("")))) / len(part)
-    fixed = F.col("n_words") - count(_VARIABLE)
+_NUMBER = "0"
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each line that may count, with its place, words, leaf and variant; every number in it reads 0."""
+    masked = F.regexp_replace(F.replace("text", F.lit("  "), F.lit(" ")), r"\d+", _NUMBER)
+    numbers = lambda line: F.when(F.contains(line, F.lit(_NUMBER)), F.regexp_count(line, F.lit(_NUMBER))).otherwise(0)
+    parsed = F.transform(
+        F.split(masked, "\n", -1),
+        lambda line: F.struct(
+            F.trim(line).alias("masked"), F.size(F.split(F.trim(line), " ")).alias("n_words"), numbers(line).alias("numbers")
+        ),
+    )
+    fixed = F.col("line.n_words") - F.col("line.numbers")
     return (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-        .withColumn("masked", masked)
-        .withColumn("n_words", (count(" ") + 1).cast("int"))
-        .where((F.col("masked") != "") & (fixed >= FIXED_WORDS) & (fixed >= FIXED_SHARE * F.col("n_words")))
+        docs.select("doc_id", F.posexplode(parsed).alias("line_no", "line"))
+        .where((fixed >= FIXED_WORDS) & (fixed >= FIXED_SHARE * F.col("line.n_words")))
         .select(
-            "doc_id", "line_no", "n_words", *more,
-            F.xxhash64("n_words", F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"),
-            F.xxhash64("masked").alias("variant"),
+            "doc_id", "line_no", "line.n_words", "line.masked",
+            F.xxhash64("line.n_words", F.substring_index("line.masked", " ", LEADING_WORDS)).alias("leaf"),
+            F.xxhash64("line.masked").alias("variant"),
         )
     )
 
 
 def _templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """(leaf, variant, template) of every variant in leaves that hold more than one."""
-    mixed = lines.groupBy("leaf").agg(F.min("variant").alias("a"), F.max("variant").alias("b")).where("a <> b")
-    shared = stored_table(mixed.select("leaf"), "line_leaves")
-    variants = _lines(docs, "masked").join(shared, "leaf", "left_semi").dropDuplicates(["leaf", "variant"])
+    place = F.min(F.struct("doc_id", "line_no")).alias("at")
+    variants = stored_table(lines.groupBy("leaf", "variant").agg(place), "line_variants")
+    mixed = variants.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf")
+    wanted = stored_table(variants.join(mixed, "leaf").select("at.doc_id", "at.line_no"), "lines_to_compare")
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    variants = _lines(texts).join(wanted, ["doc_id", "line_no"], "left_semi")
+    variants = variants.dropDuplicates(["leaf", "variant"])
     words = variants.select("leaf", "variant", "n_words", F.posexplode(F.split("masked", " ")).alias("place", "word"))
     words = stored_table(
         words.select("leaf", "variant", "n_words", "place", F.xxhash64("leaf", "place", "word").alias("word"),
-                     (F.col("word") == _VARIABLE).alias("variable")),
+                     F.contains("word", F.lit(_NUMBER)).alias("variable")),
         "line_words",
     )
     repeated = words.groupBy("word").agg(F.min("variant").alias("a"), F.max("variant").alias("b")).where("a <> b")
@@ -65,7 +72,7 @@ def _templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_nos) of the lines to drop: all but the first of each template in several documents."""
-    lines = stored_table(_lines(docs), "lines")
+    lines = stored_table(_lines(docs).select("doc_id", "line_no", "leaf", "variant"), "lines")
     found = lines.join(_templates(docs, lines), ["leaf", "variant"], "left").select(
         "doc_id", "line_no", F.coalesce("template", "variant").alias("template")
     )
@@ -84,8 +91,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
 
 def _kept(text: Column, dropped: Column) -> Column:
-    gone = F.map_from_entries(F.transform(dropped, lambda n: F.struct(n, F.lit(True))))
-    return F.array_join(F.filter(F.split(text, "\n", -1), lambda _, n: ~F.map_contains_key(gone, n)), "\n")
+    return F.array_join(F.filter(F.split(text, "\n", -1), lambda _, n: ~F.array_contains(dropped, n)), "\n")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
