@@ -81,3 +81,9 @@ def latest_complete_version(spark: SparkSession, table: str, root: str | None =
         if is_complete(spark, path):
             return path
     return None
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote themselves in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.sources.storage import latest_complete_version, new_version_path
+from tractwise.sources.storage import latest_complete_version, new_version_path, remove_folder
 
 
 def write_table(df: DataFrame, table: str, root: str | None = None) -> str:
@@ -26,6 +26,24 @@ def stored_table(df: DataFrame, table: str, root: str | None = None) -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
+class ScratchTables:
+    """Tables that a job stores on its way to a result; ``clear`` removes these and nothing else."""
+
+    def __init__(self) -> None:
+        self._written: list[tuple[SparkSession, str]] = []
+
+    def store(self, df: DataFrame, table: str) -> DataFrame:
+        """Write ``df`` and return it as read back from storage."""
+        path = write_table(df, table)
+        self._written.append((df.sparkSession, path))
+        return df.sparkSession.read.parquet(path)
+
+    def clear(self) -> None:
+        """Remove the tables; call it once nothing that is still to run reads them."""
+        while self._written:
+            remove_folder(*self._written.pop())
+
+
 def source_fingerprint(*parts: str) -> str:
     """A short, stable name for the inputs an extract was built from."""
     return hashlib.sha256("\x1f".join(parts).encode()).hexdigest()[:16]
