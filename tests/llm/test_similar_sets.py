@@ -5,6 +5,7 @@ import pytest
 
 from tractwise.llm import similar_sets as ss
 from tractwise.llm.components import connected_components
+from tractwise.sources.stored import ScratchTables
 
 SCHEMA = "doc_id long, text string, set_id string, key string"
 
@@ -71,5 +72,5 @@ def test_pairs_are_enumerated_where_lists_are_long():
 
 def test_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 90), (95, 90)]
-    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    got = connected_components(spark.createDataFrame(edges, "a long, b long"), ScratchTables()).collect()
     assert {r["node"]: r["component"] for r in got} == {i: 0 for i in range(41)} | {100: 90, 95: 90, 90: 90}

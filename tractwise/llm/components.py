@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.sources.stored import stored_table
+from tractwise.sources.stored import ScratchTables
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
 
     Labels pass along edges and each node also takes over the label of its label, so that chains
-    shorten quickly. Every pass is a stored table; the loop ends when no label changes.
+    shorten quickly. Every pass is stored in ``scratch``; the loop ends when no label changes.
     """
-    both = stored_table(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "graph_edges")
-    labels = stored_table(
+    both = scratch.store(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "graph_edges")
+    labels = scratch.store(
         both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component")),
         "graph_labels",
     )
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         jump = labels.select(F.col("node").alias("lower"), F.col("component").alias("jumped"))
         moved = next_labels.join(jump, "lower").select("node", F.col("component").alias("old"), F.least("lower", "jumped").alias("component"))
-        moved = stored_table(moved, "graph_labels")
+        moved = scratch.store(moved, "graph_labels")
         changed = bool(moved.where("old <> component").take(1))
         labels = moved.select("node", "component")
     return labels

@@ -113,7 +113,8 @@ def signature_rules() -> dict[str, list[tuple[str, float, str]]]:
 
 def _phrase_pattern(phrase: str) -> str:
     """The words of a phrase one after another, whatever stands between them; case-blind for A-Z."""
-    return rf"(?i)(?<!{_WORD_CHARS}){_BETWEEN.join(phrase.split())}(?!{_WORD_CHARS})"
+    first, *rest = phrase.split()
+    return rf"(?i){first}(?<!{_WORD_CHARS}{first})" + "".join(_BETWEEN + word for word in rest) + f"(?!{_WORD_CHARS})"
 
 
 def _words(text: Column) -> Column:
@@ -155,36 +156,36 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataF
     1 for an explicit identifier. No phrase may start anew within itself. Null and empty texts
     have no words and no labels; repeated rows each give a row; other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    read = docs.select("doc_id", text.alias("text"), _words(text).alias("n_words"))
+    read = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     none = F.lit(None).cast("long")
-    found = {}
+    parts = [_words(F.col("text")).alias("n_words")]
     for n, phrase in enumerate(phrases):
         pattern = _phrase_pattern(phrase)
         around = F.split("text", pattern, -1)
-        size = F.size(around).cast("long") - 1
-        last = F.col("n_words") - _words(F.element_at(around, -1)) - len(phrase.split())
-        hit = F.struct(size.alias("n"), _words(around[0]).alias("first"), last.alias("last"))
-        missing = F.struct(F.lit(0).cast("long").alias("n"), none.alias("first"), none.alias("last"))
-        found[f"_phrase{n}"] = F.when(F.rlike("text", F.lit(pattern)), hit).otherwise(missing)
-    each = [F.col(c) for c in found]
+        found = (F.size(around).cast("long") - 1, _words(around[0]), _words(F.element_at(around, -1)))
+        hit, missing = (
+            F.struct(*(v.alias(k) for k, v in zip(("n", "before", "after"), values)))
+            for values in (found, (F.lit(0).cast("long"), none, none))
+        )
+        parts.append(F.when(F.rlike("text", F.lit(pattern)), hit).otherwise(missing).alias(f"phrase{n}"))
     notice = F.rlike("text", F.lit(r"(?i)licen[sc]e|released|distributed|published|available|under|subject|https?:"))
     nothing = F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
-    base = F.filter(F.array(*(F.when(c["n"] > 0, F.lit(v)) for c, v in zip(each, phrases.values()))), lambda v: v.isNotNull())
+    parts.append(F.when(notice, _signatures(F.col("text"))).otherwise(nothing).alias("signed"))
+    # explode() of the one struct keeps the optimiser from repeating the scans wherever a field is used
+    scanned = read.select("doc_id", F.explode(F.array(F.struct(*parts))).alias("s")).select("doc_id", "s.*")
+
+    each = [(F.col(f"phrase{n}"), phrase, label) for n, (phrase, label) in enumerate(phrases.items())]
+    base = F.filter(F.array(*(F.when(c["n"] > 0, F.lit(label)) for c, _, label in each)), lambda v: v.isNotNull())
     joined = lambda labels: F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
-    return (
-        read.withColumns(found | {"_signed": F.when(notice, _signatures(F.col("text"))).otherwise(nothing)})
-        .withColumn("_base", base)
-        .select(
-            "doc_id",
-            "n_words",
-            reduce(Column.__add__, (c["n"] for c in each)).alias("n_base"),
-            F.array_min(F.array(*(c["first"] for c in each))).alias("first_word"),
-            F.array_max(F.array(*(c["last"] for c in each))).alias("last_word"),
-            joined(F.col("_base")).alias("base_labels"),
-            joined(F.concat("_base", "_signed.labels")).alias("labels"),
-            F.greatest("_signed.score", F.when(F.size("_base") > 0, PHRASE_SCORE).otherwise(0.0)).alias("score"),
-        )
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        reduce(Column.__add__, (c["n"] for c, _, _ in each)).alias("n_base"),
+        F.array_min(F.array(*(c["before"] for c, _, _ in each))).alias("first_word"),
+        F.array_max(F.array(*(F.col("n_words") - c["after"] - len(phrase.split()) for c, phrase, _ in each))).alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.concat(base, "signed.labels")).alias("labels"),
+        F.greatest("signed.score", F.when(F.size(base) > 0, PHRASE_SCORE).otherwise(0.0)).alias("score"),
     )
 
 

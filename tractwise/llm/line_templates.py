@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.sources.stored import stored_table
+from tractwise.sources.stored import ScratchTables, stored_table
 from tractwise.sources.tables import read_table
 
 LEADING_WORDS = 3
@@ -45,17 +45,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _templates(docs: DataFrame, lines: DataFrame, scratch: ScratchTables) -> DataFrame:
     """(leaf, variant, template) of every variant in leaves that hold more than one."""
     place = F.min(F.struct("doc_id", "line_no")).alias("at")
-    variants = stored_table(lines.groupBy("leaf", "variant").agg(place), "line_variants")
+    variants = scratch.store(lines.groupBy("leaf", "variant").agg(place), "line_variants")
     mixed = variants.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf")
-    wanted = stored_table(variants.join(mixed, "leaf").select("at.doc_id", "at.line_no"), "lines_to_compare")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = scratch.store(variants.join(mixed, "leaf").select("at.doc_id", "at.line_no"), "lines_to_compare")
+    texts = docs.join(wanted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     variants = _lines(texts).join(wanted, ["doc_id", "line_no"], "left_semi")
     variants = variants.dropDuplicates(["leaf", "variant"])
     words = variants.select("leaf", "variant", "n_words", F.posexplode(F.split("masked", " ")).alias("place", "word"))
-    words = stored_table(
+    words = scratch.store(
         words.select("leaf", "variant", "n_words", "place", F.xxhash64("leaf", "place", "word").alias("word"),
                      F.contains("word", F.lit(_NUMBER)).alias("variable")),
         "line_words",
@@ -71,12 +71,13 @@ def _templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_nos) of the lines to drop: all but the first of each template in several documents."""
-    lines = stored_table(_lines(docs).select("doc_id", "line_no", "leaf", "variant"), "lines")
-    found = lines.join(_templates(docs, lines), ["leaf", "variant"], "left").select(
+    """Stored (doc_id, line_nos) of the lines to drop: all but the first of each template in several documents."""
+    scratch = ScratchTables()
+    lines = scratch.store(_lines(docs).select("doc_id", "line_no", "leaf", "variant"), "lines")
+    found = lines.join(_templates(docs, lines, scratch), ["leaf", "variant"], "left").select(
         "doc_id", "line_no", F.coalesce("template", "variant").alias("template")
     )
-    found = stored_table(found, "line_templates")
+    found = scratch.store(found, "line_templates")
     first = F.min(F.struct("doc_id", "line_no"))
     per_document = found.groupBy("template", "doc_id").agg(F.min("line_no").alias("line_no"))
     recurring = (
@@ -86,8 +87,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .select("template", F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"))
     )
     other = (F.col("doc_id") != F.col("first_doc")) | (F.col("line_no") != F.col("first_line"))
-    dropped = found.join(stored_table(recurring, "recurring_templates"), "template").where(other)
-    return dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    dropped = found.join(scratch.store(recurring, "recurring_templates"), "template").where(other)
+    dropped = stored_table(dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos")), "dropped_lines")
+    scratch.clear()
+    return dropped
 
 
 def _kept(text: Column, dropped: Column) -> Column:
@@ -103,7 +106,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     that of the smallest doc_id. A column called dropped_lines is replaced.
     """
     kept = [c for c in docs.columns if c != "dropped_lines"]
-    gone = stored_table(recurring_lines(docs), "dropped_lines").select("doc_id", F.col("line_nos").alias("_gone"))
+    gone = recurring_lines(docs).select("doc_id", F.col("line_nos").alias("_gone")).hint("merge")
     joined = docs.select(*kept).join(gone, "doc_id", "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_kept(F.col("text"), F.col("_gone")))
     counted = F.coalesce(F.when(F.col("_gone").isNotNull(), F.size("_gone")), F.lit(0)).cast("long")

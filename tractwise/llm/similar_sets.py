@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tractwise.llm.components import connected_components
 from tractwise.llm.word_hash import run_hashes, word_hashes
-from tractwise.sources.stored import stored_table
+from tractwise.sources.stored import ScratchTables, stored_table
 from tractwise.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -43,13 +43,13 @@ def _parity(elements: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def shingle_profiles(docs: DataFrame) -> DataFrame:
+def shingle_profiles(docs: DataFrame, scratch: ScratchTables) -> DataFrame:
     """Stored rows of two kinds: one per document, and blocks of counters of each task's elements."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "n_shingles", "set_id", "parity", "block", "counts"]
 
     def profile(batches):
-        counters = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        counters = np.zeros(1 << COUNTER_BITS, dtype=np.int32)
         id_arrow = None
         for batch in batches:
             id_arrow = batch.schema.field("doc_id").type
@@ -70,7 +70,7 @@ def shingle_profiles(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(n), pa.int32()), pa.array(blocks, pa.binary())], names)
 
     schema = f"doc_id {id_type}, n_shingles long, set_id long, parity array<long>, block int, counts binary"
-    return stored_table(docs.select("doc_id", "text").mapInArrow(profile, schema), "shingle_profiles")
+    return scratch.store(docs.select("doc_id", "text").mapInArrow(profile, schema), "shingle_profiles")
 
 
 def element_counts(profiles: DataFrame) -> np.ndarray:
@@ -80,7 +80,7 @@ def element_counts(profiles: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for frame in frames:
             for block, counts in zip(frame["block"], frame["counts"]):
-                own = np.frombuffer(counts, dtype=np.int64)
+                own = np.frombuffer(counts, dtype=np.int32).astype(np.int64)
                 totals[block] = totals[block] + own if block in totals else own
         for block, counts in totals.items():
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["block", "counts"]).to_pandas()
@@ -164,18 +164,19 @@ def _may_be_similar(a: str, b: str) -> Column:
     return (100 + PERCENT) * least <= (100 - PERCENT) * n
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, scratch: ScratchTables) -> DataFrame:
     """The pairs (a, b) of a stored table whose sets are similar, by their elements in full."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
-    wanted = stored_table(wanted.select("set_id", "doc_id"), "sets_to_compare")
+    wanted = scratch.store(wanted.select("set_id", "doc_id"), "sets_to_compare")
 
     def elements(batches):
         for batch in batches:
             data = [run_hashes(word_hashes(t.as_py()), SHINGLE_WORDS).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(data, pa.binary())], ["set_id", "elements"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-    held = stored_table(texts.mapInArrow(elements, "set_id long, elements binary").dropDuplicates(["set_id"]), "set_elements")
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select("set_id", "text")
+    elements_only = ScratchTables()
+    held = elements_only.store(texts.mapInArrow(elements, "set_id long, elements binary").dropDuplicates(["set_id"]), "set_elements")
 
     def compare(batches):
         for batch in batches:
@@ -187,7 +188,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left, right = (held.select(F.col("set_id").alias(k), F.col("elements").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    return stored_table(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "similar_sets")
+    pairs = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+    found = scratch.store(pairs.mapInArrow(compare, "a long, b long"), "similar_sets")
+    elements_only.clear()
+    return found
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -198,19 +202,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     doc_id that can be reached over pairs of at least 80 per cent similarity. ``doc_id`` is never
     null; repeated rows each give a row; other columns are ignored.
     """
-    profiles = shingle_profiles(docs)
+    scratch = ScratchTables()
+    profiles = shingle_profiles(docs, scratch)
     documents = profiles.where("block is null").select("doc_id", "n_shingles", "set_id", "parity")
     by_list = Window.partitionBy("key", "part")
     several = (F.col("parts") > 1) | (F.min("set_id").over(by_list) != F.max("set_id").over(by_list))
     entered = _postings(docs, element_counts(profiles)).withColumn("several", several).where("several")
-    lists = stored_table(entered.select("key", "set_id").distinct(), "shingle_lists")
+    lists = scratch.store(entered.select("key", "set_id").distinct(), "shingle_lists")
 
     degree = lists.groupBy("set_id").agg(F.count("*").alias("lists"))
     first = F.min(F.struct("doc_id", "n_shingles", "parity")).alias("s")
     own = documents.where("set_id is not null").join(degree, "set_id").groupBy("set_id", "lists").agg(first)
-    sets = stored_table(own.select("set_id", "lists", "s.*"), "sets_in_lists")
+    sets = scratch.store(own.select("set_id", "lists", "s.*"), "sets_in_lists")
     members = lists.join(sets.select("set_id", "lists"), "set_id")
-    centres = stored_table(
+    centres = scratch.store(
         members.groupBy("key").agg(F.max(F.struct("lists", "set_id")).alias("m")).select("key", F.col("m.set_id").alias("centre")),
         "list_centres",
     )
@@ -219,27 +224,28 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     near = pairs.join(sets.alias("s"), F.col("a") == F.col("s.set_id")).join(
         sets.alias("t"), (F.col("b") == F.col("t.set_id")) & _may_be_similar("s", "t")
     )
-    links = _similar(stored_table(near.select("a", "b"), "set_pairs"), sets, docs)
+    links = _similar(scratch.store(near.select("a", "b"), "set_pairs"), sets, docs, scratch)
 
-    grouped = connected_components(links)
+    grouped = connected_components(links, scratch)
     label = F.coalesce("component", "set_id")
     members = lists.join(grouped, lists["set_id"] == grouped["node"], "left").select("key", "set_id", label.alias("component"))
-    members = stored_table(members, "list_members")
+    members = scratch.store(members, "list_members")
     central = centres.join(members, (centres["key"] == members["key"]) & (centres["centre"] == members["set_id"]))
     central = central.select(centres["key"], F.col("component").alias("main"))
-    apart = stored_table(members.join(central, "key").where("component <> main").join(sets, "set_id"), "sets_apart")
+    apart = scratch.store(members.join(central, "key").where("component <> main").join(sets, "set_id"), "sets_apart")
     mixed = members.join(apart.select("key").distinct(), "key", "left_semi").join(sets, "set_id")
     met = apart.alias("s").join(
         mixed.alias("t"),
         (F.col("s.key") == F.col("t.key")) & (F.col("s.component") != F.col("t.component")) & _may_be_similar("s", "t"),
     )
     met = met.select(F.least("s.set_id", "t.set_id").alias("a"), F.greatest("s.set_id", "t.set_id").alias("b")).distinct()
-    more = _similar(stored_table(met, "set_pairs"), sets, docs)
+    more = _similar(scratch.store(met, "set_pairs"), sets, docs, scratch)
     edges = more.union(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    grouped = connected_components(edges)
+    grouped = connected_components(edges, scratch)
 
     joined = documents.select("doc_id", "n_shingles", "set_id").join(grouped, F.col("set_id") == F.col("node"), "left")
     joined = stored_table(joined.select("doc_id", "n_shingles", label.alias("component")), "document_components")
+    scratch.clear()
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id")).where("component is not null")
     return joined.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
