@@ -118,7 +118,8 @@ def _phrase_pattern(phrase: str) -> str:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(f"{_WORD_CHARS}+")).cast("long")
+    """Number of words. It splits at what lies between them; regexp_count copies the text for each match."""
+    return F.size(F.array_remove(F.split(text, _BETWEEN, -1), "")).cast("long")
 
 
 def _signatures(text: Column) -> Column:

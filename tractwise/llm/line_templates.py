@@ -26,7 +26,7 @@ _NUMBER = "0"
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that may count, with its place, words, leaf and variant; every number in it reads 0."""
     masked = F.regexp_replace(F.replace("text", F.lit("  "), F.lit(" ")), r"\d+", _NUMBER)
-    numbers = lambda line: F.when(F.contains(line, F.lit(_NUMBER)), F.regexp_count(line, F.lit(_NUMBER))).otherwise(0)
+    numbers = lambda line: F.length(line) - F.length(F.replace(line, F.lit(_NUMBER), F.lit("")))
     parsed = F.transform(
         F.split(masked, "\n", -1),
         lambda line: F.struct(
