@@ -1,7 +1,10 @@
+import numpy as np
 import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql, duckdb_connection
+from tractwise.operators import inference
+from tractwise.operators.profile import correlation_pairs
 from tractwise.plans import exploration as ex
 from tractwise.plans.extract import LATEST_SALE_SNAPSHOT_SQL
 
@@ -92,3 +95,25 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert v in vals
             assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n
         assert r["q1"] <= r["median"] <= r["q3"]
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e6, 1e8])
+def test_anova_keeps_its_precision_away_from_zero(spark, offset):
+    rng = np.random.default_rng(5)
+    groups = [offset + shift + np.round(rng.standard_normal(40), 3) for shift in (0.0, 0.4, 0.9)]
+    rows = [(float(v), g) for g, values in enumerate(groups) for v in values]
+    got = inference.one_way_anova(spark.createDataFrame(rows, "x double, g int"), "x", "g").first()
+    own = [g - offset for g in groups]
+    grand = np.concatenate(own).mean()
+    between = sum(len(g) * (g.mean() - grand) ** 2 for g in own) / 2
+    within = sum(((g - g.mean()) ** 2).sum() for g in own) / 117
+    assert got["f"] == pytest.approx(between / within, rel=1e-5)
+
+
+def test_correlations_cover_all_columns_and_are_symmetric(spark, sf001):
+    assert ex.logerror_correlations(spark, sf001).count() == 54
+    r = {(a, b): v for a, b, _, v in correlation_pairs(
+        spark.createDataFrame([(0.1 * i, i % 7 / 3, None) for i in range(50)], "x double, y double, z double"),
+        [(a, b) for a in "xyz" for b in "xyz"],
+    ).collect()}
+    assert len(r) == 9 and r["x", "y"] == r["y", "x"] and r["x", "x"] == 1.0 and r["x", "z"] is None

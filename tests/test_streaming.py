@@ -82,12 +82,10 @@ def test_monthly_stream_counts_late_rows_and_copies_once(spark):
     assert norm(got.collect()) == norm(expected.collect())
 
 
-def test_monthly_stream_with_bounded_dedup_state(spark):
+def test_monthly_stream_counts_files_that_arrive_out_of_order(spark):
     run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    _write_batches(spark, f"{run}/source", BATCHES)
-    got = run_monthly_sales_stream(
-        spark, f"{run}/source/*", f"{run}/out", f"{run}/ck", max_files_per_trigger=1, dedup_horizon="1 day"
-    )
+    _write_batches(spark, f"{run}/source", BATCHES[::-1])
+    got = run_monthly_sales_stream(spark, f"{run}/source/*", f"{run}/out", f"{run}/ck", max_files_per_trigger=1)
     rows = {r[0]: r for b in BATCHES for r in b}.values()
     df = spark.createDataFrame(list(rows), PREDICTIONS)
     expected = df.groupBy(F.trunc("transactiondate", "month").cast("date").alias("month")).agg(

@@ -64,16 +64,20 @@ def two_sample_t_test(df: DataFrame, value: str, group: Column, level1, level2,
     )
 
 
+def _with_grand_mean(groups: DataFrame) -> DataFrame:
+    """Attach the mean of all values, one broadcast row, to a per-group table of ``__n, __m``."""
+    grand = groups.agg((F.sum(F.col("__n") * F.col("__m")) / F.sum("__n")).alias("__grand"))
+    return groups.join(F.broadcast(grand))
+
+
 def _between_groups() -> Column:
-    """Aggregate over a per-group table: sum of n (m - grand mean)^2, as sum n m^2 - (sum n m)^2 / N."""
-    n = F.col("__n").cast("double")
-    nm = n * F.col("__m")
-    return F.sum(nm * F.col("__m")) - F.sum(nm) * F.sum(nm) / F.sum(n)
+    """Aggregate over a per-group table with the grand mean attached: sum of n (m - grand mean)^2."""
+    return F.sum(F.col("__n") * F.pow(F.col("__m") - F.col("__grand"), 2))
 
 
 def _anova_from_groups(groups: DataFrame) -> DataFrame:
     """``k, n, f, df1, df2, p_value`` from a small table of per-group ``__n, __m, __v``."""
-    g = groups.filter(F.col("__n") > 0)
+    g = _with_grand_mean(groups.filter(F.col("__n") > 0))
     row = g.agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("__n").alias("n"),
@@ -140,7 +144,7 @@ def _levene_row(groups: DataFrame, group: str, level1, level2) -> DataFrame:
     """One row: both groups' value moments and the Levene statistic, from the two-row group table."""
     is1 = F.col(group) == F.lit(level1)
     is2 = F.col(group) == F.lit(level2)
-    row = groups.agg(
+    row = _with_grand_mean(groups).agg(
         F.coalesce(F.max(F.when(is1, F.col("__n"))), F.lit(0)).alias("n1"),
         F.coalesce(F.max(F.when(is2, F.col("__n"))), F.lit(0)).alias("n2"),
         F.max(F.when(is1, F.col("__mx"))).alias("mean1"),

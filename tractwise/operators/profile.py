@@ -230,16 +230,17 @@ def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     """``a, b, n, r``: Pearson r for each pair over rows where both are non-NULL.
 
     r is NULL when fewer than two rows qualify or either side is constant over
-    them. The pairs are stacked into ``(a, b, x, y)`` rows and aggregated per
+    them; r(a, b) equals r(b, a). The pairs are stacked into ``(a, b, x, y)`` rows and aggregated per
     pair, so the work grows with rows times pairs, spread over all tasks.
     """
+    numbers = {pair: i for i, pair in enumerate(sorted({tuple(sorted(p)) for p in pairs}))}
     cells = F.array(*[
         F.struct(
             F.lit(i).alias("__i"),
             quoted(a).cast("double").alias("__x"),
             quoted(b).cast("double").alias("__y"),
         )
-        for i, (a, b) in enumerate(pairs)
+        for (a, b), i in numbers.items()
     ])
     long = df.select(F.explode(cells).alias("__c")).select("__c.*").filter(
         F.col("__x").isNotNull() & F.col("__y").isNotNull()
@@ -251,7 +252,7 @@ def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
         F.stddev_samp("__y").alias("__sy"),
     )
     names = df.sparkSession.createDataFrame(
-        [(i, a, b) for i, (a, b) in enumerate(pairs)], "__i int, a string, b string"
+        [(numbers[tuple(sorted((a, b)))], a, b) for a, b in pairs], "__i int, a string, b string"
     )
     joined = F.broadcast(names).join(stats, "__i", "left")
     n = F.coalesce(F.col("__n"), F.lit(0))

@@ -13,8 +13,8 @@ from tractwise.operators.joins import join_null_safe
 from tractwise.operators.profile import correlation_pairs
 from tractwise.operators.quantiles import exact_quantiles
 from tractwise.operators.relational import first_per_key
-from tractwise.plans.extract import LATEST_SALE_SNAPSHOT_SQL, distinct_sales, snapshot
-from tractwise.sources.schemas import EXTRACT_PROPERTY_COLUMNS, PROPERTIES
+from tractwise.plans.extract import LATEST_SALE_SNAPSHOT_SQL, LATEST_SOLD_RECORDS_SQL, distinct_sales, latest_sold_records
+from tractwise.sources.schemas import PROPERTIES
 from tractwise.sources.tables import Tables
 
 LOS_ANGELES, ORANGE, VENTURA = 6037, 6059, 6111
@@ -22,26 +22,26 @@ LOS_ANGELES, ORANGE, VENTURA = 6037, 6059, 6111
 # Build-year bands of the year-built ANOVA: (upper edge, label); the first band is open below.
 YEAR_BANDS = [(1940, "<=1940"), (1960, "1941-1960"), (1980, "1961-1980"), (2000, "1981-2000"), (2020, "2001-2020")]
 
-SNAPSHOT_NUMERIC_PROPERTY_COLUMNS = [
+NUMERIC_PROPERTY_COLUMNS = [
     f.name
     for f in PROPERTIES.fields
-    if isinstance(f.dataType, NumericType) and f.name in EXTRACT_PROPERTY_COLUMNS and f.name not in ("id", "parcelid")
+    if isinstance(f.dataType, NumericType) and f.name not in ("id", "parcelid")
 ]
 
 
 def county_welch_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welch's t-test of log error: Los Angeles against Ventura parcels."""
-    return inference.two_sample_t_test(snapshot(spark, base_dir), "logerror", F.col("fips"), LOS_ANGELES, VENTURA, equal_var=False)
+    return inference.two_sample_t_test(latest_sold_records(spark, base_dir), "logerror", F.col("fips"), LOS_ANGELES, VENTURA, equal_var=False)
 
 
 def county_levene_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median-centred Levene test of log error variance: Los Angeles against Ventura."""
-    return inference.two_group_levene(snapshot(spark, base_dir), "logerror", "fips", LOS_ANGELES, VENTURA)
+    return inference.two_group_levene(latest_sold_records(spark, base_dir), "logerror", "fips", LOS_ANGELES, VENTURA)
 
 
 def county_anova(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-way ANOVA of log error across the three counties."""
-    df = snapshot(spark, base_dir).filter(F.col("fips").isin(LOS_ANGELES, ORANGE, VENTURA))
+    df = latest_sold_records(spark, base_dir).filter(F.col("fips").isin(LOS_ANGELES, ORANGE, VENTURA))
     return inference.one_way_anova(df, "logerror", "fips")
 
 
@@ -58,7 +58,7 @@ def year_band(year: F.Column) -> F.Column:
 
 def year_built_anova(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-way ANOVA of log error across build-year bands of Orange County parcels."""
-    df = snapshot(spark, base_dir).filter((F.col("fips") == ORANGE) & F.col("yearbuilt").isNotNull())
+    df = latest_sold_records(spark, base_dir).filter((F.col("fips") == ORANGE) & F.col("yearbuilt").isNotNull())
     return inference.one_way_anova(df.withColumn("__band", year_band(F.col("yearbuilt"))), "logerror", "__band")
 
 
@@ -66,7 +66,7 @@ def square_feet_compare_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Small (0, 4200] against large (4200, 10000] Orange County homes."""
     sq = F.col("calculatedfinishedsquarefeet")
     group = F.when((sq > 0) & (sq <= 4200), F.lit(1)).when((sq > 4200) & (sq <= 10000), F.lit(2))
-    df = snapshot(spark, base_dir).filter(F.col("fips") == ORANGE)
+    df = latest_sold_records(spark, base_dir).filter(F.col("fips") == ORANGE)
     return inference.compare_means(df, "logerror", group, 1, 2)
 
 
@@ -74,25 +74,25 @@ def bedroom_compare_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orange County homes with up to three against more than three bedrooms."""
     beds = F.col("bedroomcnt")
     group = F.when(beds <= 3, F.lit(1)).when(beds > 3, F.lit(2))
-    df = snapshot(spark, base_dir).filter(F.col("fips") == ORANGE)
+    df = latest_sold_records(spark, base_dir).filter(F.col("fips") == ORANGE)
     return inference.compare_means(df, "logerror", group, 1, 2)
 
 
 def logerror_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pearson r of log error with every numeric parcel column the snapshot keeps."""
-    pairs = [(c, "logerror") for c in SNAPSHOT_NUMERIC_PROPERTY_COLUMNS]
-    r = correlation_pairs(snapshot(spark, base_dir), pairs)
+    """Pearson r of log error with every numeric parcel column."""
+    pairs = [(c, "logerror") for c in NUMERIC_PROPERTY_COLUMNS]
+    r = correlation_pairs(latest_sold_records(spark, base_dir), pairs)
     return r.select(F.col("a").alias("column_name"), "n", "r")
 
 
 def county_logerror_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot figures (quartiles, whiskers, outlier count) of log error per county code."""
-    return box_summary(snapshot(spark, base_dir), "logerror", ["fips"])
+    return box_summary(latest_sold_records(spark, base_dir), "logerror", ["fips"])
 
 
 def zip_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, mean log error and exact median absolute log error per zip code."""
-    snap = snapshot(spark, base_dir).select("regionidzip", "logerror")
+    snap = latest_sold_records(spark, base_dir).select("regionidzip", "logerror")
     med = exact_quantiles(
         snap.select("regionidzip", F.abs("logerror").alias("abs_err")),
         "abs_err",
@@ -108,7 +108,7 @@ def zip_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_logerror_quantiles(spark: SparkSession, base_dir: str, rank_error: float = 0.01) -> DataFrame:
     """Sketch quartiles per county code; each is an actual value within ``rank_error × n`` ranks."""
     accuracy = int(round(1.0 / rank_error)) * 10
-    snap = snapshot(spark, base_dir)
+    snap = latest_sold_records(spark, base_dir)
     q = snap.groupBy("fips").agg(
         F.count("logerror").alias("n"), F.percentile_approx("logerror", [0.25, 0.5, 0.75], accuracy).alias("__q")
     )
@@ -147,7 +147,7 @@ def target_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log error target of every snapshot row with its reproducible 56/24/20 split."""
     p = SPLIT_56_24_20
     split = split_column(["id", "prediction_id"], p["seed"], p["test_share"], p["validate_share"])
-    return snapshot(spark, base_dir).select("id", "prediction_id", split.alias("split"), "logerror")
+    return latest_sold_records(spark, base_dir).select("id", "prediction_id", split.alias("split"), "logerror")
 
 
 # DuckDB statements over the snapshot (tail probabilities left out: DuckDB has no beta function).
@@ -184,11 +184,11 @@ FROM s LEFT JOIN c ON s.parcelid = c.parcelid GROUP BY ALL"""
 TARGET_BY_SPLIT_SQL = f"""SELECT id, prediction_id, CASE WHEN u < 0.2 THEN 'test' WHEN u < 0.44 THEN 'validate' ELSE 'train' END AS split,
   logerror FROM (SELECT *, CAST(('0x' || substr(md5('123:' || CAST(id AS VARCHAR) || ':' || CAST(prediction_id AS VARCHAR)), 1, 15))::BIGINT AS DOUBLE)
   / 1152921504606846976.0 AS u FROM ({_SNAP}))"""
-LOGERROR_CORRELATIONS_SQL = "WITH s AS (" + _SNAP + ")\n" + "\nUNION ALL\n".join(
+LOGERROR_CORRELATIONS_SQL = "WITH s AS (" + LATEST_SOLD_RECORDS_SQL + ")\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NOT NULL AND logerror IS NOT NULL) AS n, "
     f"CASE WHEN stddev_samp({c}) FILTER (WHERE logerror IS NOT NULL) > 0 AND stddev_samp(logerror) FILTER (WHERE {c} IS NOT NULL) > 0 "
     f"THEN corr({c}, logerror) END AS r FROM s"
-    for c in SNAPSHOT_NUMERIC_PROPERTY_COLUMNS
+    for c in NUMERIC_PROPERTY_COLUMNS
 )
 
 
@@ -196,7 +196,7 @@ def county_bedroom_logerror_means(spark: SparkSession, base_dir: str) -> DataFra
     """Sales and mean log error per county code and bedroom bin ((0, 3] or (3, 9]) of the snapshot."""
     from tractwise.functions.labels import bin_label
 
-    snap = snapshot(spark, base_dir).withColumn("bedroom_bin", bin_label(F.col("bedroomcnt"), [0, 3, 9]))
+    snap = latest_sold_records(spark, base_dir).withColumn("bedroom_bin", bin_label(F.col("bedroomcnt"), [0, 3, 9]))
     return snap.groupBy("fips", "bedroom_bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean_logerror")
     )

@@ -51,15 +51,20 @@ def lookup_tables(tables: Tables) -> list[tuple[DataFrame, str, str]]:
     return [(getattr(tables, table), code, desc) for table, code, desc in LOOKUPS]
 
 
-def snapshot_from_sales(properties: DataFrame, sales: DataFrame, lookups) -> DataFrame:
-    """Located parcel records joined to the given sale rows, with descriptions."""
+def sold_records(properties: DataFrame, sales: DataFrame) -> DataFrame:
+    """Located parcel records, all columns, joined to the given sale rows."""
     sale_side = sales.select(
         F.col("parcelid").alias("__sale_parcel"),
         F.col("id").alias("prediction_id"),
         "logerror",
         "transactiondate",
     )
-    joined = located(properties).join(sale_side, F.col("parcelid") == F.col("__sale_parcel"), "inner")
+    return located(properties).join(sale_side, F.col("parcelid") == F.col("__sale_parcel"), "inner").drop("__sale_parcel")
+
+
+def snapshot_from_sales(properties: DataFrame, sales: DataFrame, lookups) -> DataFrame:
+    """Located parcel records joined to the given sale rows, with descriptions."""
+    joined = sold_records(properties, sales)
     return enrich_lookups(joined, lookups).select(*SNAPSHOT_COLUMNS)
 
 
@@ -93,6 +98,12 @@ def snapshot(spark: SparkSession, base_dir: str, start: str | None = None, end:
     return build_snapshot(t.properties, t.predictions, lookup_tables(t), start, end)
 
 
+def latest_sold_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot's rows with every parcel column and without descriptions, for jobs that need no lookup."""
+    t = Tables(spark, base_dir)
+    return sold_records(t.properties, latest_sales(t.predictions))
+
+
 def latest_sale_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the snapshot, store it as a table and return the stored rows."""
     return stored_table(snapshot(spark, base_dir), "latest_sale_snapshot")
@@ -234,6 +245,10 @@ FROM properties p JOIN l ON p.parcelid = l.parcelid
 WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL
 """
 
+LATEST_SOLD_RECORDS_SQL = f"""{_LATEST_CTE}
+SELECT p.*, l.logerror FROM properties p JOIN l ON p.parcelid = l.parcelid
+WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL"""
+
 LATEST_SALE_SNAPSHOT_2017_SQL = f"""SELECT * FROM ({LATEST_SALE_SNAPSHOT_SQL})
 WHERE transactiondate BETWEEN DATE '2017-01-01' AND DATE '2017-12-31'"""
 

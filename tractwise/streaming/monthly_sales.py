@@ -21,23 +21,13 @@ from tractwise.streaming.latest_sale import read_sales_stream
 MONTH_COLUMNS = ["month", "n_sales", "mean_logerror"]
 
 
-def monthly_totals(sales: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def monthly_totals(sales: DataFrame) -> DataFrame:
     """Streaming month totals over distinct sale ids.
 
-    Without ``dedup_horizon`` every sale id stays in the de-duplication state.
-    A feed that arrives in recorded_at order can bound that state: a re-sent
-    copy carries its original recorded_at, so with a watermark of
-    ``dedup_horizon`` (for example ``"1 day"``) on recorded_at a copy is either
-    caught by the state or older than the watermark and dropped, while new
-    rows are never behind it.
+    Every sale id stays in the de-duplication state, so a copy is recognised and a new sale counted
+    however late and in whatever order their files arrive.
     """
-    rows = sales.filter(F.col("id").isNotNull())
-    if dedup_horizon:
-        # watermarks need a time-zone-aware timestamp; recorded_at has none, so it is read as session time
-        timed = rows.withColumn("__recorded", F.col("recorded_at").cast("timestamp"))
-        distinct = timed.withWatermark("__recorded", dedup_horizon).dropDuplicatesWithinWatermark(["id"])
-    else:
-        distinct = rows.dropDuplicates(["id"])
+    distinct = sales.filter(F.col("id").isNotNull()).dropDuplicates(["id"])
     return distinct.groupBy(F.trunc("transactiondate", "month").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("n_sales"), F.sum("logerror").alias("sum_logerror")
     )
@@ -50,10 +40,9 @@ def start_monthly_sales_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    dedup_horizon: str | None = None,
 ):
     """Start the monthly totals stream; returns the ``StreamingQuery``."""
-    totals = monthly_totals(read_sales_stream(spark, source, max_files_per_trigger), dedup_horizon)
+    totals = monthly_totals(read_sales_stream(spark, source, max_files_per_trigger))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         prefix = f"v-{batch_id:020d}"
@@ -85,11 +74,10 @@ def run_monthly_sales_stream(
     output: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Process every sale file that has arrived, then return the current month table."""
     query = start_monthly_sales_stream(
-        spark, source, output, checkpoint, max_files_per_trigger, available_now=True, dedup_horizon=dedup_horizon
+        spark, source, output, checkpoint, max_files_per_trigger, available_now=True
     )
     query.awaitTermination()
     if query.exception() is not None:
