@@ -31,6 +31,8 @@ _BLOCK = 1 << 15
 _PARITY_BITS = 1024
 #: Inverted lists much longer than that are dealt out in parts.
 LIST_ROWS = 100_000
+#: So many sets meet a common other one in a task.
+GROUP_SETS = 1000
 
 
 def _set_id(elements: np.ndarray) -> int:
@@ -165,33 +167,33 @@ def _may_be_similar(a: str, b: str) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """The pairs (a, b) of a stored table whose sets are similar, by their elements in full."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
-    wanted = scratch.store(wanted.select("set_id", "doc_id"), "sets_to_compare")
+    """The pairs (a, b) of a stored table whose sets are similar, by their elements in full.
 
-    def elements(batches):
-        for batch in batches:
-            data = [run_hashes(word_hashes(t.as_py()), SHINGLE_WORDS).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(data, pa.binary())], ["set_id", "elements"])
-
-    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select("set_id", "text")
-    elements_only = ScratchTables()
-    held = elements_only.store(texts.mapInArrow(elements, "set_id long, elements binary").dropDuplicates(["set_id"]), "set_elements")
+    The text of each b goes to its a. An a with many of them is copied to several tasks.
+    """
+    groups = scratch.store(pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("parts")), "set_groups")
+    centres = groups.select("a", F.col("a").alias("set_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    others = pairs.join(groups, "a").select("a", F.col("b").alias("set_id"), F.pmod("b", F.col("parts")).cast("int").alias("part"))
+    wanted = centres.union(others).join(sets.select("set_id", "doc_id"), "set_id")
+    wanted = scratch.store(wanted, "sets_to_compare")
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select("a", "part", "set_id", "text")
+    texts = texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("set_id"))
 
     def compare(batches):
+        centre, x = None, np.empty(0, np.uint64)
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for a, b, text in zip(batch.column("a").to_pylist(), batch.column("set_id").to_pylist(), batch.column("text")):
+                y = run_hashes(word_hashes(text.as_py()), SHINGLE_WORDS)
+                own = len(y) > 0 and _set_id(y) == b  # false for another text under the same doc_id
+                if own and a == b:
+                    centre, x = a, y
+                common = len(np.intersect1d(x, y, assume_unique=True)) if own and a != b and a == centre else -1
+                keep.append(common >= 0 and 100 * common >= PERCENT * (len(x) + len(y) - common))
+            found = batch.select(["a", "set_id"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(found.columns, ["a", "b"])
 
-    left, right = (held.select(F.col("set_id").alias(k), F.col("elements").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    pairs = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-    found = scratch.store(pairs.mapInArrow(compare, "a long, b long"), "similar_sets")
-    elements_only.clear()
-    return found
+    return scratch.store(texts.mapInArrow(compare, "a long, b long"), "similar_sets")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     by_list = Window.partitionBy("key", "part")
     several = (F.col("parts") > 1) | (F.min("set_id").over(by_list) != F.max("set_id").over(by_list))
     entered = _postings(docs, element_counts(profiles)).withColumn("several", several).where("several")
-    lists = scratch.store(entered.select("key", "set_id").distinct(), "shingle_lists")
+    lists = scratch.store(entered.select("key", "part", "set_id").distinct().select("key", "set_id"), "shingle_lists")
 
     degree = lists.groupBy("set_id").agg(F.count("*").alias("lists"))
     first = F.min(F.struct("doc_id", "n_shingles", "parity")).alias("s")
@@ -220,7 +222,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "list_centres",
     )
     pairs = lists.join(centres, "key").where("set_id <> centre")
-    pairs = pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
+    pairs = pairs.select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
     near = pairs.join(sets.alias("s"), F.col("a") == F.col("s.set_id")).join(
         sets.alias("t"), (F.col("b") == F.col("t.set_id")) & _may_be_similar("s", "t")
     )
@@ -230,15 +232,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     label = F.coalesce("component", "set_id")
     members = lists.join(grouped, lists["set_id"] == grouped["node"], "left").select("key", "set_id", label.alias("component"))
     members = scratch.store(members, "list_members")
-    central = centres.join(members, (centres["key"] == members["key"]) & (centres["centre"] == members["set_id"]))
-    central = central.select(centres["key"], F.col("component").alias("main"))
+    central = centres.join(grouped, centres["centre"] == grouped["node"], "left")
+    central = central.select("key", F.coalesce("component", "centre").alias("main"))
     apart = scratch.store(members.join(central, "key").where("component <> main").join(sets, "set_id"), "sets_apart")
     mixed = members.join(apart.select("key").distinct(), "key", "left_semi").join(sets, "set_id")
     met = apart.alias("s").join(
         mixed.alias("t"),
         (F.col("s.key") == F.col("t.key")) & (F.col("s.component") != F.col("t.component")) & _may_be_similar("s", "t"),
     )
-    met = met.select(F.least("s.set_id", "t.set_id").alias("a"), F.greatest("s.set_id", "t.set_id").alias("b")).distinct()
+    ends = F.array_sort(F.array(F.struct("s.lists", "s.set_id"), F.struct("t.lists", "t.set_id")))
+    met = met.select(ends[1]["set_id"].alias("a"), ends[0]["set_id"].alias("b")).distinct()
     more = _similar(scratch.store(met, "set_pairs"), sets, docs, scratch)
     edges = more.union(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")))
     grouped = connected_components(edges, scratch)
