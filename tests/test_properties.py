@@ -14,6 +14,7 @@ from tractwise.functions.split import split_column
 from tractwise.operators import clean, inference
 from tractwise.plans import customers, exploration, features, parcels, pipelines
 from tractwise.plans.extract import LATEST_SALE_SNAPSHOT_SQL
+from tractwise.plans.pipelines import numeric_matrix
 from tractwise.sources.schemas import PROPERTIES
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -237,3 +238,13 @@ def test_exact_quantiles_with_narrowed_brackets(spark, sf001, column):
     for k in got:
         assert got[k][0] == expected[k][0]
         assert got[k][1:] == pytest.approx(expected[k][1:], rel=1e-12)
+
+
+def test_numeric_matrix_is_finite_with_infinite_ratios_and_further_text(spark):
+    # rows made up for the test: a ratio over a zero lot size, and a text column besides the usual ones
+    rows = [(i, i, "test" if i == 5 else "train", float("inf") if i == 2 else float(i), "ab"[i % 2], 0.1) for i in range(6)]
+    df = spark.createDataFrame(rows, "id long, prediction_id long, split string, lot_ratio double, zoning string, logerror double")
+    for per_split in (False, True):
+        found = numeric_matrix(df, per_split).toPandas()
+        assert np.isfinite(found[["lot_ratio", "zoning"]].to_numpy()).all()
+        assert len(found) == 6

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tractwise.operators.columns import drop_columns, quoted
-from tractwise.operators.joins import broadcast_if_bounded, join_null_safe
+from tractwise.operators.joins import join_null_safe, lookup_table
 from tractwise.operators.profile import row_present_count
 from tractwise.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles, unpivot_numeric
 
@@ -181,7 +181,7 @@ def cap_infinite(
     source = fit_rows if fit_rows is not None else df
     if by:
         caps = source.groupBy(*by).agg(*[F.max(_finite(c)).alias(f"__cap{i}") for i, c in enumerate(columns)])
-        joined = join_null_safe(df, broadcast_if_bounded(caps), list(by), "left")
+        joined = join_null_safe(df, lookup_table(caps), list(by), "left")
         capped = {
             c: F.when((quoted(c) == F.lit(INF)) & F.col(f"__cap{i}").isNotNull(), F.col(f"__cap{i}")).otherwise(quoted(c))
             for i, c in enumerate(columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators.columns import quoted
-from tractwise.operators.joins import broadcast_if_bounded, join_null_safe
+from tractwise.operators.joins import join_null_safe, lookup_table
 from tractwise.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles
 
 
@@ -106,7 +106,7 @@ def box_summary(
         (F.col("q1") - F.lit(whisker) * iqr).alias("__lf"),
         (F.col("q3") + F.lit(whisker) * iqr).alias("__uf"),
     )
-    joined = join_null_safe(rows.filter(F.col("__x").isNotNull()), broadcast_if_bounded(fences), by)
+    joined = join_null_safe(rows.filter(F.col("__x").isNotNull()), lookup_table(fences), by)
     x = F.col("__x")
     out = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
         F.min(F.when(x >= F.col("__lf"), x)).alias("lower_whisker"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions.stats import chi2_upper_p, f_upper_p, t_two_sided_p
-from tractwise.operators.joins import broadcast_if_bounded, join_null_safe
+from tractwise.operators.joins import join_null_safe, lookup_table
 from tractwise.operators.profile import crosstab_counts
 from tractwise.operators.quantiles import exact_quantiles
 
@@ -118,7 +118,7 @@ def median_deviations(df: DataFrame, value: str, group: str) -> DataFrame:
     """``group, __x, __z`` with ``__z = |x - median of its group|`` (exact, interpolated medians)."""
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("__x"))
     medians = exact_quantiles(rows, "__x", {"__med": 0.5}, by=[group]).select(group, "__med")
-    joined = join_null_safe(rows, broadcast_if_bounded(medians), [group])
+    joined = join_null_safe(rows, lookup_table(medians), [group])
     return joined.select(group, "__x", F.abs(F.col("__x") - F.col("__med")).alias("__z"))
 
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.sources.stored import stored_table
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group).
@@ -30,19 +32,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*out, *rest_left, *rest_right)
 
 
-def collect_if_bounded(df: DataFrame, max_rows: int = 100_000) -> list | None:
-    """The rows of ``df`` when it has at most ``max_rows`` of them, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` as a broadcastable local table when it has at most ``max_rows`` rows.
+def lookup_table(df: DataFrame) -> DataFrame:
+    """``df`` worked out once and stored, for a join with a larger table.
 
-    The size is proven by collecting at most ``max_rows + 1`` rows; a larger
-    table is returned unchanged, to be joined with a shuffle instead.
+    Its files tell Spark its size, by which the join broadcasts or shuffles it.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return stored_table(df, "lookup")

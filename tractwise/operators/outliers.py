@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators.columns import quoted
-from tractwise.operators.joins import broadcast_if_bounded, join_null_safe
+from tractwise.operators.joins import join_null_safe, lookup_table
 from tractwise.operators.profile import describe
 from tractwise.operators.quantiles import DEFAULT_ACCURACY, column_quantiles
 
@@ -90,7 +90,7 @@ def grouped_iqr_filter(
         *[F.max(F.when(F.col("column_name") == c, F.col("lower"))).alias(f"__lo_{i}") for i, c in enumerate(columns)],
         *[F.max(F.when(F.col("column_name") == c, F.col("upper"))).alias(f"__hi_{i}") for i, c in enumerate(columns)],
     )
-    joined = join_null_safe(df, broadcast_if_bounded(wide), by, "left")
+    joined = join_null_safe(df, lookup_table(wide), by, "left")
     cond = F.lit(False)
     for i, c in enumerate(columns):
         x = quoted(c)

@@ -29,11 +29,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tractwise.operators.joins import collect_if_bounded, join_null_safe
+from tractwise.operators.joins import join_null_safe, lookup_table
+from tractwise.sources.stored import stored_table
 
 DEFAULT_ACCURACY = 10_000
 
@@ -80,13 +80,13 @@ def exact_quantiles(
     else:
         base = df.select(*[F.col(b) for b in by], F.col(value).cast("double").alias("__x"))
 
-    stats = base.groupBy(*by).agg(
+    stats = lookup_table(base.groupBy(*by).agg(
         F.count("__x").alias("__n"),
         F.min("__x").alias("__min"),
         F.max("__x").alias("__max"),
         F.percentile_approx("__x", lows + highs, accuracy).alias("__br"),
         *extra_aggs,
-    )
+    ))
     extra_names = [c for c in stats.columns if c not in (*by, "__n", "__min", "__max", "__br")]
 
     entries = []
@@ -106,19 +106,11 @@ def exact_quantiles(
                 (pos - F.floor(pos)).alias("__frac"),
             )
         )
-    spark = df.sparkSession
-    stats_rows = collect_if_bounded(stats)
-    if stats_rows is not None:
-        stats = F.broadcast(spark.createDataFrame(stats_rows, stats.schema))
     brackets = stats.filter(F.col("__n") > 0).select(
         *by, "__n", F.explode(F.array(*entries)).alias("__e")
     ).select(*by, "__n", "__e.*")
-
     values = base.filter(F.col("__x").isNotNull())
-    if stats_rows is not None:
-        rows = [r.asDict() for r in brackets.collect()]
-        rows = _narrow_brackets(values, by, rows, accuracy, max(candidate_limit, accuracy))
-        brackets = F.broadcast(spark.createDataFrame(rows, brackets.schema)) if rows else brackets
+    brackets = _narrow_brackets(values, by, brackets, accuracy, max(candidate_limit, accuracy))
     near = join_null_safe(values, brackets, by).filter(F.col("__x") <= F.col("__b"))
     near = near.withColumn("__k", F.when(F.col("__x") >= F.col("__a"), F.col("__x")))
     group_keys = [*by, "__qi", "__n", "__rlo", "__rhi", "__frac"]
@@ -152,58 +144,46 @@ def exact_quantiles(
     return result
 
 
-def _narrow_brackets(values: DataFrame, by: Sequence[str], rows: list[dict], accuracy: int, limit: int) -> list[dict]:
-    """Narrow every bracket expected to hold more than ``limit`` values.
+def _narrow_brackets(values: DataFrame, by: Sequence[str], brackets: DataFrame, accuracy: int, limit: int) -> DataFrame:
+    """Narrow every bracket expected to hold more than ``limit`` values between its ends.
 
-    One pass per level: for each such bracket, count the values below it and
-    inside it, and sketch the inside values at ``REFINE_GRID`` evenly spaced
-    fractions. The wanted positions, known relative to the bracket once the
-    values below are counted, then fall between two sketch points a few slices
-    apart, which become the new bracket. Each level shrinks a bracket by about
-    two orders of magnitude, so one level serves any realistic group.
+    One pass per level: for each such bracket, count the values up to its lower end and those
+    strictly between its ends, and sketch the latter at ``REFINE_GRID`` evenly spaced fractions.
+    The wanted positions then fall between two sketch points a few slices apart, which become the
+    new ends. Each level leaves fewer values between them, so the loop ends.
     """
     grid = REFINE_GRID
     margin = 2 + math.ceil(2 * grid / accuracy)
-
-    def estimate(r: dict) -> float:
-        if "__est" in r:
-            return r["__est"]
-        return r["__n"] if r["__n"] <= accuracy else 8.0 * r["__n"] / accuracy
-
-    for _ in range(6):
-        big = [r for r in rows if estimate(r) > limit]
-        if not big:
-            break
-        spark = values.sparkSession
-        key_types = {f.name: f.dataType for f in values.schema.fields}
-        schema = StructType(
-            [StructField(b, key_types[b]) for b in by]
-            + [StructField("__qi", IntegerType()), StructField("__a", DoubleType()), StructField("__b", DoubleType())]
+    if 2 * margin + 2 >= grid:
+        raise ValueError(f"accuracy {accuracy} is too low to narrow brackets")
+    keys = [*by, "__qi"]
+    x, a, b, m = F.col("__x"), F.col("__a"), F.col("__b"), F.col("__m")
+    expected = F.when(F.col("__n") <= accuracy, F.col("__n")).otherwise(8.0 * F.col("__n") / accuracy)
+    brackets = brackets.withColumn("__between", expected.cast("double"))
+    wide = (F.col("__between") > limit) & (a < b)
+
+    def slice_of(rank: str) -> Column:
+        return (F.col(rank) - F.col("__before")) * float(grid) / F.greatest(m, F.lit(1))
+
+    lower = F.greatest(F.least(F.floor(slice_of("__rlo")) - margin, F.lit(grid - margin)), F.lit(0)).cast("int")
+    upper = F.least(F.greatest(F.ceil(slice_of("__rhi")) + 1 + margin, F.lit(margin)), F.lit(grid)).cast("int")
+    narrow = F.coalesce(m > limit, F.lit(False))
+    while brackets.filter(wide).take(1):
+        between = (x > a) & (x < b)
+        found = join_null_safe(values, brackets.filter(wide).select(*keys, "__a", "__b"), by).groupBy(*keys).agg(
+            F.count_if(x <= a).alias("__before"),
+            F.count_if(between).alias("__m"),
+            F.percentile_approx(F.when(between, x), [i / grid for i in range(grid + 1)], accuracy).alias("__sk"),
+        )
+        narrowed = join_null_safe(brackets, found, keys, "left").withColumns({"__lo": lower, "__hi": upper}).select(
+            *keys, "__n", "__rlo", "__rhi", "__frac",
+            F.when(narrow & (F.col("__lo") > 0), F.get("__sk", F.col("__lo"))).otherwise(a).alias("__a"),
+            F.when(narrow & (F.col("__hi") < grid), F.get("__sk", F.col("__hi"))).otherwise(b).alias("__b"),
+            F.when(narrow, m * (F.col("__hi") - F.col("__lo")) / float(grid))
+            .otherwise(F.coalesce(m.cast("double"), F.col("__between"))).alias("__between"),
         )
-        wanted = spark.createDataFrame([tuple(r[b] for b in by) + (r["__qi"], r["__a"], r["__b"]) for r in big], schema)
-        joined = join_null_safe(values, F.broadcast(wanted), by)
-        x = F.col("__x")
-        inside = (x >= F.col("__a")) & (x <= F.col("__b"))
-        found = joined.groupBy(*by, "__qi").agg(
-            F.count_if(x < F.col("__a")).alias("__below"),
-            F.count_if(inside).alias("__m"),
-            F.percentile_approx(F.when(inside, x), [i / grid for i in range(grid + 1)], accuracy).alias("__sk"),
-        ).collect()
-        index = {tuple(r[b] for b in by) + (r["__qi"],): r for r in big}
-        for f in found:
-            r = index[tuple(f[b] for b in by) + (f["__qi"],)]
-            m, below, sketch = f["__m"], f["__below"], f["__sk"]
-            if m <= limit or sketch is None:
-                r["__est"] = float(m)
-                continue
-            lo = math.floor((r["__rlo"] - below) * grid / m) - margin
-            hi = math.ceil((r["__rhi"] - below + 1) * grid / m) + margin
-            if lo > 0:
-                r["__a"] = float(sketch[lo])
-            if hi < grid:
-                r["__b"] = float(sketch[hi])
-            r["__est"] = m * (min(hi, grid) - max(lo, 0)) / grid
-    return [{k: v for k, v in r.items() if k != "__est"} for r in rows]
+        brackets = stored_table(narrowed, "quantile_brackets")
+    return brackets.drop("__between")
 
 
 def column_quantiles(

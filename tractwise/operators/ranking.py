@@ -76,7 +76,7 @@ def codes_per_group(df: DataFrame, column: str, by: Sequence[str], name: str | N
     for b in by:
         ranked = ranked.withColumnRenamed(b, f"__by_{b}")
         cond = cond & df[b].eqNullSafe(F.col(f"__by_{b}"))
-    joined = df.join(F.broadcast(ranked), cond, "left")
+    joined = df.join(ranked, cond, "left")
     coded = F.coalesce(F.col("__code"), F.lit(-1)).cast("int")
     if name == column:
         return joined.select(*[coded.alias(c) if c == column else df[c] for c in df.columns])

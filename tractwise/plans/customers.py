@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.split import SPLIT_56_24_20, SPLIT_81_9_10, split_column
 from tractwise.operators import clean, outliers, profile, scale, segment
 from tractwise.operators.distributions import histogram
-from tractwise.operators.joins import broadcast_if_bounded
+from tractwise.operators.joins import lookup_table
 from tractwise.operators.ranking import dense_codes, encode_column
 from tractwise.sources.tables import Tables
 
@@ -67,7 +67,7 @@ def encode_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     df = _raw(spark, base_dir)
     out = df.withColumn("customer_id_code", F.col("customer_id"))
     for c in ["customer_id_code", "gender", "age", "annual_income", "spending_score"]:
-        codes = broadcast_if_bounded(dense_codes(out, c))
+        codes = lookup_table(dense_codes(out, c))
         out = encode_column(out, c, codes)
     return out.select("customer_id", "customer_id_code", "gender", "age", "annual_income", "spending_score")
 
@@ -81,7 +81,7 @@ def customer_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete customers, every column rank-coded, split 56/24/20 and min-max scaled from train."""
     df = clean_customers(_raw(spark, base_dir)).withColumn("customer_code", F.col("customer_id"))
     for c in ["customer_code", "gender", "age", "annual_income", "spending_score"]:
-        df = encode_column(df, c, broadcast_if_bounded(dense_codes(df, c)))
+        df = encode_column(df, c, lookup_table(dense_codes(df, c)))
     df = _split(df, SPLIT_56_24_20)
     coded = ["customer_code", "gender", "age", "annual_income", "spending_score"]
     scaled = scale.min_max_scale(df, coded)

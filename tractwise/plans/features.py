@@ -15,7 +15,7 @@ from tractwise.operators.features import (
     micro_to_degrees,
     truncate_to_long,
 )
-from tractwise.operators.joins import broadcast_if_bounded
+from tractwise.operators.joins import lookup_table
 from tractwise.operators.ranking import dense_codes, encode_column
 from tractwise.sources.tables import Tables
 
@@ -125,7 +125,7 @@ def bin_year_built(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_use_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each county land-use code text coded by its rank among the distinct codes."""
     df = _props(spark, base_dir).select("id", "propertycountylandusecode")
-    codes = broadcast_if_bounded(dense_codes(df, "propertycountylandusecode"))
+    codes = lookup_table(dense_codes(df, "propertycountylandusecode"))
     return encode_column(df, "propertycountylandusecode", codes, name="code")
 
 

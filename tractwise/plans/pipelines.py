@@ -18,7 +18,7 @@ from tractwise.functions.split import SPLIT_56_24_20, split_column
 from tractwise.operators import clean, scale, segment
 from tractwise.operators.columns import drop_columns
 from tractwise.operators.features import county_indicators, county_label, derived_features, micro_to_degrees
-from tractwise.operators.joins import broadcast_if_bounded
+from tractwise.operators.joins import lookup_table
 from tractwise.operators.ranking import codes_per_group, dense_codes, encode_column
 from tractwise.plans.extract import snapshot
 from tractwise.plans.features import MEDIAN_COLUMNS, MODE_COLUMNS
@@ -75,8 +75,6 @@ MODEL_DROPPED = [
     "unitcnt",
 ]
 
-CATEGORY_COLUMNS = ["heatingorsystemdesc", "propertylandusedesc", "county"]
-
 
 def _present(df: DataFrame, columns: Sequence[str]) -> list[str]:
     return [c for c in columns if c in df.columns]
@@ -151,19 +149,22 @@ def model_matrix(spark: SparkSession, base_dir: str, per_split: bool = False) ->
     within each split instead (so splits can disagree); scaling stays fitted
     on train.
     """
-    df = _checkpointed(modeling_dataset(spark, base_dir))
+    return numeric_matrix(_checkpointed(modeling_dataset(spark, base_dir)), per_split)
+
+
+def numeric_matrix(df: DataFrame, per_split: bool = False) -> DataFrame:
+    """Every text column of a split table coded, infinite values capped and all features scaled from train rows."""
+    features = [c for c in df.columns if c not in (*KEYS, "split", TARGET)]
+    types = dict(df.dtypes)
     train = df.filter(F.col("split") == "train")
-    for c in _present(df, CATEGORY_COLUMNS):
+    for c in [c for c in features if types[c] == "string"]:
         if per_split:
             df = codes_per_group(df, c, ["split"])
         else:
-            df = encode_column(df, c, broadcast_if_bounded(dense_codes(train, c)))
-    if "bed_bath_ratio" in df.columns:
-        if per_split:
-            df = clean.cap_infinite(df, ["bed_bath_ratio"], by=["split"])
-        else:
-            df = clean.cap_infinite(df, ["bed_bath_ratio"], fit_rows=df.filter(F.col("split") == "train"))
-    features = [c for c in df.columns if c not in (*KEYS, "split", TARGET)]
+            df = encode_column(df, c, lookup_table(dense_codes(train, c)))
+    ratios = [c for c in features if types[c] == "double"]
+    if ratios:
+        df = clean.cap_infinite(df, ratios, by=["split"]) if per_split else clean.cap_infinite(df, ratios, fit_rows=train)
     scaled = scale.min_max_scale(df, features)
     return scaled.select(*KEYS, "split", *[F.col(c).cast("double").alias(c) for c in features])
 

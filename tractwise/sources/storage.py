@@ -16,10 +16,15 @@ from pyspark.sql import SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables: ``spark.checkpoint.dir``, else the warehouse folder."""
+    """The shared folder for stored tables: ``spark.checkpoint.dir``, else the warehouse folder.
+
+    On a cluster, a warehouse on the local disk of one machine is refused.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return root.rstrip("/")
 
 
