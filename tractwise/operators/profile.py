@@ -250,13 +250,14 @@ def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
         F.covar_samp("__x", "__y").alias("__cov"),
         F.stddev_samp("__x").alias("__sx"),
         F.stddev_samp("__y").alias("__sy"),
+        ((F.min("__x") < F.max("__x")) & (F.min("__y") < F.max("__y"))).alias("__vary"),
     )
     names = df.sparkSession.createDataFrame(
         [(numbers[tuple(sorted((a, b)))], a, b) for a, b in pairs], "__i int, a string, b string"
     )
     joined = F.broadcast(names).join(stats, "__i", "left")
     n = F.coalesce(F.col("__n"), F.lit(0))
-    r = F.when((n >= 2) & (F.col("__sx") > 0) & (F.col("__sy") > 0), F.col("__cov") / (F.col("__sx") * F.col("__sy")))
+    r = F.when(F.col("__vary") & (F.col("__sx") > 0) & (F.col("__sy") > 0), F.col("__cov") / (F.col("__sx") * F.col("__sy")))
     clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     r = F.when((F.col("a") == F.col("b")) & r.isNotNull(), F.lit(1.0)).otherwise(clamped)
     return joined.select("a", "b", n.cast("long").alias("n"), r.alias("r"))
