@@ -56,6 +56,25 @@ def test_scores_are_carried_probabilities():
     assert model.score([one[3], long, one[2]])[1] == pytest.approx(total, rel=1e-4)
 
 
+def test_lanes_read_every_sequence_whole():
+    sequences = [np.arange(n) + 100 * n for n in (1, 40, 3, 16, 17, 90, 2)]
+    read = {i: [] for i in range(3)}
+    for lanes, words, inside in GatedModel(7)._windows(sequences, 3):
+        for row, i in enumerate(lanes):
+            read[i] += words[1:, row][inside[:, row]].tolist()
+    together = ["".join(f"{w}," for w in words) for words in read.values()]
+    assert sum(map(len, read.values())) == sum(map(len, sequences))
+    assert all(any("".join(f"{w}," for w in s) in lane for lane in together) for s in sequences)
+
+
+def test_ends_of_long_texts_are_learned(spark):
+    # Made-up texts: only their ends show that "d" follows "c".
+    texts = ["a b " * 1100 + "c d " * 900] * 64 + ["c d " * 50]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    last = tl.text_likelihoods(frame, F.col("doc_id") < 64).where("doc_id = 64").first()
+    assert last["score"] > 0.7 * last["base_score"]
+
+
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(tl, "COMMON", 3)
     monkeypatch.setattr(tl, "VOCABULARY", 2)

@@ -7,12 +7,16 @@ runs through windows of a few words; gradients stop at a window's start, the sta
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from copy import copy
+
 import numpy as np
 
 HIDDEN = 32
 WINDOW = 16
 LANES = 64
 RATE = 0.01
+WARM_STEPS = 10
 SCORED_LANES = 1024
 
 
@@ -40,6 +44,18 @@ class GatedModel:
         }
         self.weights["member_bias"][-1, size - (classes - 1) * self.width :] = -1e9  # places without a word
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.reshape(-1) for w in self.weights.values()])
+
+    def copy(self, flat: np.ndarray | None = None) -> GatedModel:
+        """A model of its own with the same weights, or with those of ``flat``."""
+        other = copy(self)
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        parts = np.split(self.flat() if flat is None else flat, ends[:-1])
+        other.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), parts)}
+        return other
+
     def _step(self, word: np.ndarray, h: np.ndarray):
         w = self.weights
         a, b = w["word"][word], h @ w["state"]
@@ -75,49 +91,86 @@ class GatedModel:
                 back[own] += error @ w["member"][g].T
         return found, back
 
-    def gradients(self, words: np.ndarray, targets: np.ndarray, h: np.ndarray):
-        """Of the summed log probability of one window (steps by lanes); also that sum and the last state."""
+    def gradients(self, words: np.ndarray, targets: np.ndarray, h: np.ndarray, inside: np.ndarray | None = None):
+        """Of the summed log probability of one window (steps by lanes); also that sum and the last state.
+
+        Only places ``inside`` count; in each lane they come first.
+        """
+        inside = np.ones(words.shape, bool) if inside is None else inside
         grads = {k: np.zeros_like(v) for k, v in self.weights.items()}
         states, kept = [h], []
         for word in words:
             h, parts = self._step(word, h)
             states.append(h)
             kept.append(parts)
-        found, back = self._predict(np.concatenate(states[1:]), targets.reshape(-1), grads)
-        back = back.reshape(len(words), -1, HIDDEN)
+        back = np.zeros((*words.shape, HIDDEN), h.dtype)
+        found, back[inside] = self._predict(np.stack(states[1:])[inside], targets[inside], grads)
         later = np.zeros_like(h)
+        at_word, at_state = (np.empty((*words.shape, 3 * HIDDEN), h.dtype) for _ in range(2))
         for t in range(len(words) - 1, -1, -1):
             update, reset, new, inner = kept[t]
             total = later + back[t]
             to_new = total * update * (1 - new * new)
             to_update = total * (new - states[t]) * update * (1 - update)
             to_reset = to_new * inner * reset * (1 - reset)
-            np.add.at(grads["word"], words[t], np.concatenate([to_update, to_reset, to_new], axis=1))
-            at_state = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
-            grads["state"] += states[t].T @ at_state
-            later = total * (1 - update) + at_state @ self.weights["state"].T
+            np.concatenate([to_update, to_reset, to_new], axis=1, out=at_word[t])
+            np.concatenate([to_update, to_reset, to_new * reset], axis=1, out=at_state[t])
+            later = total * (1 - update) + at_state[t] @ self.weights["state"].T
+        grads["state"] += np.concatenate(states[:-1]).T @ at_state.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(words, axis=None, kind="stable")
+        own, first = np.unique(words.reshape(-1)[order], return_index=True)
+        grads["word"][own] = np.add.reduceat(at_word.reshape(-1, 3 * HIDDEN)[order], first)
         return grads, float(found.sum()), h
 
-    def fit(self, sequences: list[np.ndarray]) -> GatedModel:
-        """One pass over the sequences, laid end to end and dealt to parallel lanes, with Adam steps."""
-        if not sequences:
-            return self
-        stream = np.concatenate([np.array([self.start]), *sequences])
-        lanes = max(1, min(LANES, (len(stream) - 1) // WINDOW))
-        length = (len(stream) - 1) // lanes
-        starts = np.arange(lanes) * length
+    def _windows(self, sequences: Iterable[np.ndarray], lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(lanes, words, inside) of each window; a lane reads whole sequences, one after another."""
+        sequences = iter(sequences)
+        rest = [np.array([self.start])] * lanes
+        active = np.arange(lanes)
+        while len(active):
+            for i in active:
+                parts, n = [rest[i]], len(rest[i])
+                while n <= WINDOW and (more := next(sequences, None)) is not None:
+                    parts.append(more)
+                    n += len(more)
+                rest[i] = np.concatenate(parts) if len(parts) > 1 else parts[0]
+            active = np.array([i for i in active if len(rest[i]) > 1], np.int64)
+            block, sizes = np.full((len(active), WINDOW + 1), self.start), np.zeros(len(active), np.int64)
+            for row, i in enumerate(active):
+                part = rest[i][: WINDOW + 1]
+                block[row, : len(part)], sizes[row] = part, len(part) - 1
+                rest[i] = rest[i][WINDOW:]
+            if len(active):
+                yield active, block.T, np.arange(WINDOW)[:, None] < sizes
+
+    def fit(self, sequences: Iterable[np.ndarray], lanes: int = LANES, rate: float = RATE) -> int:
+        """One pass over whole sequences in parallel lanes, with an Adam step per ``lanes`` full windows; returns the words learned."""
         h = np.zeros((lanes, HIDDEN), np.float32)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for n, t in enumerate(range(0, length, WINDOW), 1):
-            places = starts + np.arange(t, min(t + WINDOW, length))[:, None]
-            grads, _, h = self.gradients(stream[places], stream[places + 1], h)
-            rate = RATE * min(1.0, 1.2 - t / length)
-            for k, g in grads.items():
-                g = g / places.size
+        mean, square, total = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(3))
+        learned = waiting = steps = 0
+
+        def improve():
+            for k, w in self.weights.items():
+                g = total[k] / waiting
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] += rate * (mean[k] / (1 - 0.9**n)) / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
-        return self
+                pace = rate * min(1.0, steps / WARM_STEPS) / (1 - 0.9**steps)
+                w += pace * mean[k] / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-6)
+                total[k][...] = 0
+
+        for active, words, inside in self._windows(sequences, lanes):
+            grads, _, h[active] = self.gradients(words[:-1], words[1:], h[active], inside)
+            for k, g in grads.items():
+                total[k] += g
+            waiting += int(inside.sum())
+            if waiting >= lanes * WINDOW:
+                steps += 1
+                improve()
+                learned, waiting = learned + waiting, 0
+        if waiting:
+            steps += 1
+            improve()
+        return learned + waiting
 
     def score(self, sequences: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each whole sequence; its state is carried from window to window."""

@@ -3,6 +3,9 @@
 The model's vocabulary is the commonest words. Any other word is "a rare word" to it, times the
 word's share among all rare words, so every text has a proper probability. Word counts come from
 all training texts; counts of words that are not among the commonest ones reach the texts in a join.
+
+The network reads every training text once and whole. Each round takes its share of the texts: tasks
+start from the same weights, learn from the texts of their partition, and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.llm.gated_network import GatedModel
+from tractwise.llm.gated_network import LANES, RATE, GatedModel
 from tractwise.llm.word_hash import word_hashes
 from tractwise.sources.stored import stored_table
 from tractwise.sources.tables import read_table
@@ -20,11 +23,15 @@ from tractwise.sources.tables import read_table
 #: Words the network tells apart, and words whose counts every task holds.
 VOCABULARY = 2000
 COMMON = 1 << 16
-#: The network is fitted on about so many training texts, of each at most so many words.
-SAMPLE_TEXTS = 2000
-SAMPLE_WORDS = 2048
+#: Rounds of learning, each on other texts.
+ROUNDS = 8
+#: With more training words the network reads more texts side by side, up to a limit.
+LANE_WORDS = 64_000
+MOST_LANES = 256
 END = np.uint64(0)
 _END, _RARE = 0, 1
+#: Weights are averaged in blocks of so many.
+_BLOCK = 4096
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -65,17 +72,46 @@ class WordTable:
         return np.append(np.where(known, self.number[at] if len(self.words) else 0, _RARE), _END)
 
 
-def _sampled(docs: DataFrame, table: WordTable, texts: int) -> list[np.ndarray]:
-    """Sequences of a bounded random choice of texts, the same in each run."""
-    share = SAMPLE_TEXTS / max(1, texts)
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text").limit(2 * SAMPLE_TEXTS)
+def _learned_weights(docs: DataFrame, table: WordTable, network: GatedModel, lanes: int, rate: float) -> np.ndarray:
+    """The network's weights after each task learned from its texts, averaged by the words they learned from."""
+    shared = docs.sparkSession.sparkContext.broadcast((table, network))
 
-    def number(batches):
+    def learn(batches):
+        table, network = shared.value
+        network = network.copy()
+        texts = (text.as_py() for batch in batches for text in batch.column("text"))
+        if n := network.fit((table.numbers(word_hashes(text)) for text in texts), lanes, rate):
+            flat = network.flat()
+            parts = [flat[at : at + _BLOCK].tobytes() for at in range(0, len(flat), _BLOCK)]
+            columns = [pa.array(range(len(parts)), pa.int32()), pa.array([n] * len(parts), pa.int64()), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "n", "weights"])
+
+    def average(batches):
+        sums: dict[int, list] = {}
         for batch in batches:
-            found = [table.numbers(word_hashes(t.as_py()))[:SAMPLE_WORDS].astype(np.int32).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["words"])
-
-    return [np.frombuffer(r["words"], np.int32).astype(np.int64) for r in chosen.mapInArrow(number, "words binary").collect()]
+            for block, n, weights in zip(*(batch.column(c).to_pylist() for c in ("block", "n", "weights"))):
+                own = sums.setdefault(block, [0, 0.0])
+                own[0] += n
+                own[1] = own[1] + n * np.frombuffer(weights, np.float32).astype(np.float64)
+        means = [(total / n).astype(np.float32).tobytes() for n, total in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["block", "weights"])
+
+    learned = docs.select("text").mapInArrow(learn, "block int, n long, weights binary").repartition("block")
+    blocks = {r["block"]: r["weights"] for r in learned.mapInArrow(average, "block int, weights binary").collect()}
+    shared.destroy()
+    return np.frombuffer(b"".join(blocks[k] for k in sorted(blocks)), np.float32)
+
+
+def fit_network(docs: DataFrame, table: WordTable, words: int) -> GatedModel:
+    """A network that has learned from all texts, which hold so many ``words``."""
+    network = GatedModel(table.size, _END)
+    lanes = min(MOST_LANES, max(LANES, words // LANE_WORDS))
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
+    for n in range(ROUNDS if words else 0):
+        weights = _learned_weights(docs.where(turn == n), table, network, lanes, RATE * min(1.0, 1.2 - n / ROUNDS))
+        if len(weights):
+            network = network.copy(weights)
+    return network
 
 
 def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
@@ -96,7 +132,7 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     ends = int(total[2])
     end_count = float(np.log10(ends + 0.1))
     rare_mass = float(np.log10(max(0.1, table.mass - table.own_mass - (ends + 0.1 if ends else 0))))
-    network = GatedModel(table.size, _END).fit(_sampled(learned, table, ends))
+    network = fit_network(learned, table, int(total[0]))
     shared = spark.sparkContext.broadcast((table, network))
 
     def score(batches):
