@@ -31,6 +31,15 @@ def test_variable_fields_and_first_lines(spark):
     assert drop_recurring_lines(frame.limit(0)).count() == 0
 
 
+def test_fields_whose_values_recur(spark):
+    # Made-up lines: every name and every day occurs in several of them.
+    line = "Posted by admin {} on {} in our regional news section today"
+    rows = [line.format(name, day) for name in ("ann", "bob", "cleo", "dan") for day in ("monday", "tuesday", "friday", "sunday")]
+    rows.append("Posted by admin ann without any of the usual words")
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if r["dropped_lines"]} == set(range(1, 16))
+
+
 def test_exact_lines_equal_brute_force(spark):
     # Made-up lines without a word in common, so that only exact repeats share a template.
     rng = random.Random(8)

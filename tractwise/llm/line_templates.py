@@ -1,8 +1,8 @@
 """Dropping lines that recur across documents, whatever their variable fields hold.
 
 Lines go down a tree of fixed depth: number of words, then the first words, where a word with a
-digit counts as variable. Within a leaf, a word that no other line has at its place is a variable
-field too; what remains is the line's template. Of a template that several documents share, the
+digit counts as variable. Within a leaf, a word is a variable field too if far fewer lines have it at
+its place than share most of the line's other words; what remains is the line's template. Of a template that several documents share, the
 first line stays and all others go. Everything runs as DataFrame operations.
 """
 
@@ -60,14 +60,18 @@ def _templates(docs: DataFrame, lines: DataFrame, scratch: ScratchTables) -> Dat
                      F.contains("word", F.lit(_NUMBER)).alias("variable")),
         "line_words",
     )
-    repeated = words.groupBy("word").agg(F.min("variant").alias("a"), F.max("variant").alias("b")).where("a <> b")
-    fixed = words.where("not variable").join(repeated.select("word"), "word", "left_semi")
-    return (
-        fixed.groupBy("leaf", "variant", "n_words")
-        .agg(F.count("*").alias("fixed"), F.sum(F.col("word").cast("decimal(38,0)")).alias("template"))
-        .where((F.col("fixed") >= FIXED_WORDS) & (F.col("fixed") >= FIXED_SHARE * F.col("n_words")))
-        .select("leaf", "variant", F.xxhash64("leaf", F.col("template").cast("string")).alias("template"))
+    words = words.where("not variable")
+    shared = words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+    found = words.join(shared, "word").groupBy("leaf", "variant", "n_words").agg(
+        F.sort_array(F.collect_list(F.struct("n", "word")), asc=False).alias("words")
     )
+    # So many lines share the least common of the words that a template must have
+    needed = F.greatest(F.lit(FIXED_WORDS), F.ceil(FIXED_SHARE * F.col("n_words"))).cast("int")
+    found = found.withColumn("needed", needed).where(F.size("words") >= F.col("needed"))
+    found = found.withColumn("lines", F.element_at("words", F.col("needed"))["n"])
+    fixed = F.filter("words", lambda w: 2 * w["n"] > F.col("lines"))
+    template = F.xxhash64("leaf", F.array_sort(F.transform(fixed, lambda w: w["word"])))
+    return found.select("leaf", "variant", template.alias("template"))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
