@@ -1,7 +1,7 @@
 import random
 import re
 
-from tractwise.llm.license_scan import PHRASES, license_notices, signature_rules
+from tractwise.llm.license_scan import LICENSES, PHRASES, license_notices, signature_rules
 
 SCHEMA = "doc_id long, text string, labels string"
 
@@ -45,3 +45,19 @@ def test_signatures_and_suppression(spark):
     assert got == dict(enumerate(cases.values()))
     assert sum(map(len, signature_rules().values())) > 200
     assert license_notices(frame.limit(0)).count() == 0
+
+
+def test_each_notice_is_found_alone(spark):
+    # Made-up notices: an identifier, an address or a name, and nothing else.
+    plain = lambda p: re.sub(r"\\S\{0,60\}", "x/", p).replace(r"\d", "4").replace("\\", "")
+    first = lambda p: re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", re.sub(r"\(\?:[^()]*(?:\([^()]*\)\??[^()]*)*\)\?", "", p))
+    name = lambda p: plain(first(p).replace("[sc]", "s").replace(" ?", " ").replace("v?", "v"))
+    cases = []
+    for family in LICENSES.values():
+        for label, words, short, web in family:
+            short = re.sub(r"\(\?:(.*?)\|.*\)", r"\1", short)
+            cases += [(label, f"SPDX-License-Identifier: {plain(short)}"), (label, f"https://{plain(web)}"), (label, f"Released under the {name(words)}")]
+    frame = spark.createDataFrame([(i, t, None) for i, (_, t) in enumerate(cases)], SCHEMA)
+    got = {r["doc_id"]: r["labels"].split(",") for r in license_notices(frame).collect()}
+    missing = [(label, text, got[i]) for i, (label, text) in enumerate(cases) if label not in got[i]]
+    assert not missing

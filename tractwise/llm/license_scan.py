@@ -1,14 +1,16 @@
 """Licence notices in texts: three fixed phrases, and ordered signature rules for known licences.
 
 Signature rules pair the ways in which notices name a licence with the names of the licences. A
-family of rules is tried only on texts that hold its keyword. Rules apply in order of priority and
+rule is tried only on texts that hold its keyword, which is part of whatever the rule matches. Rules apply in order of priority and
 each takes the intervals it matches out of the text, so a shorter or vaguer signature inside an
 interval that is already explained finds nothing there. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tractwise.sources.tables import read_table
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 PHRASE_SCORE = 0.5
 
-#: Keyword of a family, then (label, name as text would put it, short identifier, place on the web) from the
+#: A word in all names of a family, then (label, name as text would put it, short identifier, place on the web) from the
 #: most specific to the least. A space in a name stands for any short gap without letters or digits.
 LICENSES = {
     "public": [
@@ -54,8 +56,9 @@ LICENSES = {
     ],
     "mit": [
         ("mit-0", r"MIT No Attribution", r"MIT-0", r"opensource\.org/licenses/MIT-0"),
-        ("mit", r"(?:MIT|Expat)", r"MIT", r"opensource\.org/licenses/MIT"),
+        ("mit", r"MIT", r"MIT", r"opensource\.org/licenses/MIT"),
     ],
+    "expat": [("mit", r"Expat", r"MIT", r"opensource\.org/licenses/MIT")],
     "creative": [
         ("cc0-1.0", r"Creative Commons (?:Zero|CC0)", r"CC0-1\.0", r"creativecommons\.org/publicdomain/zero"),
         ("cc-by-nc-sa", r"Creative Commons Attribution Non ?Commercial Share ?Alike", r"CC-BY-NC-SA-\d\.\d", r"creativecommons\.org/licenses/by-nc-sa"),
@@ -79,8 +82,8 @@ LICENSES = {
     "unlicense": [("unlicense", r"Unlicense", r"Unlicense", r"unlicense\.org")],
     "artistic": [("artistic-2.0", r"Artistic(?: Licen[sc]e)? 2\.0", r"Artistic-2\.0", r"opensource\.org/licenses/Artistic-2")],
     "wtfpl": [("wtfpl", r"WTFPL", r"WTFPL", r"wtfpl\.net")],
-    "open database": [("odbl-1.0", r"Open Database", r"ODbL-1\.0", r"opendatacommons\.org/licenses/odbl")],
-    "sil open": [("ofl-1.1", r"SIL Open Font", r"OFL-1\.1", r"scripts\.sil\.org/OFL")],
+    "database": [("odbl-1.0", r"Open Database", r"ODbL-1\.0", r"opendatacommons\.org/licenses/odbl")],
+    "sil": [("ofl-1.1", r"SIL Open Font", r"OFL-1\.1", r"scripts\.sil\.org/OFL")],
 }
 
 #: The ways to name a licence, surest first, with the score each gives.
@@ -98,16 +101,23 @@ _WORD_CHARS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def signature_rules() -> dict[str, list[tuple[str, float, str]]]:
-    """For each keyword its rules (label, score, regular expression), first to apply first."""
+def _keyword(form: str, word: str, web: str) -> str:
+    """Lower-case text that every match of a form holds."""
+    if "%(short)s" in form:
+        return "spdx-license-identifier"
+    return re.match(r"(?:[\w/-]|\\\.)+", web)[0].replace("\\", "").lower() if "%(web)s" in form else word
+
+
+def signature_rules() -> dict[str, list[tuple[str, float, str, str]]]:
+    """For each family its rules (label, score, regular expression, keyword), first to apply first."""
     gapped = lambda pattern: pattern.replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
     return {
-        keyword: [
-            (label, score, "(?i)" + gapped(form % {"name": name, "short": short, "web": web}))
+        word: [
+            (label, score, "(?i)" + gapped(form % {"name": name, "short": short, "web": web}), _keyword(form, word, web))
             for label, name, short, web in family
             for score, form in FORMS
         ]
-        for keyword, family in LICENSES.items()
+        for word, family in LICENSES.items()
     }
 
 
@@ -124,17 +134,18 @@ def _words(text: Column) -> Column:
 
 def _signatures(text: Column) -> Column:
     """{labels, score} of the signature rules that still match once those before them have taken their intervals."""
-    families = F.array(
+    in_order = (rule for family in signature_rules().values() for rule in family)
+    groups = F.array(
         *(
             F.struct(
                 F.lit(keyword).alias("keyword"),
-                F.array(*(F.struct(*map(F.lit, rule)) for rule in rules)).alias("rules"),
+                F.array(*(F.struct(*map(F.lit, rule[:3])) for rule in rules)).alias("rules"),
             )
-            for keyword, rules in signature_rules().items()
+            for keyword, rules in groupby(in_order, lambda rule: rule[3])
         )
     )
     lowered = F.lower(text)
-    rules = F.flatten(F.transform(F.filter(families, lambda f: F.contains(lowered, f["keyword"])), lambda f: f["rules"]))
+    rules = F.flatten(F.transform(F.filter(groups, lambda g: F.contains(lowered, g["keyword"])), lambda g: g["rules"]))
     start = F.struct(text.alias("text"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
 
     def apply(state: Column, rule: Column) -> Column:
