@@ -8,7 +8,6 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tractwise.llm import token_pairs
 from tractwise.llm.byte_bpe import byte_letters
 from tractwise.llm.token_pairs import PairNumbers, align_tokens
 
@@ -64,10 +63,10 @@ def texts_with_odd_ones():
     return [None, "", " ", "a", "token " * 3000, "same text", "same text", *made]
 
 
-def aligned(spark, texts):
+def aligned(spark, texts, **sizes):
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_a string").repartition(5)
-    return [tuple(r)[1:] for r in align_tokens(docs, BYTE_FILE, PIECE_FILE).orderBy("doc_id").collect()]
+    return [tuple(r)[1:] for r in align_tokens(docs, BYTE_FILE, PIECE_FILE, **sizes).orderBy("doc_id").collect()]
 
 
 def test_alignment_equals_one_made_token_by_token(spark):
@@ -75,12 +74,9 @@ def test_alignment_equals_one_made_token_by_token(spark):
     assert aligned(spark, texts) == expected(texts)
 
 
-def test_slices_and_partial_sums_do_not_change_the_result(spark, monkeypatch):
+def test_slices_and_partial_sums_do_not_change_the_result(spark):
     texts = texts_with_odd_ones()[:20]
-    whole = aligned(spark, texts)
-    monkeypatch.setattr(token_pairs, "SLICE_TOKENS", 50)
-    monkeypatch.setattr(token_pairs, "FAN_IN", 2)
-    assert aligned(spark, texts) == whole
+    assert aligned(spark, texts, slice_tokens=50, fan_in=2) == expected(texts)
 
 
 def test_an_empty_table_gives_an_empty_one(spark):

@@ -151,7 +151,7 @@ class PairNumbers:
         return numbers
 
 
-def _slices(batches, vocabularies: tuple[np.ndarray, np.ndarray]):
+def _slices(batches, vocabularies: tuple[np.ndarray, np.ndarray], most: int):
     """(doc ids, alignment) for consecutive rows of stored token ids."""
 
     def aligned(batch, start, stop):
@@ -161,7 +161,7 @@ def _slices(batches, vocabularies: tuple[np.ndarray, np.ndarray]):
     for batch in batches:
         start = tokens = 0
         for i, size in enumerate(batch.column("n").to_pylist()):
-            if tokens and tokens + size > SLICE_TOKENS:
+            if tokens and tokens + size > most:
                 yield aligned(batch, start, i)
                 start, tokens = i, 0
             tokens += size
@@ -174,8 +174,8 @@ def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return distinct, np.bincount(at, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
-def _sum_vectors(vectors: DataFrame, parts: int) -> DataFrame:
-    """Add up (block, part, counts) with equal blocks, ``FAN_IN`` parts at a time."""
+def _sum_vectors(vectors: DataFrame, parts: int, fan_in: int) -> DataFrame:
+    """Add up (block, part, counts) with equal blocks, ``fan_in`` parts at a time."""
 
     def add(batches):
         sums: dict[tuple[int, int], np.ndarray] = {}
@@ -189,21 +189,23 @@ def _sum_vectors(vectors: DataFrame, parts: int) -> DataFrame:
         )
 
     while parts > 1:
-        parts = -(-parts // FAN_IN)
+        parts = -(-parts // fan_in)
         joined = vectors.select("block", (F.col("part") % parts).cast("int").alias("part"), "counts")
         vectors = joined.repartition("block", "part").mapInArrow(add, joined.schema)
     return vectors
 
 
-def pair_counts(tokens: DataFrame, vocabularies: tuple[np.ndarray, np.ndarray], scratch: ScratchTables) -> tuple[PairNumbers, np.ndarray]:
+def pair_counts(
+    tokens: DataFrame, vocabularies: tuple[np.ndarray, np.ndarray], scratch: ScratchTables, slice_tokens: int, fan_in: int
+) -> tuple[PairNumbers, np.ndarray]:
     """The number of every pair that is linked in stored token ids, and how often each one is."""
 
     def count(batches):
         pairs, counts, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-        for _, alignment in _slices(batches, vocabularies):
+        for _, alignment in _slices(batches, vocabularies, slice_tokens):
             found, n = np.unique(alignment.pairs, return_counts=True)
             pairs, counts, held = [*pairs, found], [*counts, n], held + len(found)
-            if held > SLICE_TOKENS:
+            if held > slice_tokens:
                 pairs, counts = ([x] for x in _summed(pairs, counts))
                 held = 0
         columns = _summed(pairs, counts)
@@ -226,12 +228,19 @@ def pair_counts(tokens: DataFrame, vocabularies: tuple[np.ndarray, np.ndarray],
 
     vectors = partial.mapInArrow(vector, "block int, part int, counts binary")
     total = np.zeros(-(-len(numbers.pairs) // BLOCK) * BLOCK, np.int64)
-    for row in _sum_vectors(vectors, max(2, partial.rdd.getNumPartitions())).collect():
+    for row in _sum_vectors(vectors, max(2, partial.rdd.getNumPartitions()), fan_in).collect():
         total[row["block"] * BLOCK : (row["block"] + 1) * BLOCK] += np.frombuffer(row["counts"], np.int64)
     return numbers, total[: len(numbers.pairs)]
 
 
-def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, scratch: ScratchTables | None = None) -> DataFrame:
+def align_tokens(
+    docs: DataFrame,
+    byte_file: str,
+    piece_file: str,
+    scratch: ScratchTables | None = None,
+    slice_tokens: int = SLICE_TOKENS,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
     """Align the tokens of every text under a byte-level and a sentence-piece tokenizer.
 
     Returns doc_id, n_a and n_b (tokens of each), n_groups, n_links, n_best (links whose pair is the
@@ -262,7 +271,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, scratch: Scra
 
     both = Vocabularies(byte_json, piece_model)
     vocabularies = both.byte_lengths, both.piece_lengths
-    numbers, counts = pair_counts(tokens, vocabularies, scratch)
+    numbers, counts = pair_counts(tokens, vocabularies, scratch, slice_tokens, fan_in)
     highest = np.zeros(len(both.piece_lengths), np.int64)
     piece_of = numbers.pairs % len(both.piece_lengths)
     np.maximum.at(highest, piece_of, counts)
@@ -270,7 +279,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, scratch: Scra
 
     def look_up(batches):
         numbers, counts, best = known.value
-        for doc_id, found in _slices(batches, vocabularies):
+        for doc_id, found in _slices(batches, vocabularies, slice_tokens):
             at = numbers.of(found.pairs)
             sums = [np.concatenate(([0], np.cumsum(x[at])))[found.pairs_at] for x in (best, counts)]
             links = np.diff(found.pairs_at)
