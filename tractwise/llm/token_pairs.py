@@ -30,7 +30,7 @@ from tractwise.sources.stored import ScratchTables
 from tractwise.sources.tables import read_table
 
 #: Token ids that are aligned in one go, unless one text has more.
-SLICE_TOKENS = 2_000_000
+SLICE_TOKENS = 500_000
 #: Counts per row of a count vector, and vectors that one step of the tree adds up.
 BLOCK = 8192
 FAN_IN = 16
@@ -38,6 +38,11 @@ FAN_IN = 16
 _SPACE_PIECE = "▁"
 
 
+def _id_type(lengths: np.ndarray) -> np.dtype:
+    """The smallest type that holds every id of a vocabulary."""
+    return np.min_scalar_type(len(lengths) - 1).newbyteorder("<")
+
+
 class Vocabularies:
     """Both tokenizers with the byte lengths of their tokens; special strings in texts are plain text."""
 
@@ -53,6 +58,7 @@ class Vocabularies:
         #: Byte-level tokens have one letter for each byte.
         letters = {i: len(token) for token, i in json.loads(byte_json)["model"]["vocab"].items()}
         self.byte_lengths = np.array([letters.get(i, 0) for i in range(1 + max(letters))])
+        self.id_types = tuple(_id_type(x) for x in (self.byte_lengths, self.piece_lengths))
 
     def ids(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text after one space; none if it is null or empty or the pieces do not spell it."""
@@ -60,8 +66,8 @@ class Vocabularies:
             pieces = self._pieces.encode(text)
             if b"".join(map(self._piece_bytes.__getitem__, pieces)) == b" " + text.encode():
                 ids = self._bytes.encode_to_numpy(" " + text, disallowed_special=())
-                return ids.astype("<u4"), np.array(pieces, "<u4")
-        return np.zeros(0, "<u4"), np.zeros(0, "<u4")
+                return ids.astype(self.id_types[0]), np.array(pieces, self.id_types[1])
+        return np.zeros(0, self.id_types[0]), np.zeros(0, self.id_types[1])
 
 
 @lru_cache(maxsize=1)
@@ -155,7 +161,10 @@ def _slices(batches, vocabularies: tuple[np.ndarray, np.ndarray], most: int):
     """(doc ids, alignment) for consecutive rows of stored token ids."""
 
     def aligned(batch, start, stop):
-        a, b = ([np.frombuffer(x, "<u4") for x in batch.column(c)[start:stop].to_pylist()] for c in ("a_ids", "b_ids"))
+        a, b = (
+            [np.frombuffer(x, _id_type(lengths)) for x in batch.column(c)[start:stop].to_pylist()]
+            for c, lengths in zip(("a_ids", "b_ids"), vocabularies)
+        )
         return batch.column("doc_id")[start:stop], Alignment(a, b, *vocabularies)
 
     for batch in batches:
@@ -261,10 +270,15 @@ def align_tokens(
     def tokenize(batches):
         vocabularies = _worker_vocabularies(*models.value)
         for batch in batches:
-            ids = [vocabularies.ids(text.as_py()) for text in batch.column("text")]
-            columns = [pa.array([x[k].tobytes() for x in ids], pa.binary()) for k in (0, 1)]
-            sizes = pa.array([len(a) + len(b) for a, b in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, *columns], ["doc_id", "n", "a_ids", "b_ids"])
+            start, size, ids = 0, 0, []
+            for i, text in enumerate(batch.column("text"), 1):
+                ids.append(vocabularies.ids(text.as_py()))
+                size += len(ids[-1][0])
+                if size > slice_tokens or i == batch.num_rows:
+                    columns = [pa.array([x[k].tobytes() for x in ids], pa.binary()) for k in (0, 1)]
+                    sizes = pa.array([len(a) + len(b) for a, b in ids], pa.int64())
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id")[start:i], sizes, *columns], ["doc_id", "n", "a_ids", "b_ids"])
+                    start, size, ids = i, 0, []
 
     tokens = docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, n long, a_ids binary, b_ids binary")
     tokens = scratch.store(tokens, "aligned_token_ids")
