@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,9 @@ from tractwise.functions.split import SPLIT_56_24_20, SPLIT_81_9_10, split_colum
 from tractwise.operators import clean, outliers, profile, scale, segment
 from tractwise.operators.distributions import histogram
 from tractwise.operators.joins import lookup_table
+from tractwise.operators.kmeans_batch import fit_many
 from tractwise.operators.ranking import dense_codes, encode_column
+from tractwise.operators.segment_model import SegmentModel, fit_segments
 from tractwise.sources.tables import Tables
 
 CUSTOMER_COLUMNS = ["customer_id", "gender", "age", "annual_income", "spending_score"]
@@ -123,20 +124,31 @@ RAW_FEATURES = ["age", "annual_income", "spending_score", "gender_female", "gend
 PROFILE_COLUMNS = ["age", "annual_income", "spending_score", "gender_female", "gender_male"]
 
 
-def _segmented(points: DataFrame, features, k: int, order_feature: str, seed: int = 42, restarts: int = 10):
-    cached = points.withColumns({f: F.col(f).cast("double") for f in features}).persist(StorageLevel.MEMORY_AND_DISK)
-    fit = segment.relabel_by(segment.fit_kmeans(cached, features, k, seed, restarts=restarts), order_feature)
-    return cached.withColumn("cluster", fit.assign()), fit
+def _segment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return with_gender_indicators(_split(clean_customers(_raw(spark, base_dir)), SPLIT_81_9_10))
 
 
-def customer_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
-    """Train customers in ``k`` clusters of standardised age, income, score and gender, numbered by mean age."""
-    labelled, _ = _segmented(_train_points(spark, base_dir), SEGMENT_FEATURES, k, "z_age")
-    return labelled.select(
-        "customer_id",
-        F.col("cluster").cast("int"),
-        *[F.col(c).cast("int").alias(c) for c in ["age", "annual_income", "spending_score", "gender_female", "gender_male"]],
-    )
+def train_segments(spark: SparkSession, base_dir: str, k: int = 4) -> str:
+    """Learn ``k`` segments from train customers, numbered by mean age, and store them as a model; returns its folder."""
+    train = _segment_rows(spark, base_dir).filter(F.col("split") == "train")
+    return fit_segments(train, SCORE_COLUMNS, list(GENDER_INDICATORS.values()), k, "age").store(spark, "models/customer_segments")
+
+
+def customer_segments(spark: SparkSession, base_dir: str, model: str | None = None) -> DataFrame:
+    """Train customers with their segment, from a stored ``model`` or one that is learned and stored now."""
+    segments = SegmentModel.load(spark, model or train_segments(spark, base_dir))
+    train = _segment_rows(spark, base_dir).filter(F.col("split") == "train")
+    return train.select("customer_id", segments.assign().alias("cluster"), *(F.col(c).cast("int").alias(c) for c in PROFILE_COLUMNS))
+
+
+def new_customer_segments(spark: SparkSession, base_dir: str, model: str | None = None) -> DataFrame:
+    """Validate and test customers with the segment they fall into, learned without them.
+
+    A later job passes the folder that :func:`train_segments` returned and reads the stored model alone.
+    """
+    segments = SegmentModel.load(spark, model or train_segments(spark, base_dir))
+    others = _segment_rows(spark, base_dir).filter(F.col("split") != "train")
+    return others.select("customer_id", "split", segments.assign().alias("cluster"))
 
 
 def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,20 +161,18 @@ def scaling_comparison(spark: SparkSession, base_dir: str, k: int = 4, seed: int
 
     Both variants' restarts are fitted together, sharing every pass over the rows.
     """
-    from tractwise.operators.kmeans_batch import fit_many
-
     points = _train_points(spark, base_dir)
     columns = list(dict.fromkeys(SEGMENT_FEATURES + RAW_FEATURES))
-    cached = points.withColumns({f: F.col(f).cast("double") for f in columns}).persist(StorageLevel.MEMORY_AND_DISK)
+    points = points.withColumns({f: F.col(f).cast("double") for f in columns})
     variants = {"scaled": (SEGMENT_FEATURES, "z_age"), "raw": (RAW_FEATURES, "age")}
     configs = [(k, seed + r, feats) for feats, _ in variants.values() for r in range(restarts)]
-    fits = fit_many(cached, columns, configs)
+    fits = fit_many(points, columns, configs)
     parts = []
     for v, (name, (feats, order_feature)) in enumerate(variants.items()):
         own = fits[v * restarts:(v + 1) * restarts]
         best = segment.best_per_k(own)[k]
         clustering = segment.relabel_by(segment.Clustering(k, list(feats), best.centers, best.inertia, best.sizes), order_feature)
-        labelled = cached.withColumn("cluster", clustering.assign())
+        labelled = points.withColumn("cluster", clustering.assign())
         parts.append(segment.cluster_profile(labelled, "cluster", PROFILE_COLUMNS).withColumn("variant", F.lit(name)))
     both = parts[0].unionByName(parts[1])
     return both.select("variant", "cluster", "size", *PROFILE_COLUMNS)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from tractwise.operators.columns import drop_columns
 from tractwise.operators.features import county_indicators, county_label, derived_features, micro_to_degrees
 from tractwise.operators.joins import lookup_table
 from tractwise.operators.ranking import codes_per_group, dense_codes, encode_column
+from tractwise.operators.segment_model import fit_segments
 from tractwise.plans.extract import snapshot
 from tractwise.plans.features import MEDIAN_COLUMNS, MODE_COLUMNS
 from tractwise.plans.parcels import FEATURE_SOURCES
@@ -169,15 +169,23 @@ def numeric_matrix(df: DataFrame, per_split: bool = False) -> DataFrame:
     return scaled.select(*KEYS, "split", *[F.col(c).cast("double").alias(c) for c in features])
 
 
+def located_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parcel records with both coordinates."""
+    return Tables(spark, base_dir).properties.select("id", "latitude", "longitude").na.drop(subset=["latitude", "longitude"])
+
+
 def parcel_location_clusters(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Located records in ``k`` k-means clusters of standardised coordinates, numbered by mean longitude."""
-    df = Tables(spark, base_dir).properties.select("id", "latitude", "longitude")
-    df = df.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    fitted = scale.fit_standard(df, ["latitude", "longitude"])
-    z = {f"z_{c}": (F.col(c) - F.lit(float(m))) / F.lit(float(s) if s else 1.0) for c, (m, s) in fitted.items() if m is not None}
-    points = df.withColumns(z).persist(StorageLevel.MEMORY_AND_DISK)
-    if not z:
-        return df.withColumn("cluster", F.lit(None).cast("int"))
-    distinct = points.select("z_latitude", "z_longitude").distinct().limit(k).count()
-    fit = segment.relabel_by(segment.fit_kmeans(points, ["z_latitude", "z_longitude"], min(k, max(distinct, 1)), restarts=10), "z_longitude")
-    return points.select("id", "latitude", "longitude", fit.assign().alias("cluster"))
+    records = located_records(spark, base_dir)
+    model = fit_segments(records, ["latitude", "longitude"], [], k, "longitude")
+    cluster = model.assign() if model.centers else F.lit(None).cast("int")
+    return records.select("id", "latitude", "longitude", cluster.alias("cluster"))
+
+
+def parcel_location_elbow_curve(spark: SparkSession, base_dir: str, restarts: int = 10) -> DataFrame:
+    """Within-cluster sum of squares for k = 1..11 over standardised coordinates of all located records."""
+    columns = ["latitude", "longitude"]
+    records = located_records(spark, base_dir)
+    points = scale.apply_standard(records, scale.fit_standard(records, columns)).select(*columns)
+    curve = segment.elbow_curve(points, columns, range(1, 12), restarts=restarts)
+    return spark.createDataFrame([(int(k), float(v)) for k, v in curve], "k int, inertia double")
