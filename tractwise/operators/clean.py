@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 from tractwise.operators.columns import drop_columns, quoted
 from tractwise.operators.joins import join_null_safe, lookup_table
 from tractwise.operators.profile import row_present_count
-from tractwise.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles, unpivot_numeric
+from tractwise.operators.quantiles import DEFAULT_ACCURACY, column_quantiles
 
 INF = float("inf")
 
@@ -113,10 +113,8 @@ def fill_constant(column: Column, value) -> Column:
 def train_medians(
     df: DataFrame, columns: Sequence[str], split_col: str = "split", accuracy: int = DEFAULT_ACCURACY
 ) -> dict[str, float | None]:
-    """Exact medians of ``columns`` over train rows (one stacked pass; bounded result)."""
-    train = df.filter(F.col(split_col) == "train")
-    long = unpivot_numeric(train, columns, (), "column_name")
-    med = exact_quantiles(long, "__v", {"median": 0.5}, by=["column_name"], accuracy=accuracy)
+    """Exact medians of ``columns`` over train rows; one row per column reaches the driver."""
+    med = column_quantiles(df.filter(F.col(split_col) == "train"), columns, {"median": 0.5}, accuracy=accuracy)
     found = {r["column_name"]: r["median"] for r in med.collect()}
     return {c: found.get(c) for c in columns}
 

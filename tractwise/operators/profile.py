@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from tractwise.functions.text import value_text
+from tractwise.operators.column_summaries import summary_table
 from tractwise.operators.columns import quoted
 from tractwise.operators.quantiles import DEFAULT_ACCURACY, QUARTILES, exact_quantiles, unpivot_numeric
 
@@ -73,8 +74,12 @@ def describe(
     """``by..., column_name, count, mean, std, min, q25, q50, q75, max`` per numeric column.
 
     ``std`` is the sample deviation (NULL below two values); quantiles are exact
-    and linearly interpolated. All columns share one stacked pass.
+    and linearly interpolated. Columns are read side by side; only with very many groups are they stacked.
     """
+    figures = ["n", "mean", "std", "min", *QUARTILES, "max"]
+    table = summary_table(df, columns, QUARTILES, by, figures)
+    if table is not None:
+        return table.withColumnRenamed("n", "count")
     long = unpivot_numeric(df, columns, by, "column_name")
     keys = [*by, "column_name"]
     out = exact_quantiles(

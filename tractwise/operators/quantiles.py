@@ -32,6 +32,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.operators.column_summaries import summary_table
 from tractwise.operators.joins import join_null_safe, lookup_table
 from tractwise.sources.stored import stored_table
 
@@ -196,9 +197,12 @@ def column_quantiles(
 ) -> DataFrame:
     """Quantiles of several columns at once: one row per group and column name.
 
-    The columns are stacked into one long value column so that a single pair
-    of passes serves all of them.
+    Columns are read side by side. Only with very many groups are they stacked into one long value column.
     """
+    if name_col == "column_name":
+        table = summary_table(df, columns, probs, by, ["n", *probs])
+        if table is not None:
+            return table
     long = unpivot_numeric(df, columns, by, name_col)
     return exact_quantiles(long, "__v", probs, by=[*by, name_col], accuracy=accuracy)
 
