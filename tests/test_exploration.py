@@ -4,7 +4,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql, duckdb_connection
 from tractwise.operators import inference
-from tractwise.operators.profile import correlation_pairs
+from tractwise.operators.comoments import correlation_pairs
 from tractwise.plans import exploration as ex
 from tractwise.plans.extract import LATEST_SALE_SNAPSHOT_SQL
 

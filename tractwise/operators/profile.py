@@ -231,43 +231,6 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
     )
 
 
-def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``a, b, n, r``: Pearson r for each pair over rows where both are non-NULL.
-
-    r is NULL when fewer than two rows qualify or either side is constant over
-    them; r(a, b) equals r(b, a). The pairs are stacked into ``(a, b, x, y)`` rows and aggregated per
-    pair, so the work grows with rows times pairs, spread over all tasks.
-    """
-    numbers = {pair: i for i, pair in enumerate(sorted({tuple(sorted(p)) for p in pairs}))}
-    cells = F.array(*[
-        F.struct(
-            F.lit(i).alias("__i"),
-            quoted(a).cast("double").alias("__x"),
-            quoted(b).cast("double").alias("__y"),
-        )
-        for (a, b), i in numbers.items()
-    ])
-    long = df.select(F.explode(cells).alias("__c")).select("__c.*").filter(
-        F.col("__x").isNotNull() & F.col("__y").isNotNull()
-    )
-    stats = long.groupBy("__i").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.covar_samp("__x", "__y").alias("__cov"),
-        F.stddev_samp("__x").alias("__sx"),
-        F.stddev_samp("__y").alias("__sy"),
-        ((F.min("__x") < F.max("__x")) & (F.min("__y") < F.max("__y"))).alias("__vary"),
-    )
-    names = df.sparkSession.createDataFrame(
-        [(numbers[tuple(sorted((a, b)))], a, b) for a, b in pairs], "__i int, a string, b string"
-    )
-    joined = F.broadcast(names).join(stats, "__i", "left")
-    n = F.coalesce(F.col("__n"), F.lit(0))
-    r = F.when(F.col("__vary") & (F.col("__sx") > 0) & (F.col("__sy") > 0), F.col("__cov") / (F.col("__sx") * F.col("__sy")))
-    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    r = F.when((F.col("a") == F.col("b")) & r.isNotNull(), F.lit(1.0)).otherwise(clamped)
-    return joined.select("a", "b", n.cast("long").alias("n"), r.alias("r"))
-
-
 def crosstab_counts(df: DataFrame, row_col: str, col_col: str, name: str = "n") -> DataFrame:
     """Zero-filled counts for every pair of levels of two columns; rows missing either are excluded.
 

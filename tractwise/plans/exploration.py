@@ -8,9 +8,9 @@ from pyspark.sql.types import NumericType
 
 from tractwise.functions.split import SPLIT_56_24_20, split_column
 from tractwise.operators import inference
+from tractwise.operators.comoments import correlation_pairs
 from tractwise.operators.distributions import box_summary
 from tractwise.operators.joins import join_null_safe
-from tractwise.operators.profile import correlation_pairs
 from tractwise.operators.quantiles import exact_quantiles
 from tractwise.operators.relational import first_per_key
 from tractwise.plans.extract import LATEST_SALE_SNAPSHOT_SQL, LATEST_SOLD_RECORDS_SQL, distinct_sales, latest_sold_records
