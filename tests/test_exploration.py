@@ -9,6 +9,9 @@ from tractwise.plans import exploration as ex
 from tractwise.plans.extract import LATEST_SALE_SNAPSHOT_SQL
 
 CASES = [
+    (ex.zip_error_t_tests, ex.ZIP_ERROR_T_TESTS_SQL, ("p_value", "verdict")),
+    (ex.describe_by_split, ex.DESCRIBE_BY_SPLIT_SQL, None),
+    (ex.county_histograms, ex.COUNTY_HISTOGRAMS_SQL, None),
     (ex.county_logerror_boxes, ex.COUNTY_LOGERROR_BOXES_SQL, None),
     (ex.zip_error_summary, ex.ZIP_ERROR_SUMMARY_SQL, None),
     (ex.monthly_sales_by_county, ex.MONTHLY_SALES_BY_COUNTY_SQL, None),
@@ -25,9 +28,10 @@ def test_matches_sql(spark, query, sql, drop, scale):
     base = data_dir(scale)
     df = query(spark, base)
     if drop:
-        p = df.select(drop).first()[0]
+        names = [drop] if isinstance(drop, str) else drop
+        p = df.select(names[0]).first()[0]
         assert p is None or 0.0 <= p <= 1.0
-        df = df.drop(drop)
+        df = df.drop(*names)
     assert_matches_sql(df, base, sql)
 
 
@@ -117,3 +121,21 @@ def test_correlations_cover_all_columns_and_are_symmetric(spark, sf001):
         [(a, b) for a in "xyz" for b in "xyz"],
     ).collect()}
     assert len(r) == 9 and r["x", "y"] == r["y", "x"] and r["x", "x"] == 1.0 and r["x", "z"] is None
+
+
+def test_zip_verdicts_follow_the_p_value(spark, sf001):
+    rows = ex.zip_error_t_tests(spark, sf001).collect()
+    overall = np.mean(_group_values(sf001, "TRUE"))
+    for r in rows:
+        if r["t"] is None:
+            assert r["verdict"] is r["p_value"] is r["df"] is None
+        else:
+            side = "higher" if r["mean_logerror"] > overall else "lower"
+            assert r["verdict"] == (side if r["p_value"] < 0.01 else "none")
+
+
+def test_location_clusters_share_out_all_sales(spark, sf001):
+    rows = ex.location_cluster_errors(spark, sf001).collect()
+    assert [r["cluster"] for r in sorted(rows, key=lambda r: r["longitude"])] == [0, 1, 2]
+    assert sum(r["n"] for r in rows) == len(_group_values(sf001, "TRUE"))
+    assert len({(r["f"], r["p_value"]) for r in rows}) == 1

@@ -70,3 +70,18 @@ def test_quarantine_and_valid_sales_partition_the_ids(spark, sf001):
     every = {r.id for r in Tables(spark, sf001).predictions.select("id").distinct().collect()}
     assert v | set(q) == every
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"unknown_parcel"}
+
+
+def test_left_out_records_and_kept_ones_are_the_snapshot(spark, sf001):
+    from tractwise.plans.extract import snapshot
+    from tractwise.plans.maintenance import snapshot_without_bad_records
+    from tractwise.sources.storage import latest_complete_version
+
+    kept = {tuple(r) for r in snapshot_without_bad_records(spark, sf001).select("id", "prediction_id").collect()}
+    left_out = spark.read.parquet(latest_complete_version(spark, "left_out_records"))
+    rows = [tuple(r) for r in left_out.collect()]
+    bad = {(r["record_id"], r["reason"]) for r in spark.read.parquet(f"{sf001}/bad_records.parquet").collect()}
+    everything = {tuple(r) for r in snapshot(spark, sf001).select("id", "prediction_id").collect()}
+    assert left_out.columns == ["id", "prediction_id", "reason"] and len(rows) == len(set(rows))
+    assert kept | {r[:2] for r in rows} == everything and not kept & {r[:2] for r in rows}
+    assert {(r[0], r[2]) for r in rows} <= bad

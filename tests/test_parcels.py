@@ -10,6 +10,7 @@ CASES = [
     (parcels.one_record_per_parcel, parcels.ONE_RECORD_PER_PARCEL_SQL),
     (parcels.resent_sale_copies, parcels.RESENT_SALE_COPIES_SQL),
     (parcels.single_unit_parcels, parcels.SINGLE_UNIT_PARCELS_SQL),
+    (parcels.single_unit_rule_gains, parcels.SINGLE_UNIT_RULE_GAINS_SQL),
     (parcels.plausible_parcels, parcels.PLAUSIBLE_PARCELS_SQL),
     (parcels.la_midcentury_parcels, parcels.LA_MIDCENTURY_PARCELS_SQL),
     (parcels.parcels_by_value, parcels.PARCELS_BY_VALUE_SQL),

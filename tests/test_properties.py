@@ -248,3 +248,19 @@ def test_numeric_matrix_is_finite_with_infinite_ratios_and_further_text(spark):
         found = numeric_matrix(df, per_split).toPandas()
         assert np.isfinite(found[["lot_ratio", "zoning"]].to_numpy()).all()
         assert len(found) == 6
+
+
+def test_rows_extreme_for_their_county_are_left_out(spark, sf0001):
+    rows = pipelines.normalized_parcels(spark, sf0001).toPandas()
+    checked = ["logerror", "bathroomcnt", "calculatedfinishedsquarefeet", "age", "taxrate", "acres",
+               "structure_dollar_per_sqft", "land_dollar_per_sqft", "bed_bath_ratio"]
+    keep = np.ones(len(rows), bool)
+    for county in rows["county"].unique():
+        own = (rows["county"] == county) if county is not None else rows["county"].isna()
+        for c in checked:
+            values = rows.loc[own, c].astype(float)
+            if values.notna().any():
+                low, high = np.quantile(values.dropna(), [0.25, 0.75])
+                keep &= ~(own & ((values < low - 6 * (high - low)) | (values > high + 6 * (high - low))).reindex(rows.index, fill_value=False)).to_numpy()
+    found = {(r["id"], r["prediction_id"]) for r in pipelines.features_without_outliers(spark, sf0001).collect()}
+    assert found == set(zip(rows["id"][keep], rows["prediction_id"][keep]))

@@ -75,6 +75,35 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10, by: Sequenc
     )
 
 
+def group_histogram(df: DataFrame, columns: Sequence[str], by: str, bins: int = 10) -> DataFrame:
+    """``by, column_name, bin, lower, upper, n`` over each group's own range, empty bins included.
+
+    A column without values in a group has no rows there; a constant one gets a range of 1 around its value.
+    Equal values are counted before they meet their group's range.
+    """
+    bounds = df.groupBy(by).agg(
+        *(F.min(quoted(c).cast("double")).alias(f"__lo{i}") for i, c in enumerate(columns)),
+        *(F.max(quoted(c).cast("double")).alias(f"__hi{i}") for i, c in enumerate(columns)),
+    )
+    ranges = []
+    for i, c in enumerate(columns):
+        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        low = F.when(lo == hi, lo - 0.5).otherwise(lo)
+        high = F.when(lo == hi, hi + 0.5).otherwise(hi)
+        ranges.append(F.struct(F.lit(c).alias("column_name"), low.alias("lo"), ((high - low) / bins).alias("w")))
+    ranges = lookup_table(bounds.select(by, F.inline(F.array(*ranges))).filter(F.col("lo").isNotNull()))
+    values = df.select(by, *(quoted(c).cast("double").alias(c) for c in columns)).unpivot([by], list(columns), "column_name", "__x")
+    counted = values.filter(F.col("__x").isNotNull()).groupBy(by, "column_name", "__x").agg(F.count(F.lit(1)).alias("__n"))
+    placed = join_null_safe(counted, ranges, [by, "column_name"])
+    cell = F.least(F.floor((F.col("__x") - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int")
+    counts = placed.groupBy(by, "column_name", cell.alias("bin")).agg(F.sum("__n").alias("n"))
+    grid = ranges.withColumn("bin", F.explode(F.array(*map(F.lit, range(bins)))))
+    lower = F.col("lo") + F.col("bin") * F.col("w")
+    return join_null_safe(grid, counts, [by, "column_name", "bin"], "left").select(
+        by, "column_name", "bin", lower.alias("lower"), (lower + F.col("w")).alias("upper"), F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    )
+
+
 def pair_grid(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """``x_col, y_col, x_bin, y_bin, n`` for every ordered pair of distinct columns; occupied cells only."""
     bounds = equal_width_bounds(df, columns, bins)

@@ -8,10 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.plans.extract import build_snapshot, distinct_sales, latest_sales, lookup_tables, snapshot_from_sales
+from tractwise.operators.relational import exclude_rows
+from tractwise.plans.extract import (
+    LATEST_SALE_SNAPSHOT_SQL,
+    build_snapshot,
+    distinct_sales,
+    latest_sales,
+    lookup_tables,
+    snapshot,
+    snapshot_from_sales,
+)
 from tractwise.sources.csv_io import export_csv, read_csv
 from tractwise.sources.schemas import PROPERTIES
-from tractwise.sources.stored import write_table
+from tractwise.sources.stored import stored_table, write_table
 from tractwise.sources.tables import Tables
 
 SALE_FIELDS = ["id", "parcelid", "logerror", "transactiondate"]
@@ -36,6 +45,17 @@ def merge_sales(stored: DataFrame, properties: DataFrame, lookups, new_sales: Da
     return kept.unionByName(rebuilt.select(*stored.columns))
 
 
+def snapshot_without_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest-sale snapshot without records known to be wrong.
+
+    What is left out goes to the stored table ``left_out_records`` with every distinct reason.
+    """
+    rows = stored_table(snapshot(spark, base_dir), "snapshot_to_clean")
+    bad = Tables(spark, base_dir).bad_records.select(F.col("record_id").alias("id"), "reason").distinct()
+    write_table(rows.select("id", "prediction_id").join(bad, "id"), "left_out_records")
+    return exclude_rows(rows, bad, ["id"]).select(rows.columns)
+
+
 def snapshot_upsert(spark: SparkSession, base_dir: str, cutoff: str = "2017-07-01 00:00:00") -> DataFrame:
     """Store the snapshot of sales recorded before ``cutoff``, merge the later ones, return the stored table."""
     t = Tables(spark, base_dir)
@@ -53,3 +73,6 @@ def csv_roundtrip_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcel records exported to CSV and read back under the declared schema."""
     path = export_csv(Tables(spark, base_dir).properties, "exports/properties_csv")
     return read_csv(spark, path, PROPERTIES)
+
+
+SNAPSHOT_WITHOUT_BAD_RECORDS_SQL = f"SELECT * FROM ({LATEST_SALE_SNAPSHOT_SQL}) WHERE id NOT IN (SELECT record_id FROM bad_records WHERE record_id IS NOT NULL)"

@@ -93,6 +93,23 @@ def plausible_rule():
     return F.coalesce(out, F.lit(False))
 
 
+def single_unit_rule_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many records each single-unit rule selects, and how many only that rule finds; one pass over the records."""
+    c = F.col
+    uses = {f"land_use_{code}": c("propertylandusetypeid") == code for code in SINGLE_UNIT_LAND_USES}
+    features = {"unitcnt": c("unitcnt") == 1} | {n: c(n) > 0 for n in ("roomcnt", "garagecarcnt", "bedroomcnt", "bathroomcnt")}
+    met = {name: F.coalesce(rule, F.lit(False)).cast("int") for name, rule in (uses | features).items()}
+    rows = _props(spark, base_dir).select(*(rule.alias(name) for name, rule in met.items()))
+    rows = rows.withColumns({"any_land_use": F.greatest(*uses), "any_feature": F.greatest(*features)})
+    others = {name: sum((c(n) for n in met if n != name), F.lit(0)) for name in met}
+    others |= {"any_land_use": c("any_feature"), "any_feature": c("any_land_use")}
+    counts = rows.agg(*(F.struct(F.sum(n).alias("n_records"), F.sum(c(n) * (o == 0).cast("int")).alias("n_only")).alias(n) for n, o in others.items()))
+    report = F.array(*(
+        F.struct(F.lit(n).alias("rule"), *(F.coalesce(c(n)[f], F.lit(0)).cast("long").alias(f) for f in ("n_records", "n_only"))) for n in others
+    ))
+    return counts.select(F.inline(report))
+
+
 def plausible_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records with plausible beds, baths, zip, lot, living area and tax rate."""
     return _props(spark, base_dir).filter(plausible_rule())
@@ -315,3 +332,18 @@ def land_use_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 LAND_USE_CODE_COUNTS_SQL = """SELECT propertycountylandusecode, count(*) AS n FROM properties
 WHERE propertycountylandusecode IS NOT NULL GROUP BY 1"""
+
+_UNIT_RULES = {f"land_use_{code}": f"propertylandusetypeid = {code}" for code in SINGLE_UNIT_LAND_USES}
+_FEATURE_RULES = {"unitcnt": "unitcnt = 1"} | {c: f"{c} > 0" for c in ("roomcnt", "garagecarcnt", "bedroomcnt", "bathroomcnt")}
+
+
+def _rule_counts_sql(name: str, rule: str, others: list[str]) -> str:
+    other = " OR ".join(f"coalesce({o}, false)" for o in others)
+    return f"SELECT '{name}' AS rule, count(*) FILTER (WHERE {rule}) AS n_records, count(*) FILTER (WHERE ({rule}) AND NOT ({other})) AS n_only FROM properties"
+
+
+SINGLE_UNIT_RULE_GAINS_SQL = " UNION ALL ".join(
+    [_rule_counts_sql(n, r, [o for m, o in (_UNIT_RULES | _FEATURE_RULES).items() if m != n]) for n, r in (_UNIT_RULES | _FEATURE_RULES).items()]
+    + [_rule_counts_sql("any_land_use", " OR ".join(_UNIT_RULES.values()), list(_FEATURE_RULES.values()))]
+    + [_rule_counts_sql("any_feature", " OR ".join(_FEATURE_RULES.values()), list(_UNIT_RULES.values()))]
+)

@@ -8,77 +8,31 @@ the same stored rows instead of recomputing the extract each time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions.labels import COUNTY_INDICATORS
 from tractwise.functions.split import SPLIT_56_24_20, split_column
 from tractwise.operators import clean, scale, segment
 from tractwise.operators.columns import drop_columns
 from tractwise.operators.features import county_indicators, county_label, derived_features, micro_to_degrees
 from tractwise.operators.joins import lookup_table
+from tractwise.operators.outliers import grouped_iqr_filter
 from tractwise.operators.ranking import codes_per_group, dense_codes, encode_column
+from tractwise.operators.relational import align_columns
 from tractwise.operators.segment_model import fit_segments
 from tractwise.plans.extract import snapshot
-from tractwise.plans.features import MEDIAN_COLUMNS, MODE_COLUMNS
 from tractwise.plans.parcels import FEATURE_SOURCES
+from tractwise.sources.roles import CODE, COUNT, FLAG, MEASURE, PLACE, TEXT, YEAR, columns_with_role
 from tractwise.sources.storage import ensure_checkpoint_dir
+from tractwise.sources.stored import stored_table
 from tractwise.sources.tables import Tables
 
 KEYS = ["id", "prediction_id"]
 TARGET = "logerror"
 
-# Extra columns filled with train medians once the features exist.
-FEATURE_MEDIAN_COLUMNS = ["acres", "land_dollar_per_sqft", "taxrate", "age", "structure_dollar_per_sqft", "bed_bath_ratio"]
-
-# Columns of no use to the model once the medians are filled.
-MODEL_UNUSED = [
-    "buildingqualitytypeid",
-    "finishedsquarefeet12",
-    "fullbathcnt",
-    "regionidcounty",
-    "regionidcity",
-    "transactiondate",
-    "parcelid",
-    "propertycountylandusecode",
-]
-
-# Columns truncated to whole numbers for the model.
-MODEL_INTEGERS = [
-    "yearbuilt",
-    "calculatedfinishedsquarefeet",
-    "regionidzip",
-    "bathroomcnt",
-    "bedroomcnt",
-    "lotsizesquarefeet",
-    "rawcensustractandblock",
-    "roomcnt",
-    "unitcnt",
-    "assessmentyear",
-    "age",
-]
-
-# Columns dropped after truncation: the feature sources and raw census and unit columns.
-MODEL_DROPPED = [
-    "bedroomcnt",
-    "taxamount",
-    "taxvaluedollarcnt",
-    "structuretaxvaluedollarcnt",
-    "landtaxvaluedollarcnt",
-    "yearbuilt",
-    "lotsizesquarefeet",
-    "regionidzip",
-    "rawcensustractandblock",
-    "assessmentyear",
-    "censustractandblock",
-    "unitcnt",
-]
-
-
-def _present(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    return [c for c in columns if c in df.columns]
-
+#: Columns in which a sold parcel may be extreme for its county, besides all derived features.
+CHECKED_COLUMNS = [TARGET, "bathroomcnt", "calculatedfinishedsquarefeet"]
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
@@ -94,7 +48,7 @@ def normalize_records(df: DataFrame, derive: bool = True, drop_sources: bool = T
         out = out.withColumns({"latitude": micro_to_degrees(F.col("latitude")), "longitude": micro_to_degrees(F.col("longitude"))})
         out = out.withColumns(derived_features())
         if drop_sources:
-            out = drop_columns(out, _present(out, FEATURE_SOURCES))
+            out = drop_columns(out, FEATURE_SOURCES)
     return out
 
 
@@ -108,14 +62,34 @@ def normalized_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_records(snapshot(spark, base_dir))
 
 
+def features_without_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised snapshot rows without those extreme for their county in a checked column.
+
+    Only keys and checked columns take part in the check; the rows that pass get their other columns back.
+    """
+    rows = stored_table(normalized_parcels(spark, base_dir), "normalized_parcels")
+    checked = [*CHECKED_COLUMNS, *derived_features()]
+    kept = grouped_iqr_filter(rows.select(*KEYS, "county", *checked), checked, ["county"])
+    return align_columns(kept.select(KEYS), rows, KEYS).select(rows.columns)
+
+
 def exploration_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled snapshot, sparse columns and rows pruned, split, then train modes and medians filled."""
+    """Labelled snapshot, sparse columns and rows pruned, split, then gaps filled from train rows.
+
+    Codes, places and years take their commonest value, counts and measures their median.
+    """
     df = normalize_records(snapshot(spark, base_dir), derive=False)
     df = clean.prepare_table(df, keep=KEYS)
     df = _checkpointed(_with_split(df))
-    df = clean.impute_mode(df, _present(df, MODE_COLUMNS))
-    medians = [c for c in _present(df, MEDIAN_COLUMNS) if c not in MODE_COLUMNS]
-    return clean.impute_median(df, medians)
+    df = clean.impute_mode(df, columns_with_role(df, [CODE, PLACE, YEAR]))
+    return clean.impute_median(df, columns_with_role(df, [COUNT, MEASURE], but=[TARGET]))
+
+
+def exploration_scaled_splits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numeric columns of the exploration dataset scaled to their train range in every split."""
+    df = _checkpointed(exploration_dataset(spark, base_dir))
+    numeric = columns_with_role(df, [CODE, PLACE, FLAG, YEAR, COUNT, MEASURE], but=[TARGET])
+    return scale.min_max_scale(df, numeric).select(*KEYS, "split", *numeric, TARGET)
 
 
 def prune_splits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,18 +101,16 @@ def prune_splits(spark: SparkSession, base_dir: str) -> DataFrame:
 def modeling_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model features and target per split from the snapshot.
 
-    Features are derived before imputation, so ratios get their own medians;
-    feature sources are dropped only at the end, after truncation.
+    Columns too sparse in train rows go first. Features are derived before gaps are filled, so ratios have medians of
+    their own. Years and counts become whole numbers. Places, dates and the columns
+    that features replace stay out: they name a parcel rather than describe it, or say the same twice.
     """
-    df = normalize_records(snapshot(spark, base_dir), drop_sources=False)
-    df = df.withColumns(county_indicators(F.when(F.col("county") == "Los Angeles", 6037).when(F.col("county") == "Orange", 6059).when(F.col("county") == "Ventura", 6111)))
-    df = _checkpointed(_with_split(df))
-    df = clean.impute_median(df, _present(df, MEDIAN_COLUMNS + FEATURE_MEDIAN_COLUMNS))
-    df = drop_columns(df, _present(df, MODEL_UNUSED))
-    df = clean.prune_splits(df, "split", keep=[*KEYS, TARGET])
-    df = df.withColumns({c: F.col(c).cast("long") for c in _present(df, MODEL_INTEGERS)})
-    df = drop_columns(df, _present(df, MODEL_DROPPED))
-    features = [c for c in df.columns if c not in (*KEYS, "split", TARGET)]
+    df = normalize_records(snapshot(spark, base_dir).withColumns(county_indicators()), drop_sources=False)
+    df = df.select(*KEYS, TARGET, *columns_with_role(df, [TEXT, CODE, FLAG, YEAR, COUNT, MEASURE], but=[TARGET]))
+    df = clean.prune_splits(_checkpointed(_with_split(df)), "split", keep=[*KEYS, TARGET])
+    df = clean.impute_median(df, columns_with_role(df, [YEAR, COUNT, MEASURE], but=[TARGET, *COUNTY_INDICATORS.values()]))
+    df = df.withColumns({c: F.col(c).cast("long") for c in columns_with_role(df, [YEAR, COUNT])})
+    features = [c for c in df.columns if c not in (*KEYS, "split", TARGET, *FEATURE_SOURCES)]
     return df.select(*KEYS, "split", *features, TARGET)
 
 
