@@ -1,9 +1,8 @@
 """Dense global positions without an unpartitioned window.
 
 A ``row_number()`` over the whole table runs in a single task. Here the rows
-are range-partitioned on the sort order and checkpointed, so every partition
-holds a contiguous, fixed stretch of the order; each partition numbers its own
-rows, and a prefix sum over the per-partition counts (one row per partition)
+are range-partitioned on the sort order, numbered within their partition and checkpointed, so every
+partition holds a contiguous, fixed stretch of the order, and a prefix sum over the per-partition counts (one row per partition)
 turns local numbers into global positions.
 """
 
@@ -18,22 +17,25 @@ from tractwise.sources.storage import ensure_checkpoint_dir
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 1) -> DataFrame:
-    """Add ``name``: the row's place in ``order`` (which must be a total order), from ``start``."""
+    """Add ``name``: the row's place in ``order`` (which must be a total order), from ``start``.
+
+    Rows are shuffled once: each takes its number within its sorted partition as the partition is written.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id())
-    ordered = ordered.checkpoint(eager=True)
-    counts = sorted((r["__pid"], r["__cnt"]) for r in ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt")).collect())
-    offsets, running = [], 0
-    for pid, cnt in counts:
-        offsets.append((pid, running))
-        running += cnt
-    offset_table = spark.createDataFrame(offsets, "__pid int, __off long")
-    local = ordered.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    joined = local.join(F.broadcast(offset_table), "__pid")
-    position = (F.col("__off") + F.col("__local") - 1 + F.lit(start)).cast("long")
-    return joined.withColumn(name, position).drop("__pid", "__local", "__off")
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("__at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The number's upper bits name the partition, its lower 33 bits count the rows within it.
+    part, within = F.shiftright("__at", 33), F.col("__at").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ordered.groupBy(part.alias("part")).agg((F.max(within) + 1).alias("n")).orderBy("part").collect()
+    offsets, running = [], start
+    for part_number, n in counts:
+        offsets.append((part_number, running))
+        running += n
+    table = F.broadcast(spark.createDataFrame(offsets, "__part long, __off long"))
+    joined = ordered.join(table, part == F.col("__part"))
+    return joined.withColumn(name, (F.col("__off") + within).cast("long")).drop("__at", "__part", "__off")
 
 
 def dense_codes(df: DataFrame, column: str, name: str = "code") -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.operators.joins import lookup_table
+
 
 def group_max(df: DataFrame, key: str | Sequence[str], column: str, name: str | None = None) -> DataFrame:
     """Greatest ``column`` per key (NULLs skipped)."""
@@ -58,13 +60,16 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """For every group of m identical rows (NULL equal to NULL), m - 1 of them.
 
-    Rows are counted per distinct value (a partial aggregate over all
-    columns) and each repeated row is emitted m - 1 times.
+    Rows are first counted by a 64-bit digest, so a unique row is shuffled as its digest alone. Rows whose digest
+    repeats are then compared in full: counted per distinct value and emitted m - 1 times.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m")).filter(F.col("__m") > 1)
-    repeated = counts.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), (F.col("__m") - 1).cast("int"))))
-    return repeated.select(*cols)
+    digest = F.xxhash64(*cols)
+    repeated = df.groupBy(digest.alias("__digest")).agg(F.count(F.lit(1)).alias("__m")).filter(F.col("__m") > 1)
+    candidates = df.withColumn("__digest", digest).join(lookup_table(repeated.select("__digest")), "__digest", "left_semi")
+    counts = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m")).filter(F.col("__m") > 1)
+    copies = counts.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), (F.col("__m") - 1).cast("int"))))
+    return copies.select(*cols)
 
 
 def semi_join(df: DataFrame, keys_df: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:

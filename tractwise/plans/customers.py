@@ -12,6 +12,7 @@ from tractwise.operators.joins import lookup_table
 from tractwise.operators.kmeans_batch import fit_many
 from tractwise.operators.ranking import dense_codes, encode_column
 from tractwise.operators.segment_model import SegmentModel, fit_segments
+from tractwise.sources.stored import stored_table
 from tractwise.sources.tables import Tables
 
 CUSTOMER_COLUMNS = ["customer_id", "gender", "age", "annual_income", "spending_score"]
@@ -63,13 +64,18 @@ def missing_percent(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.nulls_by_column(_raw(spark, base_dir), scale=100.0, share_name="percent_missing")
 
 
+def _encoded(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Columns replaced by codes that all come from ``rows`` as they are, a stored table or a plain scan."""
+    out = rows
+    for c in columns:
+        out = encode_column(out, c, lookup_table(dense_codes(rows, c)))
+    return out
+
+
 def encode_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every column replaced by the 0-based rank of its value among the column's distinct values."""
-    df = _raw(spark, base_dir)
-    out = df.withColumn("customer_id_code", F.col("customer_id"))
-    for c in ["customer_id_code", "gender", "age", "annual_income", "spending_score"]:
-        codes = lookup_table(dense_codes(out, c))
-        out = encode_column(out, c, codes)
+    rows = _raw(spark, base_dir).withColumn("customer_id_code", F.col("customer_id"))
+    out = _encoded(rows, ["customer_id_code", "gender", *SCORE_COLUMNS])
     return out.select("customer_id", "customer_id_code", "gender", "age", "annual_income", "spending_score")
 
 
@@ -81,8 +87,7 @@ def prepare_customers(spark: SparkSession, base_dir: str, drop=(), drop_incomple
 def customer_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete customers, every column rank-coded, split 56/24/20 and min-max scaled from train."""
     df = clean_customers(_raw(spark, base_dir)).withColumn("customer_code", F.col("customer_id"))
-    for c in ["customer_code", "gender", "age", "annual_income", "spending_score"]:
-        df = encode_column(df, c, lookup_table(dense_codes(df, c)))
+    df = _encoded(stored_table(df, "complete_customers"), ["customer_code", "gender", *SCORE_COLUMNS])
     df = _split(df, SPLIT_56_24_20)
     coded = ["customer_code", "gender", "age", "annual_income", "spending_score"]
     scaled = scale.min_max_scale(df, coded)

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.operators.period_counts import counts_by_period, merged_summaries, month_summaries
 from tractwise.operators.relational import exclude_rows
 from tractwise.plans.extract import (
     LATEST_SALE_SNAPSHOT_SQL,
@@ -75,4 +76,18 @@ def csv_roundtrip_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv(spark, path, PROPERTIES)
 
 
+def sold_parcels_by_period(spark: SparkSession, base_dir: str, cutoff: str = "2017-07-01 00:00:00") -> DataFrame:
+    """Estimated numbers of sales and of different parcels sold per month, quarter, year and overall.
+
+    Summaries of the sales recorded before ``cutoff`` are stored, those of later sales are added to them, and all periods
+    come from the stored summaries alone.
+    """
+    counted = {"approx_sales": "id", "approx_parcels": "parcelid"}
+    sales = Tables(spark, base_dir).predictions
+    early = F.coalesce(F.col("recorded_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(True))
+    stored = stored_table(month_summaries(sales.where(early), "transactiondate", counted), "sales_by_month")
+    later = month_summaries(sales.where(~early), "transactiondate", counted)
+    return counts_by_period(stored_table(merged_summaries(stored, later), "sales_by_month"))
+
+
 SNAPSHOT_WITHOUT_BAD_RECORDS_SQL = f"SELECT * FROM ({LATEST_SALE_SNAPSHOT_SQL}) WHERE id NOT IN (SELECT record_id FROM bad_records WHERE record_id IS NOT NULL)"

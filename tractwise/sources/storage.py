@@ -92,3 +92,17 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder; callers pass only folders that they wrote themselves in the same run."""
     fs, jpath = _fs(spark, path)
     fs.delete(jpath, True)
+
+
+def first_lines(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    """The first line of every file below ``folder``, None for an empty one; hidden files are left out."""
+    fs, jpath = _fs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    files, found = fs.listFiles(jpath, True), {}
+    while files.hasNext():
+        path = files.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+            found[path.toString()] = lines.readLine()
+            lines.close()
+    return dict(sorted(found.items()))
