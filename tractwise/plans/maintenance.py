@@ -19,8 +19,10 @@ from tractwise.plans.extract import (
     snapshot,
     snapshot_from_sales,
 )
+from tractwise.sources.bucketed import BucketedTable
 from tractwise.sources.csv_io import export_csv, read_csv
 from tractwise.sources.schemas import PROPERTIES
+from tractwise.sources.storage import storage_root
 from tractwise.sources.stored import stored_table, write_table
 from tractwise.sources.tables import Tables
 
@@ -58,16 +60,19 @@ def snapshot_without_bad_records(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def snapshot_upsert(spark: SparkSession, base_dir: str, cutoff: str = "2017-07-01 00:00:00") -> DataFrame:
-    """Store the snapshot of sales recorded before ``cutoff``, merge the later ones, return the stored table."""
+    """Store the snapshot of sales recorded before ``cutoff``, merge the later ones, return the stored table.
+
+    The snapshot lies in buckets by parcel; a merge rewrites those with newly sold parcels only.
+    """
     t = Tables(spark, base_dir)
     lookups = lookup_tables(t)
     when = F.lit(datetime.datetime.fromisoformat(cutoff)).cast("timestamp_ntz")
-    early = t.predictions.filter(F.col("recorded_at") < when)
+    early = build_snapshot(t.properties, t.predictions.filter(F.col("recorded_at") < when), lookups)
     later = t.predictions.filter(F.col("recorded_at") >= when)
-    table = f"snapshots/latest_sale/run-{uuid.uuid4().hex[:12]}"
-    first = spark.read.parquet(write_table(build_snapshot(t.properties, early, lookups), table))
-    merged = merge_sales(first, t.properties, lookups, later)
-    return spark.read.parquet(write_table(merged, table))
+    table = BucketedTable(spark, f"{storage_root(spark)}/snapshots/latest_sale/run-{uuid.uuid4().hex[:12]}", "parcelid", early.schema)
+    table.update(early, lambda _, rows: rows)
+    table.update(later, lambda stored, sales: merge_sales(stored, t.properties, lookups, sales))
+    return table.read()
 
 
 def csv_roundtrip_properties(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,24 +9,22 @@ tasks); other parcels keep their rows. A late row with an older date changes
 nothing, a newer date replaces the parcel's sales, a tie adds its sale, and a
 re-sent copy is recognised by its id.
 
-The merged table is written as a new version folder named after the batch id,
-read back for the next batch. Spark's checkpoint records which files each
-batch read, so a restarted query resumes with the next batch; a batch replayed
-after a stop finds its version already complete and skips it, so no row is
-lost or doubled.
+The table lies in buckets by parcel, and a batch rewrites only the buckets with
+parcels that it touches. Its version has the batch's number. Spark's checkpoint
+records which files each batch read, so a restarted query resumes with the next
+batch; a batch replayed after a stop finds its version already complete and
+skips it, so no row is lost or doubled.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from tractwise.operators.relational import latest_per_key
+from tractwise.sources.bucketed import BucketedTable
 from tractwise.sources.schemas import PREDICTIONS
-from tractwise.sources.storage import is_complete, list_subfolders
 
 OUTPUT_SCHEMA = StructType([
     StructField("parcelid", LongType()),
@@ -43,11 +41,9 @@ def latest_of(sales: DataFrame) -> DataFrame:
     return latest_per_key(rows, "parcelid", "transactiondate").dropDuplicates(["prediction_id"]).select(*OUTPUT_COLUMNS)
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """The latest-sales table after ``batch`` (sale rows) arrives on top of ``current``."""
     new = batch.select("parcelid", F.col("id").alias("prediction_id"), "transactiondate", "logerror")
-    if current is None:
-        return latest_of(new)
     touched = new.select(F.col("parcelid").alias("__touched")).distinct()
     prior = current.join(touched, F.col("parcelid") == F.col("__touched"), "left_semi")
     kept = current.join(touched, F.col("parcelid") == F.col("__touched"), "left_anti")
@@ -62,13 +58,8 @@ def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def _versions(spark: SparkSession, output: str) -> list[tuple[int, str]]:
-    out = []
-    for path in list_subfolders(spark, output):
-        name = path.rsplit("/", 1)[-1]
-        if name.startswith("v-") and is_complete(spark, path):
-            out.append((int(name.split("-")[1]), path))
-    return sorted(out)
+def _table(spark: SparkSession, output: str) -> BucketedTable:
+    return BucketedTable(spark, output, "parcelid", OUTPUT_SCHEMA)
 
 
 def start_latest_sale_stream(
@@ -86,14 +77,10 @@ def start_latest_sale_stream(
     """
     sales = read_sales_stream(spark, source, max_files_per_trigger)
 
+    table = _table(spark, output)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = _versions(spark, output)
-        if any(v == batch_id for v, _ in versions):
-            return
-        earlier = [p for v, p in versions if v < batch_id]
-        current = spark.read.schema(OUTPUT_SCHEMA).parquet(earlier[-1]) if earlier else None
-        path = f"{output.rstrip('/')}/v-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        merge_latest(current, batch).write.mode("errorifexists").parquet(path)
+        table.update(batch, merge_latest, version=batch_id)
 
     writer = sales.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -102,10 +89,7 @@ def start_latest_sale_stream(
 
 def current_latest_sales(spark: SparkSession, output: str) -> DataFrame:
     """The current table: the newest complete version written by the stream."""
-    versions = _versions(spark, output)
-    if not versions:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(versions[-1][1])
+    return _table(spark, output).read()
 
 
 def run_latest_sale_stream(
