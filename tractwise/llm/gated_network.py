@@ -1,7 +1,8 @@
 """A small gated recurrent language model in NumPy.
 
 The state follows a GRU. The next word is predicted in two steps, first its class and then the word
-within the class, so each step costs about twice the square root of the vocabulary. Training
+within the class. Words are numbered from the commonest on and each class holds as many as all before it, up to a
+limit, so most predictions choose among few words. Training
 runs through windows of a few words; gradients stop at a window's start, the state does not.
 """
 
@@ -13,10 +14,14 @@ from copy import copy
 import numpy as np
 
 HIDDEN = 32
+#: Most words of a class.
+CLASS_WORDS = 128
 WINDOW = 16
 LANES = 64
 RATE = 0.01
 WARM_STEPS = 10
+#: Words of a text that one lane learns from at a stretch; a longer text goes on in other lanes, so none waits for it.
+STRETCH = 1024
 SCORED_LANES = 1024
 
 
@@ -24,9 +29,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _chosen(x: np.ndarray, target: np.ndarray, errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability of each row's target under a softmax over ``x``, which is overwritten; also the error at ``x``."""
+    rows = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    found = x[rows, target]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    found = found - np.log(total)
+    if not errors:
+        return found, None
+    x /= -total[:, None]
+    x[rows, target] += 1
+    return found, x
 
 
 class GatedModel:
@@ -35,14 +50,16 @@ class GatedModel:
     def __init__(self, size: int, start: int = 0, seed: int = 0):
         rng = np.random.default_rng(seed)
         normal = lambda *shape: (0.1 * rng.standard_normal(shape)).astype(np.float32)
-        self.start, self.width = start, int(np.ceil(np.sqrt(size)))
-        classes = -(-size // self.width)
+        self.start = start
+        edges = [0, 2]
+        while edges[-1] < size:
+            edges.append(edges[-1] + min(edges[-1], CLASS_WORDS))
+        self.edges = np.unique(np.minimum(edges, size))
         self.weights = {
             "word": normal(size, 3 * HIDDEN), "state": normal(HIDDEN, 3 * HIDDEN),
-            "class": normal(HIDDEN, classes), "class_bias": np.zeros(classes, np.float32),
-            "member": normal(classes, HIDDEN, self.width), "member_bias": np.zeros((classes, self.width), np.float32),
+            "class": normal(HIDDEN, len(self.edges) - 1), "class_bias": np.zeros(len(self.edges) - 1, np.float32),
+            "member": normal(size, HIDDEN), "member_bias": np.zeros(size, np.float32),
         }
-        self.weights["member_bias"][-1, size - (classes - 1) * self.width :] = -1e9  # places without a word
 
     def flat(self) -> np.ndarray:
         """All weights in one row."""
@@ -66,38 +83,39 @@ class GatedModel:
 
     def _predict(self, states: np.ndarray, target: np.ndarray, grads: dict | None = None):
         """Natural log probability of each target; with ``grads``, also the gradient at the states."""
-        w, (group, member) = self.weights, np.divmod(target, self.width)
-        rows = np.arange(len(target))
-        by_class = _log_softmax(states @ w["class"] + w["class_bias"])
-        found = by_class[rows, group]
+        w, group = self.weights, np.searchsorted(self.edges, target, "right") - 1
+        order = np.argsort(group, kind="stable")
+        states, target, group = states[order], target[order], group[order]
+        found, error = _chosen(states @ w["class"] + w["class_bias"], group, grads is not None)
         back = None
         if grads is not None:
-            error = -np.exp(by_class)
-            error[rows, group] += 1
             grads["class"] += states.T @ error
             grads["class_bias"] += error.sum(axis=0)
             back = error @ w["class"].T
-        order = np.argsort(group, kind="stable")
-        edges = np.flatnonzero(np.diff(group[order])) + 1
-        for own in np.split(order, edges) if len(order) else ():
-            g = group[own[0]]
-            inside = _log_softmax(states[own] @ w["member"][g] + w["member_bias"][g])
-            found[own] += inside[np.arange(len(own)), member[own]]
+        bounds = np.searchsorted(group, np.arange(len(self.edges)))
+        for low, high, i, j in zip(self.edges, self.edges[1:], bounds, bounds[1:]):
+            if i == j:
+                continue
+            own, members = states[i:j], w["member"][low:high]
+            inside, error = _chosen(own @ members.T + w["member_bias"][low:high], target[i:j] - low, grads is not None)
+            found[i:j] += inside
             if grads is not None:
-                error = -np.exp(inside)
-                error[np.arange(len(own)), member[own]] += 1
-                grads["member"][g] += states[own].T @ error
-                grads["member_bias"][g] += error.sum(axis=0)
-                back[own] += error @ w["member"][g].T
-        return found, back
-
-    def gradients(self, words: np.ndarray, targets: np.ndarray, h: np.ndarray, inside: np.ndarray | None = None):
+                grads["member"][low:high] += error.T @ own
+                grads["member_bias"][low:high] += error.sum(axis=0)
+                back[i:j] += error @ members
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return found[places], None if back is None else back[places]
+
+    def gradients(
+        self, words: np.ndarray, targets: np.ndarray, h: np.ndarray, inside: np.ndarray | None = None, grads: dict | None = None
+    ):
         """Of the summed log probability of one window (steps by lanes); also that sum and the last state.
 
-        Only places ``inside`` count; in each lane they come first.
+        They are added to ``grads`` where given. Only places ``inside`` count; in each lane they come first.
         """
         inside = np.ones(words.shape, bool) if inside is None else inside
-        grads = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        grads = {k: np.zeros_like(v) for k, v in self.weights.items()} if grads is None else grads
         states, kept = [h], []
         for word in words:
             h, parts = self._step(word, h)
@@ -111,15 +129,15 @@ class GatedModel:
             update, reset, new, inner = kept[t]
             total = later + back[t]
             to_new = total * update * (1 - new * new)
-            to_update = total * (new - states[t]) * update * (1 - update)
-            to_reset = to_new * inner * reset * (1 - reset)
-            np.concatenate([to_update, to_reset, to_new], axis=1, out=at_word[t])
-            np.concatenate([to_update, to_reset, to_new * reset], axis=1, out=at_state[t])
+            at_word[t, :, :HIDDEN] = total * (new - states[t]) * update * (1 - update)
+            at_word[t, :, HIDDEN : 2 * HIDDEN] = to_new * inner * reset * (1 - reset)
+            at_word[t, :, 2 * HIDDEN :] = to_new
+            at_state[t, :, : 2 * HIDDEN], at_state[t, :, 2 * HIDDEN :] = at_word[t, :, : 2 * HIDDEN], to_new * reset
             later = total * (1 - update) + at_state[t] @ self.weights["state"].T
         grads["state"] += np.concatenate(states[:-1]).T @ at_state.reshape(-1, 3 * HIDDEN)
         order = np.argsort(words, axis=None, kind="stable")
         own, first = np.unique(words.reshape(-1)[order], return_index=True)
-        grads["word"][own] = np.add.reduceat(at_word.reshape(-1, 3 * HIDDEN)[order], first)
+        grads["word"][own] += np.add.reduceat(at_word.reshape(-1, 3 * HIDDEN)[order], first)
         return grads, float(found.sum()), h
 
     def _windows(self, sequences: Iterable[np.ndarray], lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -145,23 +163,28 @@ class GatedModel:
 
     def fit(self, sequences: Iterable[np.ndarray], lanes: int = LANES, rate: float = RATE) -> int:
         """One pass over whole sequences in parallel lanes, with an Adam step per ``lanes`` full windows; returns the words learned."""
+        stretches = (part for s in sequences for part in np.split(s, range(STRETCH, len(s), STRETCH)))
         h = np.zeros((lanes, HIDDEN), np.float32)
         mean, square, total = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(3))
         learned = waiting = steps = 0
 
         def improve():
             for k, w in self.weights.items():
-                g = total[k] / waiting
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
+                g = total[k]
+                g /= waiting
+                mean[k] *= 0.9
+                mean[k] += 0.1 * g
+                g *= g
+                square[k] *= 0.99
+                square[k] += 0.01 * g
                 pace = rate * min(1.0, steps / WARM_STEPS) / (1 - 0.9**steps)
-                w += pace * mean[k] / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-6)
-                total[k][...] = 0
+                size = np.sqrt(square[k] / (1 - 0.99**steps), out=g)
+                size += 1e-6
+                w += np.divide(pace * mean[k], size, out=size)
+                g[...] = 0
 
-        for active, words, inside in self._windows(sequences, lanes):
-            grads, _, h[active] = self.gradients(words[:-1], words[1:], h[active], inside)
-            for k, g in grads.items():
-                total[k] += g
+        for active, words, inside in self._windows(stretches, lanes):
+            _, _, h[active] = self.gradients(words[:-1], words[1:], h[active], inside, total)
             waiting += int(inside.sum())
             if waiting >= lanes * WINDOW:
                 steps += 1
