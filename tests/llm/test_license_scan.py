@@ -61,3 +61,25 @@ def test_each_notice_is_found_alone(spark):
     got = {r["doc_id"]: r["labels"].split(",") for r in license_notices(frame).collect()}
     missing = [(label, text, got[i]) for i, (label, text) in enumerate(cases) if label not in got[i]]
     assert not missing
+
+
+#: Openings of well-known licence texts and ways in which files name licences.
+NOTICES = {
+    "Permission is hereby granted, free of charge, to any person obtaining\n a copy of this software": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted.": "bsd-2-clause",
+    "Redistribution and use in source and binary forms are permitted.\n3. Neither the name of the holder may be used": "bsd-3-clause",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose": "isc",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "Licensed under the GPL": "gpl",
+    "// SPDX-License-Identifier: (MIT AND BSD-3-Clause)": "bsd-3-clause,mit",
+    "# SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+    "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+    "MIT or Apache-2.0 are words; SPDX-License-Identifier: ": "",
+    "A permission for redistribution of copies was given.": "",
+}
+
+
+def test_texts_and_compound_identifiers_are_recognised(spark):
+    rows = list(enumerate(NOTICES))
+    found = license_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {dict(rows)[r["doc_id"]]: r["labels"] for r in found} == NOTICES

@@ -44,6 +44,7 @@ LICENSES = {
         ("lgpl-3.0", r"(?:GNU )?LGPL(?: ?v?3)?", r"LGPL-3\.0-(?:only|or-later)", r"opensource\.org/licenses/LGPL-3"),
         ("gpl-2.0", r"(?:GNU )?GPL ?v?2", r"GPL-2\.0-(?:only|or-later)", r"opensource\.org/licenses/GPL-2"),
         ("gpl-3.0", r"(?:GNU )?GPL ?v?3", r"GPL-3\.0-(?:only|or-later)", r"opensource\.org/licenses/GPL-3"),
+        ("gpl", r"(?:GNU )?GPL", r"GPL", r"opensource\.org/licenses/gpl-license"),
     ],
     "apache": [
         ("apache-2.0", r"Apache(?: Software)?(?: Licen[sc]e)?,?(?: v(?:ersion)?)? ?2(?:\.0)?", r"Apache-2\.0", r"apache\.org/licenses/LICENSE-2\.0"),
@@ -86,14 +87,24 @@ LICENSES = {
     "sil": [("ofl-1.1", r"SIL Open Font", r"OFL-1\.1", r"scripts\.sil\.org/OFL")],
 }
 
-#: The ways to name a licence, surest first, with the score each gives.
+#: Sentences of licence texts that never name their licence, with a word that each match holds: (keyword, label, sentence).
+SENTENCES = [
+    ("redistribution", "bsd-3-clause", r"\bRedistribution and use in source and binary forms\b[\s\S]{0,2000}?\bNeither the name\b"),
+    ("redistribution", "bsd-2-clause", r"\bRedistribution and use in source and binary forms\b"),
+    ("permission", "mit", r"\bPermission is hereby granted free of charge to any person obtaining a copy\b"),
+    ("permission", "isc", r"\bPermission to use copy modify and(?: or)? distribute this software for any purpose\b"),
+]
+SENTENCE_SCORE = 0.95
+
+#: The ways to name a licence, surest first, with the score each gives. Several identifiers may follow one
+#: mark on its line.
 FORMS = [
-    (1.0, r"SPDX-License-Identifier:\s{0,8}%(short)s\b"),
+    (1.0, r"\b%(short)s\b(?<=SPDX-License-Identifier:[^\n]{1,100})"),
     (0.95, r"https?://(?:www\.)?%(web)s"),
-    (0.9, r"\b(?:licen[sc]ed|released|distributed|published|(?:made )?available) under (?:the )?(?:terms of )?(?:the )?%(name)s\b"),
+    (0.9, r"\b(?:licen[sc]ed|released|distributed|published|(?:made )?available) under (?:(?:the|an?) )?(?:terms of )?(?:the )?%(name)s\b"),
     (0.8, r"\b%(name)s (?:public )?licen[sc]ed?\b"),
     (0.8, r"\blicen[sc]e(?:d| type)?(?: is)? (?:the )?%(name)s\b"),
-    (0.7, r"\b(?:under|subject to) (?:the )?(?:terms of )?(?:the )?%(name)s\b"),
+    (0.7, r"\b(?:under|subject to) (?:(?:the|an?) )?(?:terms of )?(?:the )?%(name)s\b"),
 ]
 _GAP = r"[^0-9A-Za-z]{1,16}"
 
@@ -111,7 +122,8 @@ def _keyword(form: str, word: str, web: str) -> str:
 def signature_rules() -> dict[str, list[tuple[str, float, str, str]]]:
     """For each family its rules (label, score, regular expression, keyword), first to apply first."""
     gapped = lambda pattern: pattern.replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
-    return {
+    sentences = {"texts": [(label, SENTENCE_SCORE, "(?i)" + gapped(text), keyword) for keyword, label, text in SENTENCES]}
+    return sentences | {
         word: [
             (label, score, "(?i)" + gapped(form % {"name": name, "short": short, "web": web}), _keyword(form, word, web))
             for label, name, short, web in family
@@ -150,7 +162,7 @@ def _signatures(text: Column) -> Column:
 
     def apply(state: Column, rule: Column) -> Column:
         taken = F.struct(
-            F.regexp_replace(state["text"], rule["col3"], F.lit("\n|\n")).alias("text"),
+            F.regexp_replace(state["text"], rule["col3"], F.lit(" | ")).alias("text"),
             F.array_append(state["labels"], rule["col1"]).alias("labels"),
             F.greatest(state["score"], rule["col2"]).alias("score"),
         )
@@ -180,7 +192,7 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataF
             for values in (found, (F.lit(0).cast("long"), none, none))
         )
         parts.append(F.when(F.rlike("text", F.lit(pattern)), hit).otherwise(missing).alias(f"phrase{n}"))
-    notice = F.rlike("text", F.lit(r"(?i)licen[sc]e|released|distributed|published|available|under|subject|https?:"))
+    notice = F.rlike("text", F.lit(r"(?i)licen[sc]e|released|distributed|published|available|under|subject|permission|redistribution|https?:"))
     nothing = F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     parts.append(F.when(notice, _signatures(F.col("text"))).otherwise(nothing).alias("signed"))
     # explode() of the one struct keeps the optimiser from repeating the scans wherever a field is used
