@@ -74,3 +74,11 @@ def test_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 90), (95, 90)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long"), ScratchTables()).collect()
     assert {r["node"]: r["component"] for r in got} == {i: 0 for i in range(41)} | {100: 90, 95: 90, 90: 90}
+
+
+def test_a_row_without_id_takes_no_links_from_its_text(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words, "x1"]), " ".join([*words, "x1", "x2"])]
+    rows = [(7, texts[0]), (8, texts[1]), (9, texts[2]), (None, texts[1]), (None, "a text that no other row has at all")]
+    found = ss.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 7), (7, 7), (8, 7), (9, 7)]

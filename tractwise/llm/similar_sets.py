@@ -201,8 +201,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space, A-Z are lower-cased. A text with fewer than five words
     is one shingle; null and blank texts have none and are alone. ``component_id`` is the smallest
-    doc_id that can be reached over pairs of at least 80 per cent similarity. ``doc_id`` is never
-    null; repeated rows each give a row; other columns are ignored.
+    doc_id that can be reached over pairs of at least 80 per cent similarity. A row without doc_id links no
+    documents, but belongs to the group of those with the same text, if there are any. Repeated rows each give a row; other
+    columns are ignored.
     """
     scratch = ScratchTables()
     profiles = shingle_profiles(docs, scratch)
@@ -214,7 +215,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     degree = lists.groupBy("set_id").agg(F.count("*").alias("lists"))
     first = F.min(F.struct("doc_id", "n_shingles", "parity")).alias("s")
-    own = documents.where("set_id is not null").join(degree, "set_id").groupBy("set_id", "lists").agg(first)
+    own = documents.where("set_id is not null and doc_id is not null").join(degree, "set_id").groupBy("set_id", "lists").agg(first)
     sets = scratch.store(own.select("set_id", "lists", "s.*"), "sets_in_lists")
     members = lists.join(sets.select("set_id", "lists"), "set_id")
     centres = scratch.store(
