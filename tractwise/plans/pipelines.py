@@ -107,7 +107,10 @@ def modeling_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     df = normalize_records(snapshot(spark, base_dir).withColumns(county_indicators()), drop_sources=False)
     df = df.select(*KEYS, TARGET, *columns_with_role(df, [TEXT, CODE, FLAG, YEAR, COUNT, MEASURE], but=[TARGET]))
-    df = clean.prune_splits(_checkpointed(_with_split(df)), "split", keep=[*KEYS, TARGET])
+    df = _checkpointed(_with_split(df))
+    data = [c for c in df.columns if c not in (*KEYS, "split", TARGET)]
+    dense = clean.dense_columns(df.filter(F.col("split") == "train"), 0.5, data)
+    df = df.select(*KEYS, "split", TARGET, *dense)
     df = clean.impute_median(df, columns_with_role(df, [YEAR, COUNT, MEASURE], but=[TARGET, *COUNTY_INDICATORS.values()]))
     df = df.withColumns({c: F.col(c).cast("long") for c in columns_with_role(df, [YEAR, COUNT])})
     features = [c for c in df.columns if c not in (*KEYS, "split", TARGET, *FEATURE_SOURCES)]
