@@ -139,3 +139,19 @@ def test_location_clusters_share_out_all_sales(spark, sf001):
     assert [r["cluster"] for r in sorted(rows, key=lambda r: r["longitude"])] == [0, 1, 2]
     assert sum(r["n"] for r in rows) == len(_group_values(sf001, "TRUE"))
     assert len({(r["f"], r["p_value"]) for r in rows}) == 1
+
+
+def test_values_are_counted_in_more_partitions_when_a_table_grows(spark, monkeypatch):
+    from tractwise.operators import profile
+
+    monkeypatch.setattr(profile, "PARTITION_CELLS", 100)
+    monkeypatch.setattr(profile, "STRETCH_ROWS", 50)
+    rows = [(i, [0.0, -0.0, float("nan"), None, 1.5e9, 2.5e-7][i % 6], "ab"[i % 2]) for i in range(1200)]
+    df = spark.createDataFrame(rows, "id long, x double, s string").repartition(3)
+    assert profile._counted_values(df, df.columns).rdd.getNumPartitions() == 36
+    found = [(r["column_name"], r["value"], r["n"]) for r in profile.top_values(df, k=5).orderBy("column_name", "rank").collect()]
+    assert found == [
+        *[("id", str(v), 1) for v in (0, 1, 10, 100, 1000)],
+        ("s", "a", 600), ("s", "b", 600),
+        ("x", "0.0", 400), ("x", None, 200), ("x", "0.00000025", 200), ("x", "1500000000.0", 200), ("x", "NaN", 200),
+    ]

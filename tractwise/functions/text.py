@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 
 def plain_decimal(column: Column) -> Column:
@@ -29,17 +28,11 @@ def plain_decimal(column: Column) -> Column:
     stripped = F.regexp_replace(digits, "0+$", "")
     negative_exp = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), stripped)
     expanded = F.when(exponent >= 0, positive_exp).otherwise(negative_exp)
-    rendered = F.when(body.contains("E"), expanded).otherwise(body)
-    special = F.isnan(column) | (F.abs(column) == F.lit(float("inf")))
-    return F.when(column.isNull(), F.lit(None).cast("string")).when(special, s).otherwise(
-        F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), rendered)
+    whole = (column == F.rint(column)) & (F.abs(column) < F.lit(1e15)) & (column != F.lit(0.0))
+    # most values are whole or short enough to need no rewriting
+    return (
+        F.when(column.isNull(), F.lit(None).cast("string"))
+        .when(whole, F.concat(column.cast("long").cast("string"), F.lit(".0")))
+        .when(~s.contains("E"), s)
+        .otherwise(F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), expanded))
     )
-
-
-def value_text(column: Column, dtype: DataType) -> Column:
-    """Integers plainly, floating values as :func:`plain_decimal`, text unchanged."""
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return plain_decimal(column.cast("double"))
-    if isinstance(dtype, StringType):
-        return column
-    return column.cast("string")
