@@ -89,3 +89,29 @@ def test_location_elbow_curve_starts_at_the_total_variance(spark, sf0001):
     n = spark.read.parquet(f"{sf0001}/properties.parquet").na.drop(subset=["latitude", "longitude"]).count()
     assert curve[1] == pytest.approx(2 * n)
     assert all(0 <= v <= curve[1] for v in curve.values()) and sorted(curve) == list(range(1, 12))
+
+
+def test_one_pass_does_many_rounds(spark, monkeypatch):
+    from tractwise.operators import kmeans_batch
+
+    monkeypatch.setattr(kmeans_batch.sample_points, "__defaults__", (60,))
+    monkeypatch.setattr(kmeans_batch, "OPEN_ROWS", 1000)
+    passes, advance = [], kmeans_batch._advance
+    monkeypatch.setattr(kmeans_batch, "_advance", lambda *a: (passes.append(1), advance(*a)))
+    x = np.random.default_rng(5).normal(0, 1, (6000, 2))
+    (fit,) = fit_many(spark.createDataFrame(x.tolist(), "x double, y double"), ["x", "y"], [(5, 1)])
+    label = ((x[:, None] - np.array(fit.centers)) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(fit.centers, [x[label == j].mean(axis=0) for j in range(5)])
+    assert fit.inertia == pytest.approx(((x - np.array(fit.centers)[label]) ** 2).sum())
+    assert fit.sizes == np.bincount(label).tolist() and len(passes) <= 8
+
+
+def test_rows_that_all_lie_between_clusters_move_a_fit_by_single_steps(spark, monkeypatch):
+    from tractwise.operators import kmeans_batch
+
+    monkeypatch.setattr(kmeans_batch, "MOST_OPEN", 20)
+    x = points_in_groups(800)
+    found = fit_many(spark.createDataFrame(x.tolist(), "x double, y double"), ["x", "y"], [(3, 1), (4, 2, ["y"])])
+    for fit, own in zip(found, (x, x[:, 1:])):
+        label = ((own[:, None] - np.array(fit.centers)) ** 2).sum(axis=2).argmin(axis=1)
+        assert np.allclose(fit.centers, [own[label == j].mean(axis=0) for j in range(fit.k)])
