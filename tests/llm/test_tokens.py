@@ -120,3 +120,16 @@ def test_checksum_is_the_unsigned_crc32(spark):
 
     data = np.array([50256, 0], dtype="<u4").tobytes()
     assert spark.createDataFrame([(data,)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(data)
+
+
+def test_rows_wait_for_their_slots_without_a_map(spark):
+    pieces = spark.createDataFrame([(i, 0, 0, i % 60 + 1) for i in range(500)], "doc_id long, piece int, start long, length long")
+    packed = assign_sequences(pieces, size=64)
+    plans, waiting = [packed._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        plan = plans.pop()
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "ArrowEvalPython":
+            waiting += [child.schema().simpleString() for child in below]
+        plans += below
+    assert waiting and not any("map<" in row for row in waiting)

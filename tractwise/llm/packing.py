@@ -145,11 +145,13 @@ def assign_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFram
         .agg(F.map_from_entries(F.collect_list(F.struct("length", "_before"))).alias("_before"))
     )
     within = Window.partitionBy("_slice", "length").orderBy("doc_id", "piece", "start")
+    # ranks come after the join, so rows wait for their slots with one number and not with their slice's whole map
     return (
         sliced.repartition("_slice")
-        .withColumn("_rank", F.row_number().over(within) - 1)
         .join(before, "_slice")
-        .withColumn("_slot", slot("length", F.col("_rank") + F.col("_before")[F.col("length")]))
+        .withColumn("_before", F.col("_before")[F.col("length")])
+        .withColumn("_rank", F.row_number().over(within) - 1)
+        .withColumn("_slot", slot("length", F.col("_rank") + F.col("_before")))
         .select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
     )
 
