@@ -155,3 +155,14 @@ def test_values_are_counted_in_more_partitions_when_a_table_grows(spark, monkeyp
         ("s", "a", 600), ("s", "b", 600),
         ("x", "0.0", 400), ("x", None, 200), ("x", "0.00000025", 200), ("x", "1500000000.0", 200), ("x", "NaN", 200),
     ]
+
+
+def test_profile_counts_values_like_the_top_values_alone(spark, monkeypatch):
+    from tractwise.operators import profile
+
+    monkeypatch.setattr(profile, "PARTITION_CELLS", 100)
+    df = spark.createDataFrame([(i, "abc"[i % 3]) for i in range(600)], "id long, s string")
+    report = profile.profile_report(df, ["id"], k=4).where("section = 'top_values'")
+    found = {(r["column_name"], r["metric"], r["value"], r["text"]) for r in report.collect()}
+    alone = profile.top_values(df, k=4).collect()
+    assert len(alone) == 7 and found == {(r["column_name"], f"rank_{r['rank']}", r["n"], r["value"]) for r in alone}
