@@ -96,3 +96,16 @@ def test_network_predicts_held_out_texts_better_than_frequencies(spark):
     check_base(rows, texts, texts.keys() - held)
     assert {r["doc_id"] for r in rows if r["held_out"]} == held
     assert sum(r["score"] for r in rows if r["held_out"]) > sum(r["base_score"] for r in rows if r["held_out"])
+
+
+def test_texts_are_numbered_once_and_whole(spark):
+    texts = ["a b a", None, "a new " * 3000, "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = np.sort(tl.word_hashes("a b"))
+    table = tl.WordTable(known, np.array([5, 3]), 10, 3)
+    rows = {r["doc_id"]: r for r in tl._numbered_texts(docs, F.col("doc_id") < 3, table).collect()}
+    read = {i: np.frombuffer(r["sequence"], table.dtype).tolist() for i, r in rows.items()}
+    assert [len(read[i]) for i in range(4)] == [rows[i]["n_tokens"] for i in range(4)] == [4, 1, 6001, 2]
+    assert read[0][0] == read[0][2] == read[2][0] == read[2][-3] and read[2][1] == 1 and read[1] == [0]
+    assert len(rows[2]["tail"]) == 3000
+    assert all(rows[i]["turn"] in range(tl.ROUNDS) for i in range(3)) and rows[3]["turn"] is None

@@ -4,8 +4,9 @@ The model's vocabulary is the commonest words. Any other word is "a rare word" t
 word's share among all rare words, so every text has a proper probability. Word counts come from
 all training texts; counts of words that are not among the commonest ones reach the texts in a join.
 
-The network reads every training text once and whole. Each round takes its share of the texts: tasks
-start from the same weights, learn from the texts of their partition, and the weights are averaged.
+Texts are turned into the network's numbers once and stored so. The network reads every training text once
+and whole. Each round takes its share of the texts: tasks start from the same weights, learn from the
+texts of their partition, and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ END = np.uint64(0)
 _END, _RARE = 0, 1
 #: Weights are averaged in blocks of so many.
 _BLOCK = 4096
+#: What is summed up over a text's words.
+_SUMS = ["n_tokens", "n_common", "n_rare", "common", "common_rare"]
+_SUM_TYPES = "n_tokens long, n_common long, n_rare long, common double, common_rare double"
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -66,21 +70,56 @@ class WordTable:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return at, self.words[at] == hashes
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The network's sequence for a text, closed by its end."""
-        at, known = self.places(hashes)
-        return np.append(np.where(known, self.number[at] if len(self.words) else 0, _RARE), _END)
+    def numbers(self, at: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The network's sequence for a text whose words have these ``places``, closed by its end."""
+        return np.append(np.where(known, self.number[at] if len(self.words) else 0, _RARE), _END).astype(self.dtype)
 
+    @property
+    def dtype(self) -> np.dtype:
+        """The smallest type that holds all numbers."""
+        return np.min_scalar_type(self.size)
 
-def _learned_weights(docs: DataFrame, table: WordTable, network: GatedModel, lanes: int, rate: float) -> np.ndarray:
+
+def _numbered_texts(docs: DataFrame, training: Column, table: WordTable) -> DataFrame:
+    """Stored texts as the network's ``sequence``, with sums over their common words and the hashes of all others (``tail``).
+
+    ``turn`` is the round that learns from a text, NULL where it is not a training text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def number(batches):
+        table = shared.value
+        for batch in batches:
+            rows, sequences, tails = [], [], []
+            for text in batch.column("text"):
+                hashes = word_hashes(text.as_py())
+                at, known = table.places(hashes)
+                numbers = table.numbers(at, known)
+                held = table.counts[at[known]] if known.any() else np.zeros(0)
+                rare = numbers[:-1][known] == _RARE
+                rows.append((len(numbers), int(known.sum()), int((numbers == _RARE).sum()), float(held.sum()), float(held[rare].sum())))
+                sequences.append(numbers.tobytes())
+                tails.append(hashes[~known].view(np.int64))
+            types = (pa.int64(),) * 3 + (pa.float64(),) * 2
+            sums = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)]
+            columns = [batch.column("doc_id"), batch.column("turn"), *sums, pa.array(sequences, pa.binary()), pa.array(tails, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "turn", *_SUMS, "sequence", "tail"])
+
+    turn = F.when(training, F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int")).alias("turn")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, turn int, {_SUM_TYPES}, sequence binary, tail array<long>"
+    rows = docs.select("doc_id", turn, "text").mapInArrow(number, schema)
+    return stored_table(rows.withColumn("row", F.monotonically_increasing_id()), "numbered_texts")
+
+
+def _learned_weights(texts: DataFrame, dtype: np.dtype, network: GatedModel, lanes: int, rate: float) -> np.ndarray:
     """The network's weights after each task learned from its texts, averaged by the words they learned from."""
-    shared = docs.sparkSession.sparkContext.broadcast((table, network))
+    shared = texts.sparkSession.sparkContext.broadcast(network)
 
     def learn(batches):
-        table, network = shared.value
-        network = network.copy()
-        texts = (text.as_py() for batch in batches for text in batch.column("text"))
-        if n := network.fit((table.numbers(word_hashes(text)) for text in texts), lanes, rate):
+        network = shared.value.copy()
+        sequences = (np.frombuffer(s.as_py(), dtype) for batch in batches for s in batch.column("sequence"))
+        if n := network.fit(sequences, lanes, rate):
             flat = network.flat()
             parts = [flat[at : at + _BLOCK].tobytes() for at in range(0, len(flat), _BLOCK)]
             columns = [pa.array(range(len(parts)), pa.int32()), pa.array([n] * len(parts), pa.int64()), pa.array(parts, pa.binary())]
@@ -96,19 +135,18 @@ def _learned_weights(docs: DataFrame, table: WordTable, network: GatedModel, lan
         means = [(total / n).astype(np.float32).tobytes() for n, total in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["block", "weights"])
 
-    learned = docs.select("text").mapInArrow(learn, "block int, n long, weights binary").repartition("block")
+    learned = texts.select("sequence").mapInArrow(learn, "block int, n long, weights binary").repartition("block")
     blocks = {r["block"]: r["weights"] for r in learned.mapInArrow(average, "block int, weights binary").collect()}
     shared.destroy()
     return np.frombuffer(b"".join(blocks[k] for k in sorted(blocks)), np.float32)
 
 
-def fit_network(docs: DataFrame, table: WordTable, words: int) -> GatedModel:
-    """A network that has learned from all texts, which hold so many ``words``."""
+def fit_network(texts: DataFrame, table: WordTable, words: int) -> GatedModel:
+    """A network that has learned from all numbered texts that have a turn; these hold so many ``words``."""
     network = GatedModel(table.size, _END)
     lanes = min(MOST_LANES, max(LANES, words // LANE_WORDS))
-    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
     for n in range(ROUNDS if words else 0):
-        weights = _learned_weights(docs.where(turn == n), table, network, lanes, RATE * min(1.0, 1.2 - n / ROUNDS))
+        weights = _learned_weights(texts.where(F.col("turn") == n), table.dtype, network, lanes, RATE * min(1.0, 1.2 - n / ROUNDS))
         if len(weights):
             network = network.copy(weights)
     return network
@@ -132,38 +170,24 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     ends = int(total[2])
     end_count = float(np.log10(ends + 0.1))
     rare_mass = float(np.log10(max(0.1, table.mass - table.own_mass - (ends + 0.1 if ends else 0))))
-    network = fit_network(learned, table, int(total[0]))
-    shared = spark.sparkContext.broadcast((table, network))
+    texts = _numbered_texts(docs, training, table)
+    network, dtype = fit_network(texts, table, int(total[0])), table.dtype
+    shared = spark.sparkContext.broadcast(network)
 
     def score(batches):
-        table, network = shared.value
         for batch in batches:
-            sequences, rows, tails = [], [], []
-            for text in batch.column("text"):
-                hashes = word_hashes(text.as_py())
-                at, known = table.places(hashes)
-                numbers = table.numbers(hashes)
-                held = table.counts[at[known]] if known.any() else np.zeros(0)
-                rare = numbers[:-1][known] == _RARE
-                sequences.append(numbers)
-                rows.append((len(numbers), int(known.sum()), int((numbers == _RARE).sum()), float(held.sum()), float(held[rare].sum())))
-                tails.append(hashes[~known].view(np.int64))
-            columns = [pa.array(c) for c in zip(*rows)] or [pa.array([], t) for t in (pa.int64(),) * 3 + (pa.float64(),) * 2]
-            tail = pa.array(tails, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns, pa.array(network.score(sequences)), tail],
-                ["doc_id", "n_tokens", "n_common", "n_rare", "common", "common_rare", "network", "tail"],
-            )
+            sequences = [np.frombuffer(s.as_py(), dtype) for s in batch.column("sequence")]
+            kept = batch.drop_columns("sequence")
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(shared.value.score(sequences))], [*kept.schema.names, "network"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_tokens long, n_common long, n_rare long, common double, common_rare double, network double, tail array<long>"
-    scored = docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
-    scored = stored_table(scored, "network_scores")
-    tail = scored.select("row", F.explode("tail").alias("word")).join(counts, "word", "left")
+    scored = texts.select("row", "doc_id", *_SUMS, "sequence")
+    scored = stored_table(scored.mapInArrow(score, f"row long, doc_id {id_type}, {_SUM_TYPES}, network double"), "network_scores")
+    tail = texts.select("row", F.explode("tail").alias("word")).join(counts, "word", "left")
     found = F.coalesce("n", F.lit(0))
     tail = tail.groupBy("row").agg(F.sum(F.log10(found + 0.1)).alias("tail"), F.count("n").alias("n_tail"))
     from_tail = F.coalesce(tail["tail"], F.lit(0.0))
-    return scored.drop("tail").join(tail, "row", "left").select(
+    return scored.join(tail, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_tail", F.lit(0)) + int(ends > 0)).alias("n_known"),
